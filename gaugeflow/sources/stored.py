@@ -1,0 +1,183 @@
+"""Job results on plain files, written so that a stopped run never leaves half a table in use."""
+
+import json
+import logging
+import re
+from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from gaugeflow.sources.files import SharedPath
+from gaugeflow.sources.workspace import shared_folder
+
+log = logging.getLogger(__name__)
+
+# When this many parts of equal span have piled up they become one. The number of parts to read and
+# the number of times a row is rewritten then both grow only with the logarithm of the writes.
+FOLD_COUNT = 16
+
+_PART_NAME = re.compile(r"(\d{8,})-(\d{8,})-[0-9a-f]{8}")
+_CSV = {"header": True, "escape": '"'}
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
+# With a null marker that no text equals, an empty CSV field is null and a quoted one is "".
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
+
+
+class _Part(NamedTuple):
+    """A subfolder that holds the outcome of the writes numbered ``first`` to ``last``."""
+
+    first: int
+    last: int
+    name: str
+
+
+class StoredTable:
+    """A table whose every write goes to a new subfolder, named by the write numbers it covers.
+
+    A subfolder counts once Spark has marked it with ``_SUCCESS``. Nothing is overwritten or
+    deleted, so readers are never disturbed. A table has one writer at a time.
+
+    ``merge`` reduces rows that share a key to one, which turns ``append`` into an upsert whose
+    cost depends on the new rows only. It is applied whenever several parts are read together.
+    """
+
+    def __init__(
+        self,
+        path: SharedPath,
+        schema: StructType | str | None = None,
+        *,
+        file_format: str = "parquet",
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.path = path
+        self._schema = schema
+        self._format = file_format
+        self._merge = merge
+
+    def exists(self) -> bool:
+        return bool(self._parts())
+
+    def next_number(self) -> int:
+        """The number that the next write gets."""
+        parts = self._parts()
+        return parts[-1].last + 1 if parts else 0
+
+    def locations(self) -> list[str]:
+        """The subfolders that make up the table now. All others are superseded or unfinished."""
+        return [f"{self.path}/{part.name}" for part in self._parts()]
+
+    def read(self) -> DataFrame:
+        """The current rows. Before its first write, a table with a declared schema is empty."""
+        parts = self._parts()
+        if not parts and self._schema is None:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        return self._read(parts)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make these rows the whole table, and return them as read back."""
+        return self._read([self._write(rows, 0, self.next_number(), partition_by)])
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add rows, at most one per key, and return them as read back.
+
+        A stream passes the number of its batch. If it replays the last one, nothing is written.
+        """
+        parts = self._parts()
+        last = parts[-1].last if parts else -1
+        if batch_id == last:
+            return self._read(parts[-1:])
+        if batch_id is not None and batch_id < last:
+            raise ValueError(f"{self.path} is ahead of batch {batch_id}: it has another checkpoint")
+        self._fold(parts)
+        number = last + 1 if batch_id is None else batch_id
+        return self._read([self._write(rows, number, number)])
+
+    def _fold(self, parts: list[_Part]) -> None:
+        """Rewrite the newest parts as one, for as long as enough of them have the same span."""
+        while len(tail := parts[-FOLD_COUNT:]) == FOLD_COUNT:
+            if len({part.last - part.first for part in tail}) > 1:
+                return
+            parts[-FOLD_COUNT:] = [self._write(self._read(tail), tail[0].first, tail[-1].last)]
+
+    def _write(
+        self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
+    ) -> _Part:
+        part = _Part(first, last, f"{first:08d}-{last:08d}-{uuid4().hex[:8]}")
+        (
+            rows.write.format(self._format)
+            .options(**_WRITE_OPTIONS[self._format])
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .partitionBy(*partition_by)
+            .save(f"{self.path}/{part.name}")
+        )
+        self._schema = self._schema or rows.schema
+        return part
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = self.path.spark.read.load(
+            [f"{self.path}/{part.name}" for part in parts],
+            self._format,
+            self._schema,
+            **_READ_OPTIONS[self._format],
+        )
+        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+
+    def _parts(self) -> list[_Part]:
+        """The finished parts that no wider part has replaced, oldest first."""
+        matches = filter(None, map(_PART_NAME.fullmatch, self.path.names()))
+        found = [_Part(int(match[1]), int(match[2]), match[0]) for match in matches]
+        live: list[_Part] = []
+        for part in sorted(found, key=lambda part: (-part.last, part.first)):
+            replaced = live and part.last >= live[-1].first
+            if not replaced and (self.path / f"{part.name}/_SUCCESS").exists():
+                live.append(part)
+        return live[::-1]
+
+
+class OutputFolder:
+    """Where one job keeps its tables and reports; a new shared folder unless one is named."""
+
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        self.spark = spark
+        if location is None:
+            self.path = shared_folder(spark) / f"gaugeflow-run-{uuid4().hex}"
+            log.info("writing to %s", self.path)
+        else:
+            self.path = SharedPath(spark, location)
+
+    def table(self, name: str, schema: StructType | str | None = None, **options) -> StoredTable:
+        """The table of that name. The options are those of ``StoredTable``."""
+        return StoredTable(self.path / name, schema, **options)
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the rows as a Parquet table, and return them as read back."""
+        return self.table(name).replace(rows)
+
+    def save_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The table of that name, which is computed and stored if it does not exist yet."""
+        table = self.table(name)
+        return table.read() if table.exists() else table.replace(compute())
+
+    def save_csv(self, name: str, rows: DataFrame, schema: str | None = None) -> DataFrame:
+        """Store the rows as CSV with a header, and return them as read back."""
+        return self.table(name, schema, file_format="csv").replace(rows)
+
+    def report(self, name: str, facts: Mapping) -> None:
+        """Log a few facts, and keep them as a JSON file with its time of writing."""
+        now = datetime.now(UTC)
+        text = json.dumps({"written_at": now.isoformat(), **facts}, default=str)
+        (self.path / f"{name}/{now:%Y%m%dT%H%M%S%fZ}.json").write_bytes(f"{text}\n".encode())
+        log.info("%s: %s", name, text)
+
+    def last_report(self, name: str) -> dict | None:
+        """The newest report of that name, if there is one."""
+        folder = self.path / name
+        files = [file for file in folder.names() if file.endswith(".json")]
+        return json.loads((folder / files[-1]).read_bytes()) if files else None
