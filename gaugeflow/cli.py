@@ -75,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--save-to", metavar="FOLDER", help="store the result instead of showing it")
+        command.add_argument("--save-to", metavar="FOLDER", help="store the result, not show it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: 20")
         _add_options(command, job)
     return parser

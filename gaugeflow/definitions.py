@@ -3,7 +3,7 @@
 The ``sql`` folders beside the jobs state what each job returns with its default options, in the
 most direct way and with no regard for scale. The tests hold the jobs to these statements.
 
-A file can build on others by a header such as ``-- uses: model_rows, balanced_rows AS feature_rows``.
+A file builds on others by a header such as ``-- uses: model_rows, balanced_rows AS feature_rows``.
 """
 
 import re

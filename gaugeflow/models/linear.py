@@ -1,51 +1,46 @@
 """A ridge regression on the networks' inputs, as a yardstick for them."""
 
-from dataclasses import dataclass
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gaugeflow.operators.scaling import Scaler
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugeflow.models import network
+from gaugeflow.models.bundle import ModelBundle
+from gaugeflow.models.summing import tree_sum
+from gaugeflow.operators.scaling import CLIP, Scaler
 from gaugeflow.sources.workspace import small_frame
 
 PENALTY = 0.01
 
 
-@dataclass(frozen=True)
-class RidgeModel:
-    """Weights of the standardised, limited inputs for the standardised discharge."""
-
-    scaler: Scaler
-    weights: tuple[float, ...]
-    intercept: float
-
-    @classmethod
-    def fit(cls, train: DataFrame, scaler: Scaler, penalty: float = PENALTY) -> "RidgeModel":
-        """Minimise the mean squared error plus ``penalty`` times the sum of squared weights.
-
-        The normal equations take one pass over the rows. MLlib halves both terms and divides the
-        penalty by the target's deviation, which is 1 here, so its minimum is the same.
-        """
-        regression = LinearRegression(
-            regParam=penalty, solver="normal", standardization=False, tol=1e-14, maxIter=1000
-        )
-        examples = train.select(
-            array_to_vector(scaler.features()).alias("features"),
-            scaler.scaled_target().alias("label"),
-        )
-        fitted = regression.fit(examples)
-        return cls(scaler, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
-
-    def estimate(self) -> Column:
-        """The discharge that the model estimates from a row's inputs, floored at 0."""
-        terms = F.zip_with(self.scaler.features(), F.lit(list(self.weights)), lambda x, w: x * w)
-        scaled = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        return F.greatest(self.scaler.discharge(scaled), F.lit(0.0))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The weights by input name, and the intercept."""
-        weights = zip((*self.scaler.inputs, "intercept"), (*self.weights, self.intercept))
-        records = [{"feature_name": name, "weight": weight} for name, weight in weights]
-        return small_frame(spark, records, "feature_name string, weight double")
+def fit_ridge(train: DataFrame, scaler: Scaler, penalty: float = PENALTY) -> ModelBundle:
+    """Minimise the mean squared error plus ``penalty`` times the sum of the squared weights.
+
+    One pass sums the products of all pairs of columns, and the normal equations give the exact
+    solution. The penalty makes it unique although some inputs are copies of others. The result is
+    a network without hidden layers, which is saved and scored like any other.
+    """
+    means, scales = scaler.means, scaler.scales
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        *inputs, target = batch.columns
+        scaled = network.standardize(np.column_stack(inputs), means, scales, CLIP)
+        columns = np.column_stack([scaled, np.ones(len(scaled)), target])
+        return (columns.T @ columns).ravel()
+
+    rows = train.select(*scaler.inputs, scaler.scaled_target().alias("target"))
+    if rows.isEmpty():
+        raise ValueError("there are no train rows")
+    sums = tree_sum(rows, products, rows.rdd.getNumPartitions()).reshape(len(means) + 2, -1)
+    moments = sums / sums[-2, -2]
+    penalties = np.diag([penalty] * len(means) + [0.0])
+    solution = np.linalg.solve(moments[:-1, :-1] + penalties, moments[:-1, -1])
+    return ModelBundle("linear", scaler, [{"weights": solution[:-1, None], "bias": solution[-1:]}])
+
+
+def weights_by_input(spark: SparkSession, model: ModelBundle) -> DataFrame:
+    """The weights of a linear model by input name, and its intercept."""
+    (layer,) = model.layers
+    names, weights = (*model.scaler.inputs, "intercept"), (*layer["weights"][:, 0], *layer["bias"])
+    records = [{"feature_name": name, "weight": weight} for name, weight in zip(names, weights)]
+    return small_frame(spark, records, "feature_name string, weight double")

@@ -148,7 +148,7 @@ def calendar_gaps(rows: DataFrame) -> DataFrame:
     weight = F.shiftleft(skipped, 32) - F.unix_date("obs_date")
     return (
         rows.withColumn("gap_start", F.date_add(previous, 1))
-        .withColumn("skipped", F.coalesce(F.datediff("obs_date", "gap_start"), F.lit(0).cast("long")))
+        .withColumn("skipped", F.expr("coalesce(datediff(obs_date, gap_start), 0L)"))
         .groupBy("site_code")
         .agg(
             *_extent(),

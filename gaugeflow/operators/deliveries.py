@@ -1,7 +1,7 @@
 """A compact, exact ledger of the live readings that have been delivered.
 
-A reading is one bit, at its id, in the 64-bit word of its class. Merging by OR counts a reading once
-however often it comes, and needs far fewer rows than a table of ids would.
+A reading is one bit, at its id, in the 64-bit word of its class. Merging by OR counts a reading
+once however often it comes, and needs far fewer rows than a table of ids would.
 """
 
 from pyspark.sql import DataFrame

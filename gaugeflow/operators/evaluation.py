@@ -136,7 +136,7 @@ def daily_means(results: DataFrame) -> DataFrame:
 
 
 def _bin_number(starts: Sequence[float], first: int, last: int) -> str:
-    """SQL that finds the residual's bin among those numbered ``first`` to ``last``, by bisection."""
+    """SQL that finds the residual's bin among those from ``first`` to ``last``, by bisection."""
     if first == last:
         return str(first)
     middle = (first + last + 1) // 2
@@ -239,7 +239,7 @@ def compare_models(features: DataFrame, estimates: Mapping[str, Column]) -> Data
     All models are scored in one pass over the held-out rows.
     """
     held_out = features.where(in_split(VALIDATION, TEST))
-    each_model = stacked("model_name", {name: {PREDICTED: each} for name, each in estimates.items()})
+    each_model = stacked("model_name", {name: {PREDICTED: own} for name, own in estimates.items()})
     actuals = {split: F.when(in_split(split), F.col(TARGET)) for split in (VALIDATION, TEST)}
     metrics = [
         metric

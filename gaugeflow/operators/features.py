@@ -98,9 +98,15 @@ def has_history() -> Column:
     return F.isnotnull("gage_height_lag_1") & F.isnotnull("gage_height_lag_7")
 
 
+def fill_inputs(features: DataFrame) -> DataFrame:
+    """Make every missing input 0."""
+    # ``fillna`` also tests for NaN, which makes the code for 58 columns too long for the JIT.
+    return features.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in INPUTS})
+
+
 def handle_missing(features: DataFrame) -> DataFrame:
     """Drop the rows without history, and make all other missing inputs 0."""
-    return features.where(has_history()).fillna(0, INPUTS)
+    return fill_inputs(features.where(has_history()))
 
 
 def split_features(daily: DataFrame, sites: DataFrame) -> DataFrame:

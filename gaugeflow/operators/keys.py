@@ -28,7 +28,7 @@ def keep_last(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the store lacks. They are read repeatedly, so cache or write them first.
+    """The rows whose key the store lacks. They are read repeatedly, so materialize them first.
 
     The scan of the store is limited to the rows' range in the last key column and then to their
     keys. If Spark finds the load small enough to broadcast, the store is never shuffled; otherwise

@@ -32,7 +32,7 @@ def of_feed(responses: DataFrame, feed: str) -> DataFrame:
 
 
 def _parse(answers: DataFrame, *members: str) -> DataFrame:
-    """Replace ``body`` by the array ``all_series`` and by the ``problem`` that makes it unusable."""
+    """Replace ``body`` by the array ``all_series`` and any ``problem`` that makes it unusable."""
     status = F.col("http_status")
     body = F.when(status == 200, F.col("body"))
     problem = (

@@ -18,6 +18,10 @@ def _cells(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select(F.posexplode(F.array(*names)).alias("position", "cell"))
 
 
+def _doubles(values: Sequence[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+
+
 def _clipped(value: Column, limit: float) -> Column:
     """A value that is not null, limited to ``-limit`` to ``limit``."""
     return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
@@ -63,11 +67,11 @@ class Scaler:
 
     def features(self, clip: float = CLIP) -> Column:
         """A row's inputs, none of them null, standardised and limited, as one array."""
-        cells = (
-            f"least(greatest((`{name}` - {mean!r}D) / {scale!r}D, {-clip!r}D), {clip!r}D)"
-            for name, mean, scale in zip(self.inputs, self.means, self.scales, strict=True)
+        means, scales = _doubles(self.means), _doubles(self.scales)
+        return F.transform(
+            F.array(*self.inputs),
+            lambda cell, place: _clipped((cell - means[place]) / scales[place], clip),
         )
-        return F.expr(f"array({', '.join(cells)})")
 
     def scaled_target(self) -> Column:
         """A row's standardised discharge."""
@@ -79,10 +83,10 @@ class Scaler:
 
 
 def matrix_stats(train: DataFrame, scaler: Scaler, clip: float = CLIP) -> DataFrame:
-    """One row: range and spread of the standardised cells, and spread of the standardised target."""
+    """One row: range and spread of the standardised cells, and the spread of the target."""
     position = F.col("position")
-    mean = F.get(F.lit([*scaler.means, scaler.target_mean]), position)
-    scale = F.get(F.lit([*scaler.scales, scaler.target_scale]), position)
+    mean = F.get(_doubles([*scaler.means, scaler.target_mean]), position)
+    scale = F.get(_doubles([*scaler.scales, scaler.target_scale]), position)
     scaled, is_input = (F.col("cell") - mean) / scale, position < len(scaler.inputs)
     cells = _cells(train, [*scaler.inputs, TARGET]).select(
         F.when(is_input, scaled).alias("before"),

@@ -6,6 +6,7 @@ day, which bounds every partition.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -57,15 +58,14 @@ def with_lags(
 
 def with_deltas(lagged: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
     """Add the change of the gage height since each lag that ``with_lags`` has added."""
-    return lagged.withColumns(
-        {f"gage_height_delta_{lag}d": F.expr(f"gage_height - gage_height_lag_{lag}") for lag in lags}
-    )
+    deltas = [f"gage_height - gage_height_lag_{lag} AS gage_height_delta_{lag}d" for lag in lags]
+    return lagged.selectExpr("*", *deltas)
 
 
 def with_rolling_stats(
     rows: DataFrame, series: Sequence[str] = SITE_KEY, sizes: Sequence[int] = ROLLING_SIZES
 ) -> DataFrame:
-    """Add mean, sample deviation and extremes of the gage height over the last rows, this included."""
+    """Add mean, sample deviation and extremes of the gage height over windows ending in the row."""
     columns = {}
     for size in sizes:
         frame = _trailing(series, size)
@@ -132,10 +132,16 @@ def refresh(days: DataFrame) -> DataFrame:
     last_change = F.max(F.when(F.col("changed"), F.col("obs_date"))).over(so_far)
     marked = days.withColumns({"_last_change": last_change, "modelled": is_model_row()})
 
+    # ``_reach`` is the earliest day that a row's features depend on. Cheap windows first find the
+    # rows within the lookback of a change, in either direction; the costly ones see only those.
     series = (*SITE_KEY, "modelled")
-    marked = marked.withColumn("_reach", F.lag("obs_date", LOOKBACK).over(_in_order(series)))
+    horizon = {
+        "_reach": F.lag("obs_date", LOOKBACK).over(_in_order(series)),
+        "_change_ahead": F.lead("_last_change", LOOKBACK, date.max).over(_in_order(series)),
+    }
+    near = marked.withColumns(horizon).where("_change_ahead >= coalesce(_reach, _change_ahead)")
     return (
-        with_gage_features(with_temperature(marked, series), series)
+        with_gage_features(with_temperature(near, series), series)
         .where("changed OR (modelled AND _last_change >= coalesce(_reach, _last_change))")
-        .drop("_last_change", "_reach")
+        .drop("_last_change", *horizon)
     )

@@ -71,14 +71,14 @@ def fit_centroids(labelled: DataFrame, sites: DataFrame) -> DataFrame:
     Only sites with training rows count, since the others have no place in the profile.
     """
     sizes = [F.expr(f"count_if(split = '{split}') AS {split}") for split in SPLITS]
-    placed = labelled.groupBy("site_code").agg(*sizes).where(f"{TRAIN} > 0").join(sites, "site_code")
+    trained = labelled.groupBy("site_code").agg(*sizes).where(f"{TRAIN} > 0")
 
     def centroid(split: str) -> Column:
         mean = "try_divide(sum({rows} * {axis}), sum({rows}) FILTER (WHERE {axis} IS NOT NULL))"
-        return F.struct(*named({axis: F.expr(mean.format(rows=split, axis=axis)) for axis in _AXES}))
+        return F.struct(*[F.expr(mean.format(rows=split, axis=axis)).alias(axis) for axis in _AXES])
 
     centroids = F.map_from_arrays(F.lit(list(SPLITS)), F.array(*map(centroid, SPLITS)))
-    return placed.agg(centroids.alias("centroids"))
+    return trained.join(sites, "site_code").agg(centroids.alias("centroids"))
 
 
 def attach_site_profile(

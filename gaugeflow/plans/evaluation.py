@@ -94,7 +94,7 @@ def top_sites_series(
     return evaluation.busiest_sites(_scored(spark, data_dir), sites)
 
 
-def _first_dates(spark: SparkSession, data_dir: str, year: int, month: int, dates: int) -> DataFrame:
+def _slice(spark: SparkSession, data_dir: str, year: int, month: int, dates: int) -> DataFrame:
     of_month = evaluation.in_month(_scored(spark, data_dir), year, month)
     return evaluation.on_first_dates(of_month, dates)
 
@@ -103,7 +103,7 @@ def first_dates_of_month(
     spark: SparkSession, data_dir: str, *, year: int = TEST_YEAR, month: int = 7, dates: int = 3
 ) -> DataFrame:
     """Slice the results to the first few dates that a month has data for."""
-    rows = _first_dates(spark, data_dir, year, month, dates)
+    rows = _slice(spark, data_dir, year, month, dates)
     return evaluation.with_slice_size(rows.select(*DAY_KEY, "date_no", ACTUAL, PREDICTED))
 
 
@@ -111,4 +111,4 @@ def best_site(
     spark: SparkSession, data_dir: str, *, year: int = TEST_YEAR, month: int = 7, dates: int = 3
 ) -> DataFrame:
     """Show the daily errors of the site that fits best over the first few dates of a month."""
-    return evaluation.best_site_errors(_first_dates(spark, data_dir, year, month, dates), dates)
+    return evaluation.best_site_errors(_slice(spark, data_dir, year, month, dates), dates)

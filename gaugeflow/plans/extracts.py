@@ -13,7 +13,9 @@ from gaugeflow.sources.schemas import MEASURE_FIELDS
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.tables import read_table
 
-PANEL_SCHEMA = f"row_no bigint, site_row_no bigint, site_code string, obs_date date, {MEASURE_FIELDS}"
+PANEL_SCHEMA = (
+    f"row_no bigint, site_row_no bigint, site_code string, obs_date date, {MEASURE_FIELDS}"
+)
 
 
 def site_range_lookup(

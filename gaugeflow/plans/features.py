@@ -13,7 +13,7 @@ from gaugeflow.operators.splits import TRAIN, in_split, label_chronologically
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_documents, read_sites
-from gaugeflow.sources.workspace import cached, materialize
+from gaugeflow.sources.workspace import materialize, staged
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def incremental_feature_refresh(
         table.upsert(series.with_gage_features(cleaning.model_rows(daily)).select(columns))
 
     checked = offers.check_offers(read_documents(spark, data_dir, "daily_offers"))
-    with cached(offers.first_sound_offers(checked)) as offered:
+    with staged(offers.first_sound_offers(checked)) as offered:
         loaded = absent_from(offered, daily, DAY_KEY).withColumnRenamed("offer_id", "id")
         loaded = materialize(loaded.withColumn("changed", F.lit(True)))
     earlier = daily.join(loaded.select("site_code"), "site_code", "left_semi")

@@ -117,20 +117,21 @@ def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row the standardised, limited inputs and the standardised target of training."""
     rows = materialize(_training_rows(spark, data_dir).select(*DAY_KEY, "split", TARGET, *INPUTS))
     scaler = scaling.Scaler.fit(rows.where(in_split(TRAIN)))
-    vector, target = scaler.features(), scaler.scaled_target()
-    return rows.select(*DAY_KEY, "split", vector.alias("features"), target.alias("scaled_discharge"))
+    target = scaler.scaled_target().alias("scaled_discharge")
+    return rows.select(*DAY_KEY, "split", scaler.features().alias("features"), target)
 
 
 def scaled_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the scaled train matrix: its range before and after limiting, its mean and spread."""
-    train = materialize(_training_rows(spark, data_dir).where(in_split(TRAIN)).select(TARGET, *INPUTS))
+    train = _training_rows(spark, data_dir).where(in_split(TRAIN))
+    train = materialize(train.select(TARGET, *INPUTS))
     return scaling.matrix_stats(train, scaling.Scaler.fit(train))
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test both feature builds for overlapping splits, use of the target and held-out climatology.
 
-    The unsplit build is expected to fail the last check; that is why the final model does not use it.
+    The unsplit build is expected to fail the last check; that is why the final model avoids it.
     """
     sites = read_sites(spark, data_dir)
     labelled = splits.label_balanced(model_rows(read_daily(spark, data_dir)))
@@ -140,7 +141,8 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def unsplit(rows: DataFrame) -> DataFrame:
         built = features.create_unsplit_features(rows.withColumnRenamed("split", "label"), sites)
-        return features.handle_missing(built).dropna(subset="label").withColumnRenamed("label", "split")
+        relabelled = built.withColumnRenamed("label", "split").dropna(subset="split")
+        return features.handle_missing(relabelled)
 
     reports = [
         audit.audit_build(labelled, build).select(F.lit(name).alias("feature_set"), "*")

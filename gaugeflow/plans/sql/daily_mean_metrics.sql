@@ -11,5 +11,6 @@ WITH days AS (
               ELSE 1 - sum(miss * miss) / (count(*) * var_pop(mean_actual)) END AS r2
   FROM days
 )
-SELECT * EXCLUDE (miss), (SELECT mae FROM series) AS series_mae, (SELECT r2 FROM series) AS series_r2
+SELECT * EXCLUDE (miss), (SELECT mae FROM series) AS series_mae,
+       (SELECT r2 FROM series) AS series_r2
 FROM days

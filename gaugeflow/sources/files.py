@@ -55,10 +55,3 @@ class SharedPath:
             stream.close()
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self.location}")
-
-    def new_scratch_folder(self) -> "SharedPath":
-        """Make a new, uniquely named subfolder that lasts until the application ends."""
-        folder = self / f"gaugeflow-scratch-{uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder

@@ -61,7 +61,7 @@ class WaterService:
         return self._fetch(requests, F.lit("dv"), {"stateCd": F.col("state_code")})
 
     def _fetch(self, requests: DataFrame, feed: Column, query: Mapping[str, Column]) -> DataFrame:
-        """Add the answer, or the ``error``. Each action sends the requests, so write it out once."""
+        """Add the answer, or the ``error``. Each action sends the requests, so write it once."""
         query = {
             "format": F.lit("json"),
             **query,
@@ -70,7 +70,8 @@ class WaterService:
             "siteStatus": F.lit("active"),
         }
         pairs = [F.concat(F.lit(f"{key}="), F.url_encode(value)) for key, value in query.items()]
-        url = F.concat(F.lit(f"{self.url.rstrip('/')}/"), feed, F.lit("/?"), F.concat_ws("&", *pairs))
+        base = F.lit(self.url.rstrip("/"))
+        url = F.format_string("%s/%s/?%s", base, feed, F.concat_ws("&", *pairs))
         addressed = requests.withColumn("url", url).repartition(self.connections, "url")
         fields = ", ".join(f"{name} {kind}" for name, kind in addressed.dtypes)
         return addressed.mapInArrow(self._answer_all, f"{fields}, {_ANSWER_FIELDS}").drop("url")

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,26 +30,46 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, _single_machine_folder())
 
 
+class ScratchFolder(SharedPath):
+    """A new, uniquely named folder in the shared folder. It is the only thing that is ever removed:
+    at the end of its ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/gaugeflow-scratch-{uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def __enter__(self) -> "ScratchFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+    def keep(self, rows: DataFrame, *partition_by: str, **options) -> DataFrame:
+        """Write the rows into the folder, and return them as read back."""
+        location = f"{self}/{uuid4().hex}"
+        # Dictionaries save little on measurements and make wide tables slow to write.
+        writer = rows.write.option("parquet.enable.dictionary", False).options(**options)
+        writer.partitionBy(*partition_by).parquet(location)
+        return self.spark.read.schema(rows.schema).parquet(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table in the shared folder, and read them from there.
 
     Later steps read only the columns they need, the planner knows the table's true size, and the
     loss of an executor costs nothing that was written.
     """
-    spark = rows.sparkSession
-    location = f"{shared_folder(spark).new_scratch_folder()}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return ScratchFolder(rows.sparkSession).keep(rows)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors during a block of work. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a block of work: the scratch table is removed at its end."""
+    with ScratchFolder(rows.sparkSession) as scratch:
+        yield scratch.keep(rows)
 
 
 def small_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from gaugeflow.operators import offers, payloads
 from gaugeflow.operators.keys import absent_from, keep_first
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.tables import read_daily, spread
-from gaugeflow.sources.workspace import cached
+from gaugeflow.sources.workspace import staged
 from gaugeflow.streaming.runner import Pacing, Stream
 
 _Step = Callable[[DataFrame], DataFrame]
@@ -35,7 +35,7 @@ def _add_days(
     set_aside = stream.output.table(f"{stream.name}_rejects")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse(spread(batch))) as parsed, cached(first_days(parsed)) as days:
+        with staged(parse(spread(batch))) as parsed, staged(first_days(parsed)) as days:
             set_aside.append(rejects(parsed), batch_id)
             added.append(absent_from(days, stored, DAY_KEY), batch_id)
 

@@ -93,7 +93,7 @@ def stream_discharge_estimates(
         rows = statistics.attach(_absorb(stream, records, batch_id, recent))
         rows = rows.withColumn("withdrawn", ~(F.col("modelled") & features.has_history()))
         estimate = F.when(~F.col("withdrawn"), bundle.estimate())
-        results = evaluation.as_results(rows.fillna(0, features.INPUTS), estimate, "withdrawn")
+        results = evaluation.as_results(features.fill_inputs(rows), estimate, "withdrawn")
         table.upsert(results, batch_id)
 
     stream.run(stream.read(data_dir, "water_daily").where(~is_history), store)

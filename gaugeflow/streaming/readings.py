@@ -9,7 +9,7 @@ from gaugeflow.operators.keys import absent_from
 from gaugeflow.plans.features import climatology_fit
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
-from gaugeflow.sources.workspace import cached
+from gaugeflow.sources.workspace import staged
 from gaugeflow.streaming.runner import Pacing, Stream
 
 
@@ -42,7 +42,7 @@ def stream_reading_quality(
     counts = UpsertTable(stream.output, stream.name, deliveries.GROUP)
 
     def store(entries: DataFrame, batch_id: int) -> None:
-        with cached(deliveries.merge_entries(entries)) as merged:
+        with staged(deliveries.merge_entries(entries)) as merged:
             ledger.append(merged, batch_id)
             first, last = merged.agg(F.min("received_date"), F.max("received_date")).first()
         touched = ledger.read().where(F.col("received_date").between(first, last))
@@ -81,7 +81,7 @@ def stream_climate_anomaly(
     alerts = stream.output.table(stream.name, unusual(heights).schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(unusual(batch)) as raised:
+        with staged(unusual(batch)) as raised:
             alerts.append(absent_from(raised, alerts.read(), ["reading_id"]), batch_id)
 
     stream.run(heights, store)

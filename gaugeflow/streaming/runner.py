@@ -11,7 +11,7 @@ from gaugeflow.sources.tables import stream_table
 
 @dataclass(frozen=True)
 class Pacing:
-    """How many files a micro-batch takes and, to keep the job running, how often it looks for more."""
+    """How many files a micro-batch takes and, if the job keeps running, how often it looks."""
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
