@@ -45,6 +45,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable, prefix: st
             shape = {"type": _pair, "nargs": "+", "metavar": "KEY=VALUE"}
         elif get_origin(kind) is Sequence:
             shape = {"type": _READERS[get_args(kind)[0]], "nargs": "+"}
+        elif kind is bool:
+            shape = {"action": argparse.BooleanOptionalAction}
         else:
             shape = {"type": _READERS[kind]}
         if isinstance(parameter.default, (tuple, *_READERS)):

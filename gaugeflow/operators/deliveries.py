@@ -20,6 +20,10 @@ LATE_DAYS = 2
 _WORD_BITS = 6
 _CLASSES = ("valid_readings", "no_data_readings", "unparsable_readings", "late_readings")
 
+COUNTS_SCHEMA = "received_date date, parameter_code string, " + ", ".join(
+    f"{name} bigint" for name in ("deliveries", *_CLASSES)
+)
+
 
 def ledger_entries(feed: DataFrame) -> DataFrame:
     """One ledger entry per delivered row."""
@@ -37,7 +41,7 @@ def ledger_entries(feed: DataFrame) -> DataFrame:
         received.alias("received_date"),
         "parameter_code",
         F.shiftright("reading_id", _WORD_BITS).alias("word"),
-        F.lit(1).alias("deliveries"),
+        F.lit(1).cast("long").alias("deliveries"),
         *named(words),
     )
 

@@ -15,6 +15,7 @@ BAD_VALUE = "unparsable_value"
 BAD_DAY = "unparsable_day"
 
 MEASURE_CODES = tuple(measure.parameter_code for measure in MEASURES)
+LIVE_COLUMNS = ("reading_id", *DAY_KEY, "parameter_code", "reading")
 
 # The rank error of the quartile sketch is at most 1 / QUARTILE_ACCURACY.
 QUARTILE_ACCURACY = 1000
@@ -47,14 +48,22 @@ def valid_readings(readings: DataFrame) -> DataFrame:
 
 def distinct_valid_readings(readings: DataFrame) -> DataFrame:
     """The valid readings of the live feed, each once however often it was delivered."""
-    columns = ["reading_id", *DAY_KEY, "parameter_code", "reading"]
-    return valid_readings(readings).select(columns).distinct()
+    return valid_readings(readings).select(*LIVE_COLUMNS).distinct()
 
 
-def unparsable_readings(readings: DataFrame) -> DataFrame:
-    """The live readings whose value or day cannot be read, each once, with the ``reason``."""
-    unparsable = type_readings(readings).where(has_status(BAD_VALUE, BAD_DAY))
-    return unparsable.select(*readings.columns, F.col("status").alias("reason")).distinct()
+def triage_readings(readings: DataFrame) -> DataFrame:
+    """The live readings, each once, without no-data markers. Unreadable ones keep their text."""
+    unreadable = has_status(BAD_VALUE, BAD_DAY)
+    texts = {name: F.when(unreadable, F.col(name)) for name in ("date_time", "value_text")}
+    typed = type_readings(readings).where(~has_status(NO_DATA_MARKER))
+    return typed.select(*LIVE_COLUMNS, *named(texts), "status").distinct()
+
+
+def unparsable_readings(triaged: DataFrame) -> DataFrame:
+    """The triaged readings whose value or day cannot be read, with the ``reason``."""
+    return triaged.where(has_status(BAD_VALUE, BAD_DAY)).selectExpr(
+        "reading_id", "site_code", "parameter_code", "date_time", "value_text", "status AS reason"
+    )
 
 
 def measure_slots(position: Column) -> dict[str, Column]:

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from gaugeflow.measures import MEASURE_NAMES
 from gaugeflow.operators import cleaning, lookups
 from gaugeflow.operators.quality import FLOOD_SITE
-from gaugeflow.sources.schemas import MEASURE_FIELDS
+from gaugeflow.sources.schemas import DAILY_RECORD
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.tables import read_table
 
-PANEL_SCHEMA = (
-    f"row_no bigint, site_row_no bigint, site_code string, obs_date date, {MEASURE_FIELDS}"
-)
+PANEL_SCHEMA = f"row_no bigint, site_row_no bigint, {DAILY_RECORD}"
 
 
 def site_range_lookup(

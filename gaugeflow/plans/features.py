@@ -10,6 +10,7 @@ from gaugeflow.measures import DAY_KEY
 from gaugeflow.operators import cleaning, climatology, features, offers, series, site_profile
 from gaugeflow.operators.keys import absent_from
 from gaugeflow.operators.splits import TRAIN, in_split, label_chronologically
+from gaugeflow.sources.schemas import day_fields
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_documents, read_sites
@@ -95,19 +96,19 @@ def incremental_feature_refresh(
     written. Those rows are returned, marked ``inserted`` or ``updated``.
     """
     daily = read_daily(spark, data_dir)
-    columns = [*DAY_KEY, *series.GAGE_COLUMNS]
-    table = UpsertTable(OutputFolder(spark, output_dir), "series_features", DAY_KEY)
+    stored = cleaning.model_rows(daily)
+    columns, schema = [*DAY_KEY, *series.GAGE_COLUMNS], day_fields(*series.GAGE_COLUMNS)
+    table = UpsertTable(OutputFolder(spark, output_dir), "series_features", schema, DAY_KEY)
     if not table.exists():
-        table.upsert(series.with_gage_features(cleaning.model_rows(daily)).select(columns))
+        table.upsert(series.with_gage_features(stored).select(columns))
 
     checked = offers.check_offers(read_documents(spark, data_dir, "daily_offers"))
     with staged(offers.first_sound_offers(checked)) as offered:
         loaded = absent_from(offered, daily, DAY_KEY).withColumnRenamed("offer_id", "id")
-        loaded = materialize(loaded.withColumn("changed", F.lit(True)))
-    earlier = daily.join(loaded.select("site_code"), "site_code", "left_semi")
-    days = cleaning.clean(earlier.withColumn("changed", F.lit(False)).unionByName(loaded))
+        new = materialize(cleaning.model_rows(loaded).withColumn("changed", F.lit(True)))
+    earlier = stored.join(new.select("site_code").distinct(), "site_code", "left_semi")
+    changes = series.refresh(earlier.withColumn("changed", F.lit(False)).unionByName(new))
     change = F.when(F.col("changed"), "inserted").otherwise("updated").alias("change")
-    changes = series.refresh(days.where(cleaning.is_model_row()))
     changes = materialize(changes.select(*DAY_KEY, change, *series.GAGE_COLUMNS))
     table.upsert(changes.select(columns))
     return changes

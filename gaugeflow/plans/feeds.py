@@ -7,6 +7,7 @@ from gaugeflow.operators import payloads, readings
 from gaugeflow.operators.payloads import DAILY_FEED, INSTANT_FEED
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.tables import read_documents, read_table
+from gaugeflow.sources.workspace import materialize
 
 
 def site_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def drop_no_data(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     No-data markers are dropped. Readings whose value or day cannot be read are set aside in the
     table ``unparsable_readings``, with the reason.
     """
-    feed = read_table(spark, data_dir, "gauge_readings")
-    OutputFolder(spark, output_dir).save("unparsable_readings", readings.unparsable_readings(feed))
-    return readings.distinct_valid_readings(feed)
+    typed = materialize(readings.triage_readings(read_table(spark, data_dir, "gauge_readings")))
+    OutputFolder(spark, output_dir).save("unparsable_readings", readings.unparsable_readings(typed))
+    return typed.where(readings.has_status(readings.VALID)).select(*readings.LIVE_COLUMNS)
 
 
 def daily_standardize(spark: SparkSession, data_dir: str) -> DataFrame:

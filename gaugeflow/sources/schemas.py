@@ -2,7 +2,13 @@
 
 from gaugeflow.measures import MEASURE_NAMES
 
-MEASURE_FIELDS = ", ".join(f"{name} double" for name in MEASURE_NAMES)
+
+def day_fields(*measurements: str) -> str:
+    """The schema of a site and day with these floating-point columns."""
+    return ", ".join(["site_code string, obs_date date", *(f"{m} double" for m in measurements)])
+
+
+DAILY_RECORD = day_fields(*MEASURE_NAMES)
 
 _REQUEST_RANGE = "start_date date, end_date date"
 _ANSWER = "fetched_at timestamp, http_status int, body string"
@@ -25,10 +31,8 @@ TABLES = {
     "site_locations": (
         "site_code string, site_name string, latitude double, longitude double, state_code string"
     ),
-    "water_daily": f"id bigint, site_code string, obs_date date, {MEASURE_FIELDS}",
-    "flow_estimates": (
-        "site_code string, obs_date date, actual_discharge double, predicted_discharge double"
-    ),
+    "water_daily": f"id bigint, {DAILY_RECORD}",
+    "flow_estimates": day_fields("actual_discharge", "predicted_discharge"),
     "model_bundles": (
         "model_name string, feature_names array<string>, feature_means array<double>,"
         " feature_stds array<double>, target_mean double, target_std double,"

@@ -3,8 +3,8 @@
 Gauge data arrive weeks late and history arrives years late, and all of it counts, so no watermark
 can bound these jobs' state. They therefore keep it in stored tables rather than on the executors.
 Each micro-batch is reduced to one row per key and written as one part of a table, whose merge rule
-does not depend on the order of arrival. A batch that is replayed after a stop finds its part
-written and skips it.
+does not depend on the order of arrival. A batch that is replayed after a stop either finds its
+part written or upserts the same values again.
 
 Every job takes a ``Pacing``. By default it handles the files that are there, stops, and returns its
 table; started again with the same ``output_dir``, it goes on with the files that have come since.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.measures import DAY_KEY
 from gaugeflow.operators import offers, payloads
 from gaugeflow.operators.keys import absent_from, keep_first
+from gaugeflow.sources.schemas import DAILY_RECORD
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.tables import read_daily, spread
 from gaugeflow.sources.workspace import staged
@@ -20,17 +21,19 @@ def _add_days(
     documents: DataFrame,
     stored: DataFrame,
     *,
+    id_column: str,
     parse: _Step,
     first_days: _Step,
     rejects: _Step,
 ) -> DataFrame:
     """Keep the days that the documents offer and the store lacks, and set the unusable aside.
 
-    A document's id is its first column. The lowest id wins a day, whenever it arrives.
+    The document with the lowest id wins a day, whenever it arrives.
     """
-    id_column = documents.columns[0]
     added = stream.output.table(
-        f"{stream.name}_days", merge=lambda rows: keep_first(rows, DAY_KEY, id_column)
+        f"{stream.name}_days",
+        f"{DAILY_RECORD}, {id_column} bigint",
+        merge=lambda rows: keep_first(rows, DAY_KEY, id_column),
     )
     set_aside = stream.output.table(f"{stream.name}_rejects")
 
@@ -55,6 +58,7 @@ def stream_response_ingest(
         stream,
         payloads.of_feed(stream.read(data_dir, "feed_responses"), payloads.INSTANT_FEED),
         read_daily(spark, data_dir),
+        id_column="response_id",
         parse=payloads.offered_days,
         first_days=payloads.first_offered_days,
         rejects=payloads.unusable_responses,
@@ -73,6 +77,7 @@ def stream_insert_new_daily(
         stream,
         stream.read(data_dir, "daily_offers"),
         read_daily(spark, data_dir),
+        id_column="offer_id",
         parse=offers.triage_offers,
         first_days=offers.first_sound_offers,
         rejects=offers.rejected_offers,

@@ -10,6 +10,7 @@ from gaugeflow.operators import cleaning, evaluation, features, series
 from gaugeflow.operators.features import TrainingStatistics
 from gaugeflow.operators.splits import TEST_YEAR, label_balanced
 from gaugeflow.plans.scoring import FINAL_MODEL
+from gaugeflow.sources.schemas import TABLES, day_fields
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_sites
@@ -24,7 +25,8 @@ def _absorb(
     Days without a usable value are remembered too, because they shut out repeats with higher ids.
     ``history`` holds clean days from before the stream.
     """
-    seen = stream.output.table(f"{stream.name}_days", merge=cleaning.dedupe_keep_first)
+    schema = f"{TABLES['water_daily']}, batch_id int"
+    seen = stream.output.table(f"{stream.name}_days", schema, merge=cleaning.dedupe_keep_first)
     arrived = seen.append(cleaning.clean(records).withColumn("batch_id", F.lit(batch_id)), batch_id)
     days = seen.read()
     if history is not None:
@@ -41,12 +43,12 @@ def stream_rolling_features(
     A late day, or a repeat with a lower id, corrects the rows that look back on it.
     """
     stream = Stream("rolling_features", OutputFolder(spark, output_dir), pacing)
-    table = UpsertTable(stream.output, stream.name, DAY_KEY)
-    columns = (*DAY_KEY, *series.LAG_COLUMNS, *series.ROLLING_COLUMNS)
+    columns = (*series.LAG_COLUMNS, *series.ROLLING_COLUMNS)
+    table = UpsertTable(stream.output, stream.name, day_fields(*columns), DAY_KEY)
 
     def store(records: DataFrame, batch_id: int) -> None:
         affected = _absorb(stream, records, batch_id)
-        table.upsert(affected.selectExpr(*columns, "NOT modelled AS withdrawn"), batch_id)
+        table.upsert(affected.selectExpr(*DAY_KEY, *columns, "NOT modelled AS withdrawn"))
 
     stream.run(stream.read(data_dir, "water_daily"), store)
     return table.read()
@@ -82,7 +84,7 @@ def stream_discharge_estimates(
     Late days and repeats with a lower id correct the estimates that they affect.
     """
     stream = Stream("discharge_estimates", OutputFolder(spark, output_dir), pacing)
-    table = UpsertTable(stream.output, stream.name, DAY_KEY)
+    table = UpsertTable(stream.output, stream.name, TABLES["flow_estimates"], DAY_KEY)
     bundle = ModelBundle.load(spark, model_dir or data_dir, model_name)
     is_history = F.col("obs_date") <= year_end(F.lit(TEST_YEAR))
     statistics, recent = _fit_history(
@@ -93,8 +95,7 @@ def stream_discharge_estimates(
         rows = statistics.attach(_absorb(stream, records, batch_id, recent))
         rows = rows.withColumn("withdrawn", ~(F.col("modelled") & features.has_history()))
         estimate = F.when(~F.col("withdrawn"), bundle.estimate())
-        results = evaluation.as_results(features.fill_inputs(rows), estimate, "withdrawn")
-        table.upsert(results, batch_id)
+        table.upsert(evaluation.as_results(features.fill_inputs(rows), estimate, "withdrawn"))
 
     stream.run(stream.read(data_dir, "water_daily").where(~is_history), store)
     return table.read()
@@ -108,7 +109,7 @@ def stream_site_metrics(
     This state is a few numbers per site and does not grow with time, so Spark keeps it.
     """
     stream = Stream("site_metrics", OutputFolder(spark, output_dir), pacing)
-    table = UpsertTable(stream.output, stream.name, SITE_KEY)
     metrics = evaluation.by_site(evaluation.scored(stream.read(data_dir, "flow_estimates")))
-    stream.run(metrics, table.upsert, "update")
+    table = UpsertTable(stream.output, stream.name, metrics.schema.toDDL(), SITE_KEY)
+    stream.run(metrics, lambda changed, _: table.upsert(changed), "update")
     return table.read()

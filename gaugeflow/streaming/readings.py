@@ -7,6 +7,7 @@ from gaugeflow.measures import DAY_KEY, GAGE_HEIGHT_CODE
 from gaugeflow.operators import climatology, deliveries, readings
 from gaugeflow.operators.keys import absent_from
 from gaugeflow.plans.features import climatology_fit
+from gaugeflow.sources.schemas import day_fields
 from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.workspace import staged
@@ -21,12 +22,13 @@ def stream_daily_standardize(
     Each measure is stored with the id of the reading it came from, and the higher id wins.
     """
     stream = Stream("live_days", OutputFolder(spark, output_dir), pacing)
-    days = stream.output.table(stream.name, merge=readings.last_of_each_measure)
+    slots = readings.live_measure_slots(stream.read(data_dir, "gauge_readings"))
+    days = stream.output.table(stream.name, slots.schema, merge=readings.last_of_each_measure)
 
-    def store(slots: DataFrame, batch_id: int) -> None:
-        days.append(readings.last_of_each_measure(slots), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        days.append(readings.last_of_each_measure(batch), batch_id)
 
-    stream.run(readings.live_measure_slots(stream.read(data_dir, "gauge_readings")), store)
+    stream.run(slots, store)
     return readings.as_daily_records(days.read())
 
 
@@ -38,17 +40,17 @@ def stream_reading_quality(
     A ledger remembers which readings have come. Only the days of a batch are counted again.
     """
     stream = Stream("reading_quality", OutputFolder(spark, output_dir), pacing)
-    ledger = stream.output.table("reading_ledger", merge=deliveries.merge_entries)
-    counts = UpsertTable(stream.output, stream.name, deliveries.GROUP)
+    entries = deliveries.ledger_entries(stream.read(data_dir, "gauge_readings"))
+    ledger = stream.output.table("reading_ledger", entries.schema, merge=deliveries.merge_entries)
+    counts = UpsertTable(stream.output, stream.name, deliveries.COUNTS_SCHEMA, deliveries.GROUP)
 
-    def store(entries: DataFrame, batch_id: int) -> None:
-        with staged(deliveries.merge_entries(entries)) as merged:
-            ledger.append(merged, batch_id)
-            first, last = merged.agg(F.min("received_date"), F.max("received_date")).first()
+    def store(batch: DataFrame, batch_id: int) -> None:
+        added = ledger.append(deliveries.merge_entries(batch), batch_id)
+        first, last = added.agg(F.min("received_date"), F.max("received_date")).first()
         touched = ledger.read().where(F.col("received_date").between(first, last))
-        counts.upsert(deliveries.count_readings(touched), batch_id)
+        counts.upsert(deliveries.count_readings(touched))
 
-    stream.run(deliveries.ledger_entries(stream.read(data_dir, "gauge_readings")), store)
+    stream.run(entries, store)
     return counts.read()
 
 
@@ -72,16 +74,13 @@ def stream_climate_anomaly(
         .select("reading_id", *DAY_KEY, F.col("reading").alias("gage_height"))
         .where("gage_height >= 0")
     )
-
-    def unusual(rows: DataFrame) -> DataFrame:
-        scored = climatology.attach_climatology(rows, usual, "inner")
-        far = scored.where(F.abs("gage_height_z_score") > threshold)
-        return far.select(*rows.columns, *climatology.ANOMALY_COLUMNS).distinct()
-
-    alerts = stream.output.table(stream.name, unusual(heights).schema)
+    schema = f"reading_id bigint, {day_fields('gage_height', *climatology.ANOMALY_COLUMNS)}"
+    alerts = stream.output.table(stream.name, schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with staged(unusual(batch)) as raised:
+        scored = climatology.attach_climatology(batch, usual, "inner")
+        far = scored.where(F.abs("gage_height_z_score") > threshold)
+        with staged(far.select(*batch.columns, *climatology.ANOMALY_COLUMNS).distinct()) as raised:
             alerts.append(absent_from(raised, alerts.read(), ["reading_id"]), batch_id)
 
     stream.run(heights, store)

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gaugeflow.definitions import definition
 from gaugeflow.sources.schemas import TABLES
@@ -60,7 +60,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert got.to_pylist() == wanted.to_pylist(), name
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(frame: DataFrame, *columns: str | Column) -> list[tuple]:
     """The rows as tuples, of some columns or all, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame
     rows = [tuple(row) for row in chosen.collect()]

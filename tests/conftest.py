@@ -28,6 +28,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """A data set that is large enough for sketches to be approximate."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Small tables in which nulls, repeats, ties and damaged text are common."""

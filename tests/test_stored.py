@@ -1,0 +1,106 @@
+"""Stored tables, reports and scratch space."""
+
+from pathlib import Path
+from types import SimpleNamespace
+
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
+from gaugeflow.plans.preparation import SPLIT_FEATURES, training_table
+from gaugeflow.sources import stored, workspace
+from gaugeflow.sources.feature_sets import FeatureSet
+from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.stores import UpsertTable
+from tests.comparing import assert_same_rows, defined_result, rows_of, run_sql
+
+
+@pytest.fixture
+def output(spark, output_dir):
+    return OutputFolder(spark, output_dir)
+
+
+def one_row(spark, key, value):
+    return spark.sql(f"SELECT {key} AS key, {value} AS value")
+
+
+def test_a_failed_write_leaves_the_earlier_table_in_use(spark, output):
+    table = output.table("numbers")
+    table.replace(spark.range(2))
+    failing = spark.range(9).withColumn("id", F.expr("if(id < 8, id, raise_error('stopped'))"))
+    with pytest.raises(PySparkException, match="stopped"):
+        table.replace(failing)
+    assert rows_of(output.table("numbers").read()) == [(0,), (1,)]
+    table.replace(spark.range(1))
+    assert rows_of(output.table("numbers").read()) == [(0,)]
+
+
+def test_files_without_a_success_mark_are_not_read(spark, output, output_dir):
+    table = output.table("numbers")
+    table.append(spark.range(1))
+    writer = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(f"{output_dir}/numbers/00000001-00000001-0a1b2c3d")
+    assert table.read().count() == 1
+
+
+def test_a_reader_keeps_its_version_when_the_table_is_replaced(spark, output):
+    earlier = output.save("numbers", spark.range(2))
+    output.save("numbers", spark.range(7))
+    assert earlier.count() == 2
+
+
+def test_a_replayed_batch_is_stored_once_and_an_older_one_is_refused(spark, output):
+    table = output.table("log")
+    for batch_id in (0, 1, 1):
+        written = table.append(one_row(spark, batch_id, 0), batch_id)
+        assert rows_of(written) == [(batch_id, 0)]
+    assert table.read().count() == 2
+    with pytest.raises(ValueError, match="ahead of batch 0"):
+        table.append(one_row(spark, 0, 0), 0)
+
+
+def test_folding_keeps_the_rows_and_bounds_the_parts(spark, output, monkeypatch):
+    monkeypatch.setattr(stored, "FOLD_COUNT", 3)
+    table = UpsertTable(output, "latest", "key int, value int", ["key"])
+    for value in range(11):
+        table.upsert(one_row(spark, value % 4, value).withColumn("withdrawn", F.lit(value == 7)))
+    assert rows_of(table.read()) == [(0, 8), (1, 9), (2, 10)]
+    assert len(output.table("latest").locations()) == 3
+
+
+def test_csv_gives_back_exactly_what_was_written(spark, output):
+    # The awkward texts are made up for the test.
+    texts = ["00420017", " padded ", "", None, 'a "quote", a \\', "two\nlines", "Rivière", "#1"]
+    values = [0.1 + 0.2, None, -0.0, 1e-300, 1.25e17, 3.0, -999.0, 5e-324]
+    rows = spark.createDataFrame(zip(texts, values), "text string, value double")
+    assert rows_of(output.save_csv("awkward", rows)) == rows_of(rows)
+
+
+def test_a_feature_set_survives_csv(spark, sample_dir, output, output_dir):
+    training_table(spark, sample_dir, output_dir=output_dir, file_format="csv")
+    rows, inputs = FeatureSet(output, SPLIT_FEATURES).load()
+    assert_same_rows(rows, defined_result("training_table", sample_dir))
+    query = "SELECT feature_names FROM model_bundles WHERE model_name = 'regularized'"
+    assert [inputs] == run_sql(query, sample_dir)["feature_names"].to_pylist()
+
+
+def test_the_newest_report_is_read_back(output):
+    assert output.last_report("load") is None
+    for count in (1, 2):
+        output.report("load", {"count": count})
+    assert output.last_report("load")["count"] == 2
+
+
+def test_staged_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
+    with workspace.staged(spark.range(3).coalesce(1)) as rows:
+        (file,) = rows.inputFiles()
+        assert rows.count() == 3
+    path = Path(file.removeprefix("file:"))
+    assert path.is_relative_to(workspace.shared_folder(spark).uri().removeprefix("file:"))
+    assert not path.exists()
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
