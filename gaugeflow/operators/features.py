@@ -60,15 +60,14 @@ def create_features(labelled: DataFrame, sites: DataFrame, *, per_split: bool =
     centroids = site_profile.fit_centroids(labelled, sites)
 
     rows = climatology.with_climatology(labelled.repartition(*SITE_KEY), is_training)
-    rows = series.with_gage_features(series.with_temperature(rows, key), key)
+    rows = series.with_series_features(rows, key)
     return with_calendar(site_profile.attach_site_profile(rows, profile, centroids, centroid_of))
 
 
 def create_unsplit_features(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Add all derived columns with statistics from all rows, later years included."""
-    return create_features(rows.withColumn("split", F.lit(TRAIN)), sites, per_split=False).drop(
-        "split"
-    )
+    all_training = rows.withColumn("split", F.lit(TRAIN))
+    return create_features(all_training, sites, per_split=False).drop("split")
 
 
 class TrainingStatistics(NamedTuple):

@@ -60,8 +60,12 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, inputs: Sequence[str] = INPUTS) -> "Scaler":
         """Fit on the train rows. Without any, the scaler leaves all values as they are."""
-        table = fit_scaler(train, inputs).collect()
-        fitted = {row.feature_name: (row.train_mean, row.train_scale) for row in table}
+        return cls.from_table(fit_scaler(train, inputs), inputs)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, inputs: Sequence[str] = INPUTS) -> "Scaler":
+        """Load the result of ``fit_scaler``, which has one row per column."""
+        fitted = {row.feature_name: (row.train_mean, row.train_scale) for row in table.collect()}
         means, scales = zip(*(fitted.get(name, (0.0, 1.0)) for name in (*inputs, TARGET)))
         return cls(tuple(inputs), means[:-1], scales[:-1], means[-1], scales[-1])
 

@@ -110,7 +110,13 @@ def with_temperature(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataF
 
 def with_gage_features(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataFrame:
     """Add all lag, rolling, delta and slope features of the gage height."""
-    return with_deltas(with_slope(with_rolling_stats(with_lags(rows, series), series), series))
+    # The slope needs a pass for the row positions. With it first, all other windows share a pass.
+    return with_deltas(with_rolling_stats(with_lags(with_slope(rows, series), series), series))
+
+
+def with_series_features(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataFrame:
+    """Add all gage height and temperature features."""
+    return with_temperature(with_gage_features(rows, series), series)
 
 
 def last_rows(rows: DataFrame, count: int = LOOKBACK) -> DataFrame:
@@ -141,7 +147,7 @@ def refresh(days: DataFrame) -> DataFrame:
     }
     near = marked.withColumns(horizon).where("_change_ahead >= coalesce(_reach, _change_ahead)")
     return (
-        with_gage_features(with_temperature(near, series), series)
+        with_series_features(near, series)
         .where("changed OR (modelled AND _last_change >= coalesce(_reach, _last_change))")
         .drop("_last_change", *horizon)
     )

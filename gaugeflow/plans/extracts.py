@@ -11,7 +11,7 @@ from gaugeflow.operators import cleaning, lookups
 from gaugeflow.operators.quality import FLOOD_SITE
 from gaugeflow.sources.schemas import DAILY_RECORD
 from gaugeflow.sources.stored import OutputFolder
-from gaugeflow.sources.tables import read_table
+from gaugeflow.sources.tables import read_daily, read_sites
 
 PANEL_SCHEMA = f"row_no bigint, site_row_no bigint, {DAILY_RECORD}"
 
@@ -25,7 +25,7 @@ def site_range_lookup(
     end: date = date(2024, 9, 30),
 ) -> DataFrame:
     """Fetch one site's records between two dates, as stored and in date order."""
-    return lookups.site_history(read_table(spark, data_dir, "water_daily"), site_code, start, end)
+    return lookups.site_history(read_daily(spark, data_dir), site_code, start, end)
 
 
 def named_site_records(
@@ -40,8 +40,8 @@ def named_site_records(
     """Extract the stored records of the named sites, or else of a state, with each site's name."""
     in_state = F.col("state_code") == state_code
     wanted = in_state if site_codes is None else F.col("site_code").isin(list(site_codes))
-    sites = read_table(spark, data_dir, "site_locations").where(wanted)
-    days = lookups.between(read_table(spark, data_dir, "water_daily"), start, end)
+    sites = read_sites(spark, data_dir).where(wanted)
+    days = lookups.between(read_daily(spark, data_dir), start, end)
     columns = ("id", "site_code", "site_name", "obs_date", *MEASURE_NAMES)
     return lookups.with_site_name(days, sites).select(*columns)
 
@@ -53,5 +53,5 @@ def ordered_series(
 
     The files, taken by name, hold the rows in that order.
     """
-    panel = lookups.in_panel_order(cleaning.clean(read_table(spark, data_dir, "water_daily")))
+    panel = lookups.in_panel_order(cleaning.clean(read_daily(spark, data_dir)))
     return OutputFolder(spark, output_dir).table("ordered_series", PANEL_SCHEMA).replace(panel)

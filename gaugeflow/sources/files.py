@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class SharedPath:
-    """A path on HDFS, an object store or a local disk, resolved with the session's settings."""
+    """A path on HDFS, an object store or a local disk, resolved with Spark's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
