@@ -15,7 +15,7 @@ from typing import get_args, get_origin
 
 from gaugeflow.catalog import JOBS
 from gaugeflow.session import build_session
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat}
 

@@ -12,7 +12,7 @@ from gaugeflow.functions.dates import calendar_parts, yearly_cycles
 from gaugeflow.functions.numbers import rounded_percent
 from gaugeflow.measures import DAY_KEY, MEASURE_NAMES, SITE_KEY
 from gaugeflow.operators import climatology, series, site_profile
-from gaugeflow.operators.cleaning import model_rows, with_location
+from gaugeflow.operators.cleaning import with_location
 from gaugeflow.operators.splits import TRAIN, in_split, label_balanced
 
 CALENDAR_PARTS = ("year", "month", "day_of_year", "day_of_week", "week_of_year", "season")
@@ -108,14 +108,14 @@ def handle_missing(features: DataFrame) -> DataFrame:
     return fill_inputs(features.where(has_history()))
 
 
-def split_features(daily: DataFrame, sites: DataFrame) -> DataFrame:
-    """From raw daily records to the features of the balanced splits, with their nulls still in."""
-    return create_features(label_balanced(model_rows(daily)).dropna(subset="split"), sites)
+def split_features(model_rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """From model rows to the features of the balanced splits, with their nulls still in."""
+    return create_features(label_balanced(model_rows).dropna(subset="split"), sites)
 
 
-def training_rows(daily: DataFrame, sites: DataFrame) -> DataFrame:
-    """From raw daily records to the complete rows that models are trained and tested on."""
-    return handle_missing(split_features(daily, sites))
+def training_rows(model_rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """From model rows to the complete rows that models are trained and tested on."""
+    return handle_missing(split_features(model_rows, sites))
 
 
 def as_feature_table(features: DataFrame, sites: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,13 @@ def keep_last(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
     return _keep_one(rows, key, order, "max_by")
 
 
+def in_range_of(rows: DataFrame, name: str) -> Column:
+    """A filter, which a scan can use, for the range that a column has in these rows."""
+    # The limits travel as text, since PySpark cannot make literals of dates before the year 1000.
+    limits = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in limits))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key the store lacks. They are read repeatedly, so materialize them first.
 
@@ -35,8 +42,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     only its distinct keys are.
     """
     key = list(key)
-    low, high = rows.agg(F.min(key[-1]), F.max(key[-1])).first()
-    in_range = stored.where(F.col(key[-1]).between(low, high)).select(key).distinct()
+    in_range = stored.where(in_range_of(rows, key[-1])).select(key).distinct()
     return rows.join(in_range.join(rows.select(key), key, "left_semi"), key, "left_anti")
 
 

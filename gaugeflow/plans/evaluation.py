@@ -6,8 +6,8 @@ from gaugeflow.functions.accuracy import ACTUAL, PREDICTED
 from gaugeflow.measures import DAY_KEY
 from gaugeflow.operators import evaluation
 from gaugeflow.operators.splits import TEST_YEAR
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import TABLES
-from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.tables import read_sites, read_table
 
 HISTOGRAM_BINS = 100

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gaugeflow.measures import MEASURE_NAMES
 from gaugeflow.operators import cleaning, lookups
 from gaugeflow.operators.quality import FLOOD_SITE
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import DAILY_RECORD
-from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.tables import read_daily, read_sites
 
 PANEL_SCHEMA = f"row_no bigint, site_row_no bigint, {DAILY_RECORD}"

@@ -10,8 +10,8 @@ from gaugeflow.measures import DAY_KEY
 from gaugeflow.operators import cleaning, climatology, features, offers, series, site_profile
 from gaugeflow.operators.keys import absent_from
 from gaugeflow.operators.splits import TRAIN, in_split, label_chronologically
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import day_fields
-from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_documents, read_sites
 from gaugeflow.sources.workspace import materialize, staged

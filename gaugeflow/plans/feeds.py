@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import payloads, readings
 from gaugeflow.operators.payloads import DAILY_FEED, INSTANT_FEED
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.tables import read_documents, read_table
 from gaugeflow.sources.workspace import materialize
 

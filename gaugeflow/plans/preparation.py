@@ -9,7 +9,7 @@ from gaugeflow.operators.cleaning import model_rows
 from gaugeflow.operators.features import INPUTS
 from gaugeflow.operators.splits import TRAIN, in_split
 from gaugeflow.sources.feature_sets import FeatureSet
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.tables import read_daily, read_sites
 from gaugeflow.sources.workspace import materialize
 
@@ -65,7 +65,7 @@ def training_table(
     held-out sets. Each series loses its first seven rows; other missing inputs become 0.
     """
     sites = read_sites(spark, data_dir)
-    rows = features.training_rows(read_daily(spark, data_dir), sites)
+    rows = features.training_rows(model_rows(read_daily(spark, data_dir)), sites)
     feature_set = FeatureSet(OutputFolder(spark, output_dir), SPLIT_FEATURES)
     return feature_set.save(features.as_feature_table(rows, sites), INPUTS, file_format)
 
@@ -90,11 +90,12 @@ def engineered_feature_export(
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.split_features(read_daily(spark, data_dir), read_sites(spark, data_dir))
+    rows = model_rows(read_daily(spark, data_dir))
+    return features.split_features(rows, read_sites(spark, data_dir))
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.training_rows(read_daily(spark, data_dir), read_sites(spark, data_dir))
+    return features.handle_missing(_split_features(spark, data_dir))
 
 
 def feature_null_profile(spark: SparkSession, data_dir: str, *, limit: int = 15) -> DataFrame:

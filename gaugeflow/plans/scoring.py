@@ -11,7 +11,7 @@ from gaugeflow.models.bundle import ModelBundle
 from gaugeflow.operators import cleaning, evaluation, features
 from gaugeflow.operators.site_profile import ENCODING_COLUMN
 from gaugeflow.operators.splits import SPLITS, TEST, TEST_YEAR, VALIDATION, in_split, label_balanced
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.tables import read_daily, read_sites
 from gaugeflow.sources.workspace import materialize, small_frame
 
@@ -21,7 +21,8 @@ FINAL_MODEL = "regularized"
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.training_rows(read_daily(spark, data_dir), read_sites(spark, data_dir))
+    rows = cleaning.model_rows(read_daily(spark, data_dir))
+    return features.training_rows(rows, read_sites(spark, data_dir))
 
 
 def batch_predict(

@@ -9,6 +9,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The tables compress so well that Spark's usual minimum sizes leave cores idle on small data.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs share many plan fragments, whose generated code is worth keeping once the JIT knows it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a call site for every column operation dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

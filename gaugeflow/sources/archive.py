@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from gaugeflow.sources.files import SharedPath
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import TABLES
-from gaugeflow.sources.stored import OutputFolder
 
 
 class Archive:

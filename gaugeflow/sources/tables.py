@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.sources.files import SharedPath
+from gaugeflow.sources.outputs import StoredTable
 from gaugeflow.sources.schemas import TABLES
-from gaugeflow.sources.stored import StoredTable
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

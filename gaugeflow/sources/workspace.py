@@ -31,8 +31,9 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
 
 class ScratchFolder(SharedPath):
-    """A new, uniquely named folder in the shared folder. It is the only thing that is ever removed:
-    at the end of its ``with`` block, or else when the application ends.
+    """A new, uniquely named folder that this run makes in the shared folder.
+
+    It is removed at the end of its ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeflow.measures import DAY_KEY
 from gaugeflow.operators import offers, payloads
 from gaugeflow.operators.keys import absent_from, keep_first
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import DAILY_RECORD
-from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.tables import read_daily, spread
 from gaugeflow.sources.workspace import staged
 from gaugeflow.streaming.runner import Pacing, Stream

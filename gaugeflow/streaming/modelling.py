@@ -10,8 +10,8 @@ from gaugeflow.operators import cleaning, evaluation, features, series
 from gaugeflow.operators.features import TrainingStatistics
 from gaugeflow.operators.splits import TEST_YEAR, label_balanced
 from gaugeflow.plans.scoring import FINAL_MODEL
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import TABLES, day_fields
-from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_sites
 from gaugeflow.streaming.runner import Pacing, Stream

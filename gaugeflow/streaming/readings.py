@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from gaugeflow.measures import DAY_KEY, GAGE_HEIGHT_CODE
 from gaugeflow.operators import climatology, deliveries, readings
-from gaugeflow.operators.keys import absent_from
+from gaugeflow.operators.keys import absent_from, in_range_of
 from gaugeflow.plans.features import climatology_fit
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import day_fields
-from gaugeflow.sources.stored import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.workspace import staged
 from gaugeflow.streaming.runner import Pacing, Stream
@@ -46,8 +46,7 @@ def stream_reading_quality(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         added = ledger.append(deliveries.merge_entries(batch), batch_id)
-        first, last = added.agg(F.min("received_date"), F.max("received_date")).first()
-        touched = ledger.read().where(F.col("received_date").between(first, last))
+        touched = ledger.read().where(in_range_of(added, "received_date"))
         counts.upsert(deliveries.count_readings(touched))
 
     stream.run(entries, store)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.tables import stream_table
 
 

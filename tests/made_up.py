@@ -247,6 +247,7 @@ def _odd_record(draw: random.Random) -> str | None:
         *(record(bad, day) for bad in (None, "", 420017)),
         *(record(site, bad) for bad in (None, "2023-02-29", "2024-7-4", f"{day}T00:00", 20240704)),
         *(record(site, day, temperature=bad) for bad in ("7", "Ice", True, [], {"value": 1})),
+        *(record(site, ancient) for ancient in ("0024-07-01", "1582-10-10")),
         record(site, day, remark='"date": unsure', damaged="no"),
     ]
     return draw.choice(odd) if draw.random() < 0.5 else sound

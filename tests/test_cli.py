@@ -7,7 +7,7 @@ import pytest
 from gaugeflow import cli
 from gaugeflow.catalog import JOBS
 from gaugeflow.sources.database import Database
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.streaming.runner import Pacing
 from tests.comparing import rows_of
 

@@ -3,7 +3,7 @@
 from datetime import date
 
 from gaugeflow.plans import feeds
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 from tests.comparing import rows_of
 from tests.made_up import NOON, body, listing, mention, response, series
 

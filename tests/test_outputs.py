@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gaugeflow.plans.preparation import SPLIT_FEATURES, training_table
-from gaugeflow.sources import stored, workspace
+from gaugeflow.sources import outputs, workspace
 from gaugeflow.sources.feature_sets import FeatureSet
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.stores import UpsertTable
 from tests.comparing import assert_same_rows, defined_result, rows_of, run_sql
 
@@ -60,7 +60,7 @@ def test_a_replayed_batch_is_stored_once_and_an_older_one_is_refused(spark, outp
 
 
 def test_folding_keeps_the_rows_and_bounds_the_parts(spark, output, monkeypatch):
-    monkeypatch.setattr(stored, "FOLD_COUNT", 3)
+    monkeypatch.setattr(outputs, "FOLD_COUNT", 3)
     table = UpsertTable(output, "latest", "key int, value int", ["key"])
     for value in range(11):
         table.upsert(one_row(spark, value % 4, value).withColumn("withdrawn", F.lit(value == 7)))

@@ -7,7 +7,7 @@ import pytest
 
 from gaugeflow.models.bundle import ModelBundle
 from gaugeflow.plans import scoring
-from gaugeflow.sources.stored import OutputFolder
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.tables import read_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, defined_result, rows_of
