@@ -34,16 +34,20 @@ def in_range_of(rows: DataFrame, name: str) -> Column:
     return F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in limits))
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the store lacks. They are read repeatedly, so materialize them first.
+def stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those keys of the rows that the store has. The rows are read repeatedly, so write them first.
 
     The scan of the store is limited to the rows' range in the last key column and then to their
     keys. If Spark finds the load small enough to broadcast, the store is never shuffled; otherwise
     only its distinct keys are.
     """
-    key = list(key)
-    in_range = stored.where(in_range_of(rows, key[-1])).select(key).distinct()
-    return rows.join(in_range.join(rows.select(key), key, "left_semi"), key, "left_anti")
+    in_range = stored.where(in_range_of(rows, key[-1])).select(*key).distinct()
+    return in_range.join(rows.select(*key), list(key), "left_semi")
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key the store lacks."""
+    return rows.join(stored_keys(rows, stored, key), list(key), "left_anti")
 
 
 def highest_id(rows: DataFrame, name: str) -> int:

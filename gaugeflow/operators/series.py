@@ -6,13 +6,11 @@ day, which bounds every partition.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.measures import SITE_KEY
-from gaugeflow.operators.cleaning import is_model_row
 
 LAGS = (1, 7, 14, 30)
 ROLLING_SIZES = (7, 14, 30)
@@ -38,19 +36,20 @@ TEMPERATURE_COLUMNS = (
 )
 
 
-def _in_order(series: Sequence[str]) -> WindowSpec:
+def in_order(series: Sequence[str]) -> WindowSpec:
+    """The window of one series, which the given columns identify, in date order."""
     return Window.partitionBy(*series).orderBy("obs_date")
 
 
 def _trailing(series: Sequence[str], size: int) -> WindowSpec:
-    return _in_order(series).rowsBetween(1 - size, Window.currentRow)
+    return in_order(series).rowsBetween(1 - size, Window.currentRow)
 
 
 def with_lags(
     rows: DataFrame, series: Sequence[str] = SITE_KEY, lags: Sequence[int] = LAGS
 ) -> DataFrame:
     """Add the gage height of each of the given numbers of rows earlier."""
-    window = _in_order(series)
+    window = in_order(series)
     return rows.withColumns(
         {f"gage_height_lag_{lag}": F.lag("gage_height", lag).over(window) for lag in lags}
     )
@@ -86,7 +85,7 @@ def with_slope(
     complete = heights == F.least("_position", F.lit(size))
     slope = F.when(heights >= 2, F.when(complete, F.col("_slope")).otherwise(0.0))
     return (
-        rows.withColumn("_position", F.row_number().over(_in_order(series)))
+        rows.withColumn("_position", F.row_number().over(in_order(series)))
         .withColumns(
             {
                 "_heights": F.count("gage_height").over(frame),
@@ -101,7 +100,7 @@ def with_slope(
 def with_temperature(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataFrame:
     """Add the previous and the recent mean temperature, and 1.0 if it is known to be above 0 °C."""
     columns = (
-        F.lag("temperature").over(_in_order(series)),
+        F.lag("temperature").over(in_order(series)),
         F.avg("temperature").over(_trailing(series, TEMPERATURE_SIZE)),
         F.when(F.col("temperature") > 0, 1.0).otherwise(0.0),
     )
@@ -117,37 +116,3 @@ def with_gage_features(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> Dat
 def with_series_features(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataFrame:
     """Add all gage height and temperature features."""
     return with_temperature(with_gage_features(rows, series), series)
-
-
-def last_rows(rows: DataFrame, count: int = LOOKBACK) -> DataFrame:
-    """Each site's last rows: all that the features of later days need to know of its past."""
-    newest_first = Window.partitionBy(*SITE_KEY).orderBy(F.desc("obs_date"))
-    aged = rows.withColumn("_age", F.row_number().over(newest_first))
-    return aged.where(F.col("_age") <= count).drop("_age")
-
-
-def refresh(days: DataFrame) -> DataFrame:
-    """The series features of just those days that a load affects.
-
-    ``days`` holds the clean days of the sites concerned, with ``changed`` true for the days that
-    the load added or replaced. A changed day affects itself and the model rows that can look back
-    as far as it. A changed day that is no model row is returned with ``modelled`` false, so that
-    whatever was stored for it can be withdrawn.
-    """
-    so_far = _in_order(SITE_KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_change = F.max(F.when(F.col("changed"), F.col("obs_date"))).over(so_far)
-    marked = days.withColumns({"_last_change": last_change, "modelled": is_model_row()})
-
-    # ``_reach`` is the earliest day that a row's features depend on. Cheap windows first find the
-    # rows within the lookback of a change, in either direction; the costly ones see only those.
-    series = (*SITE_KEY, "modelled")
-    horizon = {
-        "_reach": F.lag("obs_date", LOOKBACK).over(_in_order(series)),
-        "_change_ahead": F.lead("_last_change", LOOKBACK, date.max).over(_in_order(series)),
-    }
-    near = marked.withColumns(horizon).where("_change_ahead >= coalesce(_reach, _change_ahead)")
-    return (
-        with_series_features(near, series)
-        .where("changed OR (modelled AND _last_change >= coalesce(_reach, _last_change))")
-        .drop("_last_change", *horizon)
-    )

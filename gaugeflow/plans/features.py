@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.measures import DAY_KEY
-from gaugeflow.operators import cleaning, climatology, features, offers, series, site_profile
+from gaugeflow.operators import (
+    cleaning,
+    climatology,
+    features,
+    offers,
+    refresh,
+    series,
+    site_profile,
+)
 from gaugeflow.operators.keys import absent_from
 from gaugeflow.operators.splits import TRAIN, in_split, label_chronologically
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import day_fields
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_documents, read_sites
-from gaugeflow.sources.workspace import materialize, staged
+from gaugeflow.sources.workspace import ScratchFolder, materialize, staged
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +114,8 @@ def incremental_feature_refresh(
     with staged(offers.first_sound_offers(checked)) as offered:
         loaded = absent_from(offered, daily, DAY_KEY).withColumnRenamed("offer_id", "id")
         new = materialize(cleaning.model_rows(loaded).withColumn("changed", F.lit(True)))
-    earlier = stored.join(new.select("site_code").distinct(), "site_code", "left_semi")
-    changes = series.refresh(earlier.withColumn("changed", F.lit(False)).unionByName(new))
+    earlier = refresh.needed_history(stored, new, ScratchFolder(spark))
+    changes = refresh.affected_features(earlier.selectExpr("*", "false changed").unionByName(new))
     change = F.when(F.col("changed"), "inserted").otherwise("updated").alias("change")
     changes = materialize(changes.select(*DAY_KEY, change, *series.GAGE_COLUMNS))
     table.upsert(changes.select(columns))

@@ -1,12 +1,15 @@
 """Streams that keep features, estimates and accuracy current."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import year_end
 from gaugeflow.measures import DAY_KEY, SITE_KEY
 from gaugeflow.models.bundle import ModelBundle
-from gaugeflow.operators import cleaning, evaluation, features, series
+from gaugeflow.operators import cleaning, evaluation, features, refresh, series
 from gaugeflow.operators.features import TrainingStatistics
 from gaugeflow.operators.splits import TEST_YEAR, label_balanced
 from gaugeflow.plans.scoring import FINAL_MODEL
@@ -14,13 +17,15 @@ from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import TABLES, day_fields
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_sites
+from gaugeflow.sources.workspace import ScratchFolder
 from gaugeflow.streaming.runner import Pacing, Stream
 
 
+@contextmanager
 def _absorb(
     stream: Stream, records: DataFrame, batch_id: int, history: DataFrame | None = None
-) -> DataFrame:
-    """Remember a batch of raw daily records, and return the series rows that it affects.
+) -> Iterator[DataFrame]:
+    """Remember a batch of raw daily records, and provide the series rows that it affects.
 
     Days without a usable value are remembered too, because they shut out repeats with higher ids.
     ``history`` holds clean days from before the stream.
@@ -28,11 +33,13 @@ def _absorb(
     schema = f"{TABLES['water_daily']}, batch_id int"
     seen = stream.output.table(f"{stream.name}_days", schema, merge=cleaning.dedupe_keep_first)
     arrived = seen.append(cleaning.clean(records).withColumn("batch_id", F.lit(batch_id)), batch_id)
-    days = seen.read()
-    if history is not None:
-        days = days.unionByName(history, allowMissingColumns=True)
-    days = days.join(arrived.select(*SITE_KEY).distinct(), list(SITE_KEY), "left_semi")
-    return series.refresh(days.withColumn("changed", F.col("batch_id").eqNullSafe(batch_id)))
+    with ScratchFolder(stream.output.spark) as scratch:
+        days = arrived if batch_id == 0 else refresh.needed_history(seen.read(), arrived, scratch)
+        if history is not None:
+            earlier = history.join(arrived.select("site_code").distinct(), "site_code", "left_semi")
+            days = days.unionByName(earlier, allowMissingColumns=True)
+        changed = F.col("batch_id").eqNullSafe(batch_id)
+        yield refresh.affected_features(days.withColumn("changed", changed))
 
 
 def stream_rolling_features(
@@ -47,8 +54,8 @@ def stream_rolling_features(
     table = UpsertTable(stream.output, stream.name, day_fields(*columns), DAY_KEY)
 
     def store(records: DataFrame, batch_id: int) -> None:
-        affected = _absorb(stream, records, batch_id)
-        table.upsert(affected.selectExpr(*DAY_KEY, *columns, "NOT modelled AS withdrawn"))
+        with _absorb(stream, records, batch_id) as affected:
+            table.upsert(affected.selectExpr(*DAY_KEY, *columns, "NOT modelled AS withdrawn"))
 
     stream.run(stream.read(data_dir, "water_daily"), store)
     return table.read()
@@ -66,7 +73,7 @@ def _fit_history(
     labelled = label_balanced(cleaning.model_rows(history))
     fitted = zip(statistics, TrainingStatistics.fit(labelled, sites), strict=True)
     stored = TrainingStatistics(*[table.replace(rows) for table, rows in fitted])
-    return stored, recent.replace(series.last_rows(labelled.drop("split")))
+    return stored, recent.replace(refresh.last_rows(labelled.drop("split")))
 
 
 def stream_discharge_estimates(
@@ -90,12 +97,13 @@ def stream_discharge_estimates(
     statistics, recent = _fit_history(
         stream.output, read_daily(spark, data_dir).where(is_history), read_sites(spark, data_dir)
     )
+    withdrawn = ~(F.col("modelled") & features.has_history())
+    estimate = F.when(~F.col("withdrawn"), bundle.estimate())
 
     def store(records: DataFrame, batch_id: int) -> None:
-        rows = statistics.attach(_absorb(stream, records, batch_id, recent))
-        rows = rows.withColumn("withdrawn", ~(F.col("modelled") & features.has_history()))
-        estimate = F.when(~F.col("withdrawn"), bundle.estimate())
-        table.upsert(evaluation.as_results(features.fill_inputs(rows), estimate, "withdrawn"))
+        with _absorb(stream, records, batch_id, recent) as affected:
+            rows = statistics.attach(affected).withColumn("withdrawn", withdrawn)
+            table.upsert(evaluation.as_results(features.fill_inputs(rows), estimate, "withdrawn"))
 
     stream.run(stream.read(data_dir, "water_daily").where(~is_history), store)
     return table.read()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugeflow.catalog import JOBS
 from gaugeflow.measures import DAY_KEY
-from gaugeflow.operators import cleaning, features, keys, splits
-from gaugeflow.sources.tables import read_daily, read_sites
+from gaugeflow.operators import cleaning, features, keys, offers, payloads, splits
+from gaugeflow.sources.tables import read_daily, read_sites, read_table
 from gaugeflow.sources.workspace import materialize
 
 
@@ -32,13 +32,20 @@ def as_if_large(spark):
         "combined_readings",
         "response_outcomes",
         "validate_records",
-        "daily_load_counts",
     ],
 )
 def test_each_document_is_parsed_once(spark, sample_dir, name):
     assert plan_of(JOBS[name](spark, sample_dir)).count("from_json(") == 1
 
 
+def test_documents_are_parsed_once_on_their_way_into_a_load(spark, sample_dir):
+    checked = offers.check_offers(read_table(spark, sample_dir, "daily_offers"))
+    offered = payloads.offered_days(read_table(spark, sample_dir, "feed_responses"))
+    for days in (offers.first_sound_offers(checked), payloads.first_offered_days(offered)):
+        assert plan_of(days).count("from_json(") == 1
+    assert "from_json(" not in plan_of(JOBS["daily_load_counts"](spark, sample_dir))
+
+
 @pytest.mark.parametrize(
     "name",
     [
