@@ -100,6 +100,7 @@ def overview(daily: DataFrame, sites: DataFrame) -> DataFrame:
 def rank_states(cleaned: DataFrame, sites: DataFrame) -> DataFrame:
     """The clean records, sites and span of each state, ranked by records."""
     fit = F.count_if(is_model_row()).alias("model_records")
+    # This window sees one row per state.
     most_first = Window.orderBy(F.desc("records"), F.asc_nulls_last("state_code"))
     return (
         cleaned.groupBy("site_code")
