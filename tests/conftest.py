@@ -1,10 +1,12 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from gaugeflow.catalog import JOBS
 from gaugeflow.session import build_session
 from tests import made_up
 
@@ -46,6 +48,19 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), model_bundles=made_up.bundles())
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The coming results of the jobs that a module's tests name by their parameter ``job``.
+
+    On small tables a job mostly waits for its planning, so several of them run side by side.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    jobs = sorted({item.callspec.params["job"] for item in cases if "job" in item.fixturenames})
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), JOBS[job]) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Writes the given rows, by table name, and returns their folder. Other tables are empty."""

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from gaugeflow.catalog import JOBS
-from tests.comparing import assert_same_rows, defined_result, rows_of
+from tests.comparing import assert_same_rows, defined_result
 
 # Reports that have a fixed number of rows, and the count in each that is 0 without data.
 FIXED_ROWS = {
@@ -25,19 +25,26 @@ FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", FIXED_ROWS)
-def test_reports_keep_their_rows_without_data(spark, empty_dir, name):
-    rows, count = FIXED_ROWS[name]
-    assert rows_of(JOBS[name](spark, empty_dir), count) == [(0,)] * rows
+@pytest.fixture(scope="module")
+def data_dir(empty_dir):
+    return empty_dir
+
+
+@pytest.mark.parametrize("job", FIXED_ROWS)
+def test_reports_keep_their_rows_without_data(results, job):
+    rows, count = FIXED_ROWS[job]
+    assert results[job].result()[count].to_pylist() == [0] * rows
 
 
 @pytest.mark.parametrize(
-    "name",
+    "job",
     [
         "instant_values_scan",
         "historical_backfill",
         "sample_collection",
+        "backfill_summary",
         "insert_new_daily",
+        "daily_load_counts",
         "ordered_series",
         "training_table",
         "incremental_feature_refresh",
@@ -46,8 +53,8 @@ def test_reports_keep_their_rows_without_data(spark, empty_dir, name):
         *[name for name in JOBS if name.startswith("stream_")],
     ],
 )
-def test_jobs_give_no_rows_without_data(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).isEmpty()
+def test_jobs_give_no_rows_without_data(results, job):
+    assert results[job].result().num_rows == 0
 
 
 @pytest.mark.parametrize("name", ["train_mlp_regularized", "linear_baseline"])
