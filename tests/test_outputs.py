@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.scaling import Scaler, fit_scaler
 from gaugeflow.plans.preparation import SPLIT_FEATURES, training_table
 from gaugeflow.sources import outputs, workspace
 from gaugeflow.sources.feature_sets import FeatureSet
@@ -100,6 +101,13 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
     assert not path.exists()
 
 
+def test_a_saved_scaler_can_be_loaded(spark, output):
+    train = spark.sql("FROM VALUES (1D, 7D, 10D), (3D, 7D, 30D) AS t(level, flat, discharge)")
+    output.save("scaler", fit_scaler(train, ["level", "flat"]))
+    loaded = Scaler.from_table(output.table("scaler").read(), ["level", "flat"])
+    assert loaded == Scaler(("level", "flat"), (2, 7), (1, 1), 20, 10)
+
+
 def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
