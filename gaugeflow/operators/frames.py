@@ -41,21 +41,23 @@ def top_ranked(rows: DataFrame, limit: int, rank: str, *order: Column | str) ->
 
 
 def with_running_offset(
-    rows: DataFrame, name: str, order: Sequence[str], weight: Column
+    rows: DataFrame, name: str, order: Sequence[str], weight: Column, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the total weight of all rows that sort before each row, without a one-task window.
 
-    The rows are cut into ranges that are summed in parallel; only one total per range meets in
-    one place. The ranges are written down first, because Spark samples their limits anew each time.
+    The total starts anew for each value of the non-null columns ``within``. The rows are cut into
+    ranges that are summed in parallel; only one total per range meets in one place. The ranges are
+    written down first, because Spark samples their limits anew each time.
     """
-    ranged = rows.repartitionByRange(*order)
+    ranged = rows.repartitionByRange(*within, *order)
     ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_weight": weight}))
 
     def before(window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("_weight").over(earlier), F.lit(0))
 
-    totals = ranged.groupBy("_range").agg(F.sum("_weight").alias("_weight"))
-    starts = totals.select("_range", before(Window.orderBy("_range")).alias("_start"))
-    offset = F.col("_start") + before(Window.partitionBy("_range").orderBy(order))
-    return ranged.join(F.broadcast(starts), "_range").select(*rows.columns, offset.alias(name))
+    part = [*within, "_range"]
+    totals = ranged.groupBy(*part).agg(F.sum("_weight").alias("_weight"))
+    start = before(Window.partitionBy(*within).orderBy("_range")).alias("_start")
+    offset = F.col("_start") + before(Window.partitionBy(*part).orderBy(*order))
+    return ranged.join(totals.select(*part, start), part).select(*rows.columns, offset.alias(name))
