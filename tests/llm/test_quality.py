@@ -71,14 +71,14 @@ def test_the_temperature_undoes_overconfidence():
     assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.08)
 
 
-def test_the_network_learns_a_noisy_rule_that_is_not_linear_and_knows_its_odds():
+def test_the_network_learns_the_true_odds_of_a_rule_that_is_not_linear():
     lots = np.random.default_rng(1)
     features = lots.normal(size=(6000, 2))
-    rule = features[:, 0] * features[:, 1] > 0
-    labels = (rule ^ (lots.random(6000) < 0.15)).astype(float)
+    odds = 1 / (1 + np.exp(-3 * features[:, 0] * features[:, 1]))
+    labels = (lots.random(6000) < odds).astype(float)
     chances = fit_classifier(features[:4000], labels[:4000], [1, 1]).probabilities(features[4000:])
-    assert np.mean((chances > 0.5) == rule[4000:]) > 0.93
-    assert chances[chances > 0.5].mean() == pytest.approx(labels[4000:][chances > 0.5].mean(), abs=0.04)
+    assert np.mean((chances > 0.5) == (odds[4000:] > 0.5)) > 0.93
+    assert np.abs(chances - odds[4000:]).mean() < 0.04
 
 
 def test_without_documents_or_labels_every_text_is_undecided(spark):
