@@ -15,7 +15,7 @@ from gaugeflow.llm.batches import cut_bytes, raw_bytes
 
 # How ids travel in DataFrames: end to end in one binary value.
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 CACHED_WORD_BYTES = 48
 TASK_BYTES = 256 << 20
 
