@@ -12,7 +12,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh32_intdigest
 
 from gaugeflow.llm.batches import boundaries, chunk_slices, coded_words, count_cells, raw_bytes
 from gaugeflow.llm.columns import ids_and_texts
@@ -23,6 +22,14 @@ SIGNS = (1, 1, -1, -1)
 POOLED_STATISTICS = 3
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A 32-bit multilinear hash of each word."""
+    factors = np.random.default_rng(0).integers(1 << 64, size=64, dtype=np.uint64)
+    content, ends = raw_bytes(words)
+    position = np.arange(len(content)) - np.repeat(ends[:-1], np.diff(ends))
+    return (np.add.reduceat(factors[position & 63] * content, ends[:-1]) >> 32).astype(np.int64)
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     """A number for the kinds of each word's first and last two bytes, and its rough length."""
     kind = np.arange(256)
@@ -40,8 +47,8 @@ def _shapes(words: pa.Array) -> np.ndarray:
 def _table_rows(texts: pa.Array, word_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The table row of every word and of its shape, and the boundaries of the texts."""
     distinct, codes, lengths = coded_words(texts)
-    hashes = np.fromiter(map(xxh32_intdigest, distinct.cast(pa.binary()).to_pylist()), np.int64)
-    return (hashes % word_rows)[codes], (word_rows + _shapes(distinct))[codes], boundaries(lengths)
+    words, shapes = _hashes(distinct) % word_rows, word_rows + _shapes(distinct)
+    return words.astype(np.int32)[codes], shapes.astype(np.int32)[codes], boundaries(lengths)
 
 
 @dataclass(frozen=True)
@@ -55,6 +62,10 @@ class WordVectors:
         """The widths of the features' parts: word vector, shape vector and single statistics."""
         return self.table.shape[1], self.table.shape[1], *[1] * POOLED_STATISTICS
 
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The vector of each word."""
+        return self.table[_hashes(words) % (len(self.table) - SHAPE_ROWS)]
+
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One row of features per text, from all its words; zeros if it has none."""
         features = []

@@ -4,8 +4,8 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from xxhash import xxh32_intdigest
 
 from gaugeflow.llm.classifier import fit_classifier, fit_temperature
 from gaugeflow.llm.quality import fit_quality_model, keep_good_documents
@@ -58,10 +58,10 @@ def test_words_in_the_same_company_get_similar_vectors(spark):
     lots = random.Random(0)
     texts = [f"the {lots.choice(['river', 'stream'])} flows while a gauge stands" for _ in range(40)]
     docs = documents(spark, [(number, text, "a") for number, text in enumerate(texts)])
-    table = fit_word_vectors(docs, dimensions=256, word_rows=1024).table
-    river, stream, gauge = (table[xxh32_intdigest(word) % 1024] for word in (b"river", b"stream", b"gauge"))
+    vectors = fit_word_vectors(docs, dimensions=256, word_rows=1024)
+    river, stream, gauge = vectors.of(pa.array(["river", "stream", "gauge"]))
     assert river @ stream > 0.7 > 0.3 > river @ gauge
-    np.testing.assert_array_equal(fit_word_vectors(docs.coalesce(1), 256, 1024).table, table)
+    assert np.array_equal(fit_word_vectors(docs.coalesce(1), 256, 1024).table, vectors.table)
 
 
 def test_the_temperature_undoes_overconfidence():
