@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from itertools import chain
 from math import ceil
 from pathlib import Path
 
@@ -11,12 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.batches import cut_bytes, raw_bytes
+from gaugeflow.llm.batches import boundaries, cut_bytes, raw_bytes
 
 # How ids travel in DataFrames: end to end in one binary value.
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
-CACHED_WORD_BYTES = 48
+MEMORY_BYTES = 64 << 20
 TASK_BYTES = 256 << 20
 
 # Made-up text with everything that could make a tokenizer look beyond a word.
@@ -71,7 +71,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
         self.largest_id = max(self._tokenizer.get_vocab_size() - 1, end_id)
         by_word, whole = (self._encode(pa.array([_PROBE]), cut)[0] for cut in (True, False))
         self._by_word = np.array_equal(by_word, whole)
@@ -92,22 +92,30 @@ class Encoder:
         starts[text_ends] = True
         cuts = np.flatnonzero(starts)
         words = cut_bytes(content, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_ends = raw_bytes(encoded.take(words.indices))
+        ids, word_ends = raw_bytes(self._look_up(words.dictionary).take(words.indices))
         ends = word_ends[np.searchsorted(cuts, text_ends[1:])]
         return ids.view(ID_TYPE), ends // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), 1024):
-            some = missing[first : first + 1024]
-            texts = [words[position].decode(errors="replace") for position in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for position, encoding in zip(some, encodings):
-                found[position] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[position]) <= CACHED_WORD_BYTES:
-                    self._known[words[position]] = found[position]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from memory or else from the library."""
+        # Probing with the remembered words builds the hash table of the much shorter list.
+        matches = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        encoded = [self._ask_library(new[first : first + 512]) for first in range(0, len(new), 512)]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        found = self._ids.take(places)
+        # Frequent words tend to be met early, so it is the later half that is forgotten.
+        while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._words, self._ids = (part[: len(part) // 2] for part in (self._words, self._ids))
         return found
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        ends = boundaries(np.fromiter(map(len, ids), int)) * ID_TYPE.itemsize
+        return cut_bytes(np.fromiter(chain.from_iterable(ids), ID_TYPE), ends)
