@@ -16,12 +16,20 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add ``document``: the text parsed as the struct ``schema``, if it is one whole JSON object.
 
     On its own, ``from_json`` keeps the readable part of a cut-off text and ignores whatever follows
-    the first value. Parsing the text inside an envelope exposes both faults in the same pass, and
-    such texts give null.
+    the first value. Parsing the text as a list element between two seals exposes both faults in the
+    same pass, and such texts give null. A seal is the text's hash, so the text cannot supply it.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    fields = f"documents array<{schema}>, closed boolean, damaged string"
-    parsed = with_columns_once(rows, {"envelope": F.from_json(wrapped, fields, _STRICT)})
-    whole = F.expr("envelope.damaged IS NULL AND envelope.closed AND size(envelope.documents) = 1")
-    document = F.when(whole, F.get("envelope.documents", 0))
-    return parsed.withColumn("document", document).drop("envelope")
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    comma = F.lit(",")
+    wrapped = F.concat(F.lit('{"parts":['), sealed, comma, text, comma, sealed, F.lit("]}"))
+    fields = f"parts array<{schema.removesuffix('>')}, _seal bigint>>, damaged string"
+    parsed = with_columns_once(
+        rows, {"envelope": F.from_json(wrapped, fields, _STRICT), "_seal": seal}
+    )
+    whole = F.expr(
+        "envelope.damaged IS NULL AND size(envelope.parts) = 3"
+        " AND get(envelope.parts, 0)._seal = _seal AND get(envelope.parts, 2)._seal = _seal"
+    )
+    document = F.when(whole, F.get("envelope.parts", 1).dropFields("_seal"))
+    return parsed.withColumn("document", document).drop("envelope", "_seal")
