@@ -37,8 +37,7 @@ def _with_quartiles(aggregated: DataFrame) -> DataFrame:
         f"gage_h_climate_quant_{pct}": interpolated_quantile(F.col("_heights"), pct / 100)
         for pct in (25, 75)
     }
-    ordered = aggregated.withColumn("_heights", F.sort_array("_heights"))
-    return ordered.withColumns(quartiles).drop("_heights")
+    return aggregated.withColumns(quartiles).drop("_heights")
 
 
 def _with_anomaly(rows: DataFrame) -> DataFrame:
@@ -53,7 +52,8 @@ def fit_climatology(train: DataFrame) -> DataFrame:
     # A group's few rows are a year apart and rarely share a task, so partial aggregation would
     # only make the shuffled rows wider.
     grouped = _with_day_of_year(train).repartition(*_KEY).groupBy(_KEY)
-    return _with_quartiles(grouped.agg(observations, *named(_aggregates(F.col("gage_height")))))
+    fitted = grouped.agg(observations, *named(_aggregates(F.col("gage_height"))))
+    return _with_quartiles(fitted.withColumn("_heights", F.sort_array("_heights")))
 
 
 def attach_climatology(rows: DataFrame, climatology: DataFrame, how: str = "left") -> DataFrame:
@@ -68,7 +68,9 @@ def with_climatology(rows: DataFrame, is_training: Column) -> DataFrame:
     This equals ``fit_climatology`` followed by ``attach_climatology``. It needs no join, and no
     shuffle at all if the rows are already partitioned by site.
     """
-    same_day = Window.partitionBy(_KEY)
+    # The window's own sort puts each list of heights in order.
+    by_height = Window.partitionBy(_KEY).orderBy("gage_height")
+    same_day = by_height.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     aggregates = _aggregates(F.when(is_training, F.col("gage_height")))
     windowed = {name: aggregate.over(same_day) for name, aggregate in aggregates.items()}
     return _with_anomaly(_with_quartiles(_with_day_of_year(rows).withColumns(windowed)))

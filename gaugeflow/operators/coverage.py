@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.numbers import percent, rounded_percent
-from gaugeflow.measures import DAY_KEY, MEASURE_NAMES
+from gaugeflow.measures import MEASURE_NAMES
 from gaugeflow.operators.cleaning import is_model_row, sentinel_to_null, with_location
 from gaugeflow.operators.frames import named, stacked
 
-# Distinct-count sketches have 2^SKETCH_BITS buckets, for a standard error of 0.8%.
-SKETCH_BITS = 14
+# This many 64-bit words hold one bit for each day of a year.
+_YEAR_WORDS = 6
 
 _OVERVIEW_FIELDS = (
     "section",
@@ -171,18 +171,24 @@ def located_share(rows: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def sketch_states(daily: DataFrame, sites: DataFrame) -> DataFrame:
-    """Estimated distinct sites and site-days per state and year, and per state over all years."""
+    """Distinct sites and site-days per state and year, and per state over all years.
+
+    A site-year is shuffled as a bitmap of its days, 48 bytes however many rows it has. Bitmaps lose
+    nothing and their counts add up, so the figures are in fact exact.
+    """
+    day = F.dayofyear("obs_date")
+    bit = F.expr("shiftleft(1L, dayofyear(obs_date) % 64)")
+    words = [F.bit_or(F.when(F.shiftright(day, 6) == n, bit)) for n in range(_YEAR_WORDS)]
     site_years = daily.groupBy("site_code", F.year("obs_date").alias("year")).agg(
         F.count("*").alias("records"),
-        F.hll_sketch_agg(F.xxhash64(*DAY_KEY), SKETCH_BITS).alias("days"),
+        sum(F.zeroifnull(F.bit_count(word)) for word in words).alias("days"),
     )
-    site_sketch = F.hll_sketch_agg(F.xxhash64("site_code"), SKETCH_BITS)
     return (
         site_years.join(sites, "site_code")
         .groupingSets([["state_code", "year"], ["state_code"]], "state_code", "year")
         .agg(
             F.sum("records").alias("records"),
-            F.hll_sketch_estimate(site_sketch).alias("approx_sites"),
-            F.hll_sketch_estimate(F.hll_union_agg("days")).alias("approx_site_days"),
+            F.count_distinct("site_code").alias("approx_sites"),
+            F.sum("days").alias("approx_site_days"),
         )
     )

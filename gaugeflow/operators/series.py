@@ -80,21 +80,17 @@ def with_slope(
 
     It is null with fewer than two heights, and 0 where a height in the window is missing.
     """
-    frame = _trailing(series, size)
+    frame, count = _trailing(series, size), F.col("_rows")
+    lags = {f"_back_{k}": F.lag("gage_height", k).over(in_order(series)) for k in range(1, size)}
+    counts = {"_rows": F.count("*").over(frame), "_heights": F.count("gage_height").over(frame)}
+    # Rows are evenly spaced, so the slope is a weighted sum of lags and needs no pass of its own.
+    rises = [F.zeroifnull(F.col(name) - F.col("gage_height")) for name in lags]
+    moment = sum(((count - 1) / 2 - back) * rise for back, rise in enumerate(rises, 1))
+    fitted = F.try_divide(12 * moment, count * (count * count - 1))
     heights = F.col("_heights")
-    complete = heights == F.least("_position", F.lit(size))
-    slope = F.when(heights >= 2, F.when(complete, F.col("_slope")).otherwise(0.0))
-    return (
-        rows.withColumn("_position", F.row_number().over(in_order(series)))
-        .withColumns(
-            {
-                "_heights": F.count("gage_height").over(frame),
-                "_slope": F.regr_slope("gage_height", "_position").over(frame),
-            }
-        )
-        .withColumn(f"gage_height_trend_{size}d", slope)
-        .drop("_position", "_heights", "_slope")
-    )
+    slope = F.when(heights >= 2, F.when(heights == count, fitted).otherwise(0.0))
+    sloped = rows.withColumns(lags | counts).withColumn(f"gage_height_trend_{size}d", slope)
+    return sloped.drop(*lags, *counts)
 
 
 def with_temperature(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataFrame:
@@ -109,10 +105,10 @@ def with_temperature(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataF
 
 def with_gage_features(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataFrame:
     """Add all lag, rolling, delta and slope features of the gage height."""
-    # The slope needs a pass for the row positions. With it first, all other windows share a pass.
-    return with_deltas(with_rolling_stats(with_lags(with_slope(rows, series), series), series))
+    # With all arithmetic after the last window, the windows share one pass.
+    return with_deltas(with_slope(with_rolling_stats(with_lags(rows, series), series), series))
 
 
 def with_series_features(rows: DataFrame, series: Sequence[str] = SITE_KEY) -> DataFrame:
     """Add all gage height and temperature features."""
-    return with_temperature(with_gage_features(rows, series), series)
+    return with_gage_features(with_temperature(rows, series), series)
