@@ -35,11 +35,13 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _add_options(parser: argparse.ArgumentParser, function: Callable, prefix: str = "") -> None:
+def _add_options(
+    parser: argparse.ArgumentParser, function: Callable, prefix: str = "", optional: bool = False
+) -> None:
     for parameter, kind in _options(function):
         name = prefix + parameter.name
         if dataclasses.is_dataclass(kind):
-            _add_options(parser, kind, f"{name}_")
+            _add_options(parser, kind, f"{name}_", parameter.default is not parameter.empty)
             continue
         if get_origin(kind) is Mapping:
             shape = {"type": _pair, "nargs": "+", "metavar": "KEY=VALUE"}
@@ -51,7 +53,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable, prefix: st
             shape = {"type": _READERS[kind]}
         if isinstance(parameter.default, (tuple, *_READERS)):
             shape["help"] = f"default: {parameter.default}"
-        required = parameter.default is parameter.empty
+        required = parameter.default is parameter.empty and not optional
         flag = f"--{name.replace('_', '-')}"
         parser.add_argument(flag, required=required, default=argparse.SUPPRESS, **shape)
 
@@ -62,7 +64,9 @@ def _arguments(given: Mapping, function: Callable, prefix: str = "") -> dict:
     for parameter, kind in _options(function):
         name = prefix + parameter.name
         if dataclasses.is_dataclass(kind):
-            arguments[parameter.name] = kind(**_arguments(given, kind, f"{name}_"))
+            if fields := _arguments(given, kind, f"{name}_"):
+                usual = vars(parameter.default) if isinstance(parameter.default, kind) else {}
+                arguments[parameter.name] = kind(**usual | fields)
         elif name in given:
             is_mapping = get_origin(kind) is Mapping
             arguments[parameter.name] = dict(given[name]) if is_mapping else given[name]

@@ -13,7 +13,7 @@ from gaugeflow.functions.numbers import rounded_percent
 from gaugeflow.measures import DAY_KEY, MEASURE_NAMES, SITE_KEY
 from gaugeflow.operators import climatology, series, site_profile
 from gaugeflow.operators.cleaning import with_location
-from gaugeflow.operators.splits import TRAIN, in_split, label_balanced
+from gaugeflow.operators.splits import TRAIN, Split, in_split
 
 CALENDAR_PARTS = ("year", "month", "day_of_year", "day_of_week", "week_of_year", "season")
 CALENDAR_COLUMNS = (
@@ -108,14 +108,19 @@ def handle_missing(features: DataFrame) -> DataFrame:
     return fill_inputs(features.where(has_history()))
 
 
-def split_features(model_rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """From model rows to the features of the balanced splits, with their nulls still in."""
-    return create_features(label_balanced(model_rows).dropna(subset="split"), sites)
+def split_features(model_rows: DataFrame, sites: DataFrame, split: Split = Split()) -> DataFrame:
+    """From model rows to the features of the three sets, with their nulls still in."""
+    return create_features(split.label(model_rows).dropna(subset="split"), sites)
 
 
-def training_rows(model_rows: DataFrame, sites: DataFrame) -> DataFrame:
+def complete_features(labelled: DataFrame, sites: DataFrame) -> DataFrame:
+    """From rows with a ``split`` to the complete rows that models are trained and tested on."""
+    return handle_missing(create_features(labelled.dropna(subset="split"), sites))
+
+
+def training_rows(model_rows: DataFrame, sites: DataFrame, split: Split = Split()) -> DataFrame:
     """From model rows to the complete rows that models are trained and tested on."""
-    return handle_missing(split_features(model_rows, sites))
+    return complete_features(split.label(model_rows), sites)
 
 
 def as_feature_table(features: DataFrame, sites: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def in_range_of(rows: DataFrame, name: str) -> Column:
     return F.col(name).between(*(F.lit(text).cast(rows.schema[name].dataType) for text in limits))
 
 
+def years_of(days: DataFrame) -> list[int]:
+    """The calendar years in which these rows lie."""
+    return [year for (year,) in days.select(F.year("obs_date")).distinct().collect()]
+
+
 def stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those keys of the rows that the store has. The rows are read repeatedly, so write them first.
 
@@ -62,6 +67,8 @@ def with_new_ids(rows: DataFrame, name: str, key: Sequence[str], after: int) ->
     no global sort, and come out the same when a task is run again.
     """
     lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane = F.pmod(F.hash(*key), F.lit(lanes))
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*key), F.lit(lanes)))
+    lane = F.col("_lane")
     place = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("long")
-    return rows.withColumn(name, (place - 1) * lanes + lane + (after + 1))
+    new_id = (place - 1) * lanes + lane + (after + 1)
+    return dealt.repartitionById(lanes, lane).withColumn(name, new_id).drop("_lane")

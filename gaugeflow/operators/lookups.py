@@ -17,12 +17,15 @@ def between(daily: DataFrame, start: date, end: date) -> DataFrame:
 def site_history(daily: DataFrame, site_code: str, start: date, end: date) -> DataFrame:
     """One site's stored rows in a date range, numbered from 1 by day and id.
 
-    A day can be stored any number of times, so even this extract is numbered in parallel.
+    A day can be stored any number of times, so each day numbers its own rows. Only one count per
+    calendar day meets in one task.
     """
     rows = between(daily, start, end).where(F.col("site_code") == site_code)
-    numbered = with_running_offset(rows, "earlier_rows", ["obs_date", "id"], F.lit(1))
-    row_no = (F.col("earlier_rows") + 1).alias("row_no")
-    return numbered.select(row_no, *daily.columns).orderBy("row_no")
+    earlier = F.sum("count").over(Window.orderBy("obs_date")) - F.col("count")
+    days = rows.groupBy("obs_date").count().select("obs_date", earlier.alias("earlier_rows"))
+    within_day = F.row_number().over(Window.partitionBy("obs_date").orderBy("id"))
+    row_no = (F.col("earlier_rows") + within_day).alias("row_no")
+    return rows.join(F.broadcast(days), "obs_date").select(row_no, *daily.columns).orderBy("row_no")
 
 
 def with_site_name(daily: DataFrame, sites: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ A body holds series, a series holds blocks, and a block holds entries. Bodies ar
 are read; only the flat rows that come out of them are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.measures import DAY_KEY, FLOW_CODES, MEASURE_NAMES, SEDIMENT_CODES, SITE_KEY
 from gaugeflow.operators import readings
 from gaugeflow.operators.documents import with_document
+from gaugeflow.operators.frames import named
 from gaugeflow.operators.keys import keep_first
 from gaugeflow.operators.readings import has_status
 from gaugeflow.sources import schemas
@@ -71,6 +72,25 @@ def discover_sites(listings: DataFrame) -> DataFrame:
     return keep_first(mentions.dropna(subset="site_code"), SITE_KEY, "listing_id", "series_pos")
 
 
+def _outcome(found: Column) -> Column:
+    """An answer's outcome, from its ``problem`` and the number of useful things found in it."""
+    return (
+        F.when(F.col("problem") == MALFORMED, "malformed")
+        .when(F.isnotnull("problem"), "failed")
+        .when(found == 0, "empty")
+        .otherwise("ok")
+    )
+
+
+def classify_listings(listings: DataFrame) -> DataFrame:
+    """Add each listing's ``outcome`` and the number of distinct ``sites`` that it names."""
+    codes = F.expr("transform(all_series, series -> get(series.sourceInfo.siteCode, 0).value)")
+    sites = F.zeroifnull(F.array_size(F.array_distinct(F.array_compact(codes)))).cast("long")
+    parsed = _parse(listings.withColumn("text", F.col("body")), schemas.SERIES_SITE)
+    counted = parsed.withColumn("sites", sites).withColumnRenamed("text", "body")
+    return counted.select(*listings.columns, _outcome(F.col("sites")).alias("outcome"), "sites")
+
+
 def catalog_parameters(responses: DataFrame) -> DataFrame:
     """The parameters in each site's unfiltered instantaneous responses, as first described."""
     unfiltered = of_feed(responses, INSTANT_FEED).where(F.isnull("parameter_codes"))
@@ -132,15 +152,41 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     key = ("response_id", "feed", "site_code")
     series_count = F.coalesce(F.max("series_pos") + 1, F.lit(0)).cast("long").alias("series_count")
     counted = entries(responses).groupBy(*key, "problem").agg(series_count, *_entry_counts())
-    outcome = (
-        F.when(F.col("problem") == MALFORMED, "malformed")
-        .when(F.isnotnull("problem"), "failed")
-        .when(F.col("valid_entries") == 0, "empty")
-        .otherwise("ok")
-    )
+    outcome = _outcome(F.col("valid_entries"))
     return counted.withColumn("problem", outcome).withColumnRenamed("problem", "outcome")
 
 
+def parameters_by_request(responses: DataFrame) -> DataFrame:
+    """Per response and parameter in it: the number, days and extremes of the valid readings.
+
+    A response that names no parameter keeps one row, so that its ``outcome`` is seen.
+    """
+    request = ("feed", "site_code", "start_date", "end_date", "parameter_list")
+    is_named = F.isnotnull("parameter_code")
+    counts = has_status(readings.VALID) & is_named
+    day, reading = F.when(counts, F.col("obs_date")), F.when(counts, F.col("reading"))
+    figures = {
+        "parameter_name": F.min_by(F.when(is_named, F.col("parameter_name")), "series_pos"),
+        "readings": F.count(reading),
+        "first_date": F.min(day),
+        "last_date": F.max(day),
+        "min_reading": F.min(reading),
+        "max_reading": F.max(reading),
+    }
+    parameters = (
+        entries(responses.withColumn("parameter_list", F.array_join("parameter_codes", ",")))
+        .groupBy("response_id", *request, "problem", "parameter_code")
+        .agg(*named(figures), *_entry_counts())
+    )
+    whole = Window.partitionBy("response_id")
+    return (
+        parameters.withColumn("outcome", _outcome(F.sum("valid_entries").over(whole)))
+        .withColumn("codes", F.count("parameter_code").over(whole))
+        .where(is_named | (F.col("codes") == 0))
+        .select(*request, "outcome", "parameter_code", *figures)
+    )
+
+
 def offered_days(responses: DataFrame) -> DataFrame:
     """The daily records of each response: every measure's last valid reading in body order.
 
@@ -161,10 +207,10 @@ def offered_days(responses: DataFrame) -> DataFrame:
     return readings.as_daily_records(readings.last_of_each_measure(slots, key))
 
 
-def first_offered_days(offered: DataFrame) -> DataFrame:
-    """Per site and day, the whole record of the earliest response that offers one."""
-    records = offered.dropna(subset="obs_date").select(*DAY_KEY, *MEASURE_NAMES, "response_id")
-    return keep_first(records, DAY_KEY, "response_id")
+def first_offered_days(offered: DataFrame, order: str = "response_id") -> DataFrame:
+    """Per site and day, the whole record of the first response, by id or year, that offers one."""
+    first = keep_first(offered.dropna(subset="obs_date"), DAY_KEY, order)
+    return first.select(*DAY_KEY, *MEASURE_NAMES, "response_id")
 
 
 def unusable_responses(offered: DataFrame) -> DataFrame:

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from gaugeflow.measures import SITE_KEY
 from gaugeflow.operators.cleaning import is_model_row
 from gaugeflow.operators.series import LOOKBACK, in_order, with_series_features
-from gaugeflow.sources.workspace import ScratchFolder
-
-# At most sites, the rows that a load's features look back on lie within this many days of it.
-RECENT_DAYS = 120
 
 
 def last_rows(rows: DataFrame, count: int = LOOKBACK) -> DataFrame:
@@ -21,24 +17,6 @@ def last_rows(rows: DataFrame, count: int = LOOKBACK) -> DataFrame:
     return aged.where(F.col("_age") <= count).drop("_age")
 
 
-def needed_history(days: DataFrame, load: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    """Enough of the clean ``days`` to recompute everything that the site-days of a load affect.
-
-    Recent days are taken for all sites of the load. Older days are taken only for the sites whose
-    recent days do not fill the lookback: those with a late day, a long gap or a short series.
-    """
-    latest = load.agg(F.unix_date(F.max("obs_date"))).first()[0] or 0
-    is_recent = F.col("obs_date") >= F.date_from_unix_date(F.lit(latest - RECENT_DAYS))
-    sites = load.groupBy("site_code").agg(F.min("obs_date").alias("_first_change"))
-    recent = days.where(is_recent).join(sites, "site_code")
-
-    context = recent.where(is_model_row() & (F.col("obs_date") < F.col("_first_change")))
-    covered = context.groupBy("site_code").count().where(F.col("count") >= LOOKBACK)
-    lacking = scratch.keep(sites.join(covered, "site_code", "left_anti"))
-    older = days.where(~is_recent).join(lacking, "site_code", "left_semi")
-    return recent.drop("_first_change").unionByName(older)
-
-
 def affected_features(days: DataFrame) -> DataFrame:
     """The series features of just those days that a load affects.
 

@@ -1,5 +1,7 @@
 """Train, validation and test sets, as a ``split`` column. A row in none of them has a null."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +28,35 @@ def in_split(*splits: str) -> Column:
     return F.col("split").isin(*splits)
 
 
-def label_chronologically(rows: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
-    """Test on one year, validate on the year before it, and train on all earlier years."""
+@dataclass(frozen=True)
+class Split:
+    """A way to split. Chronological validates on whole years, balanced on a random share."""
+
+    scheme: str = "balanced"
+    test_year: int = TEST_YEAR
+    validation_years: int = 1
+    validation_pct: int = VALIDATION_PCT
+    seed: int = SEED
+
+    def __post_init__(self):
+        if self.scheme not in ("balanced", "chronological"):
+            raise ValueError(f"a split is balanced or chronological, not {self.scheme!r}")
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``split``, from a scratch table that is cheap to read again."""
+        if self.scheme == "balanced":
+            return label_balanced(rows, self.test_year, self.validation_pct, self.seed)
+        return label_chronologically(materialize(rows), self.test_year, self.validation_years)
+
+
+def label_chronologically(
+    rows: DataFrame, test_year: int = TEST_YEAR, validation_years: int = 1
+) -> DataFrame:
+    """Test on one year, validate on the years just before it, and train on all earlier ones."""
     year = F.year("obs_date")
     split = (
         F.when(year == test_year, TEST)
-        .when(year == test_year - 1, VALIDATION)
+        .when(year.between(test_year - validation_years, test_year), VALIDATION)
         .when(year < test_year, TRAIN)
     )
     return rows.withColumn("split", split)

@@ -25,7 +25,8 @@ def site_range_lookup(
     end: date = date(2024, 9, 30),
 ) -> DataFrame:
     """Fetch one site's records between two dates, as stored and in date order."""
-    return lookups.site_history(read_daily(spark, data_dir), site_code, start, end)
+    daily = read_daily(spark, data_dir, range(start.year, end.year + 1))
+    return lookups.site_history(daily, site_code, start, end)
 
 
 def named_site_records(
@@ -41,7 +42,7 @@ def named_site_records(
     in_state = F.col("state_code") == state_code
     wanted = in_state if site_codes is None else F.col("site_code").isin(list(site_codes))
     sites = read_sites(spark, data_dir).where(wanted)
-    days = lookups.between(read_daily(spark, data_dir), start, end)
+    days = lookups.between(read_daily(spark, data_dir, range(start.year, end.year + 1)), start, end)
     columns = ("id", "site_code", "site_name", "obs_date", *MEASURE_NAMES)
     return lookups.with_site_name(days, sites).select(*columns)
 

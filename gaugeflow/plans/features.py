@@ -16,13 +16,17 @@ from gaugeflow.operators import (
     series,
     site_profile,
 )
-from gaugeflow.operators.keys import absent_from
+from gaugeflow.operators.keys import absent_from, years_of
 from gaugeflow.operators.splits import TRAIN, in_split, label_chronologically
+from gaugeflow.sources.history import SeriesHistory
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import day_fields
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_documents, read_sites
-from gaugeflow.sources.workspace import ScratchFolder, materialize, staged
+from gaugeflow.sources.workspace import materialize, scratch_scope, staged
+
+# Days that are only offered rank after all stored ones, and among themselves by their load.
+_OFFERED_ID = 1 << 62
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,29 +98,49 @@ def site_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*DAY_KEY, site_profile.ENCODING_COLUMN)
 
 
+def _absorb(history: SeriesHistory, table: UpsertTable, days: DataFrame) -> DataFrame:
+    """Store the features that these clean days change, and return them."""
+    change = F.when(F.col("changed"), "inserted").otherwise("updated").alias("change")
+    withdrawn = (~F.col("modelled")).alias("withdrawn")
+    with history.absorb(days, history.next_batch()) as needed:
+        affected = refresh.affected_features(needed)
+        changes = materialize(affected.select(*DAY_KEY, change, *series.GAGE_COLUMNS, withdrawn))
+        table.upsert(changes.drop("change"))
+    return changes.where("NOT withdrawn").drop("withdrawn")
+
+
 def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored lag, rolling and trend features up to date with the offered days.
+    """Bring the stored lag, rolling and trend features up to date after a load.
 
-    The table ``series_features`` is built from the daily records on first use. After that only the
-    sites with new days are computed, and only the new days and the up to 30 rows after each are
-    written. Those rows are returned, marked ``inserted`` or ``updated``.
+    The table ``series_features`` is built from the daily records on first use. After that a day is
+    new if the table has not taken it in, be it only offered or already stored. Just the new days
+    and the up to 30 rows after each are written, and returned as ``inserted`` or ``updated``.
     """
-    daily = read_daily(spark, data_dir)
-    stored = cleaning.model_rows(daily)
-    columns, schema = [*DAY_KEY, *series.GAGE_COLUMNS], day_fields(*series.GAGE_COLUMNS)
-    table = UpsertTable(OutputFolder(spark, output_dir), "series_features", schema, DAY_KEY)
-    if not table.exists():
-        table.upsert(series.with_gage_features(stored).select(columns))
+    name, output = "series_features", OutputFolder(spark, output_dir)
+    table = UpsertTable(output, name, day_fields(*series.GAGE_COLUMNS), DAY_KEY)
+    history, daily = SeriesHistory(output, name), read_daily(spark, data_dir)
+    seen = output.last_report(f"{name}_ids") or {"lowest": None, "highest": None}
+    is_seen = F.col("id").between(seen["lowest"], seen["highest"])
+    unseen = daily if seen["lowest"] is None else daily.where(~is_seen)
+    ids = unseen.agg(
+        F.least(F.min("id"), F.lit(seen["lowest"])).alias("lowest"),
+        F.greatest(F.max("id"), F.lit(seen["highest"])).alias("highest"),
+    )
+    stored = cleaning.clean(unseen)
+    with scratch_scope():
+        if history.was_stopped():
+            _absorb(history, table, stored.limit(0))
+        if history.next_batch() == 0:
+            _absorb(history, table, stored)
+            stored = stored.limit(0)
 
     checked = offers.check_offers(read_documents(spark, data_dir, "daily_offers"))
-    with staged(offers.first_sound_offers(checked)) as offered:
-        loaded = absent_from(offered, daily, DAY_KEY).withColumnRenamed("offer_id", "id")
-        new = materialize(cleaning.model_rows(loaded).withColumn("changed", F.lit(True)))
-    earlier = refresh.needed_history(stored, new, ScratchFolder(spark))
-    changes = refresh.affected_features(earlier.selectExpr("*", "false changed").unionByName(new))
-    change = F.when(F.col("changed"), "inserted").otherwise("updated").alias("change")
-    changes = materialize(changes.select(*DAY_KEY, change, *series.GAGE_COLUMNS))
-    table.upsert(changes.select(columns))
+    with staged(offers.first_sound_offers(checked).drop("offer_id")) as offered:
+        loaded = absent_from(offered, read_daily(spark, data_dir, years_of(offered)), DAY_KEY)
+        loaded = loaded.withColumn("id", F.lit(_OFFERED_ID + history.next_batch()))
+        with staged(stored.unionByName(cleaning.clean(loaded))) as load:
+            changes = _absorb(history, table, history.unknown(load))
+    output.report(f"{name}_ids", ids.first().asDict())
     return changes

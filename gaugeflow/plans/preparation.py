@@ -7,11 +7,11 @@ from gaugeflow.measures import DAY_KEY, TARGET
 from gaugeflow.operators import audit, features, scaling, splits
 from gaugeflow.operators.cleaning import model_rows
 from gaugeflow.operators.features import INPUTS
-from gaugeflow.operators.splits import TRAIN, in_split
-from gaugeflow.sources.feature_sets import FeatureSet
+from gaugeflow.operators.splits import TRAIN, Split, in_split
+from gaugeflow.sources.feature_sets import FeatureSet, feature_origin
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.tables import read_daily, read_sites
-from gaugeflow.sources.workspace import materialize
+from gaugeflow.sources.workspace import materialize, scratch_scope
 
 SPLIT_FEATURES = "training_table"
 UNSPLIT_FEATURES = "engineered_features"
@@ -52,11 +52,13 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def training_table(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
+    split: Split = Split(),
     file_format: str = "parquet",
 ) -> DataFrame:
     """Write the train, validation and test sets with all 58 inputs, and the list of those inputs.
@@ -65,11 +67,13 @@ def training_table(
     held-out sets. Each series loses its first seven rows; other missing inputs become 0.
     """
     sites = read_sites(spark, data_dir)
-    rows = features.training_rows(model_rows(read_daily(spark, data_dir)), sites)
+    rows = features.training_rows(model_rows(read_daily(spark, data_dir)), sites, split)
     feature_set = FeatureSet(OutputFolder(spark, output_dir), SPLIT_FEATURES)
-    return feature_set.save(features.as_feature_table(rows, sites), INPUTS, file_format)
+    origin = feature_origin(spark, data_dir, split)
+    return feature_set.save(features.as_feature_table(rows, sites), INPUTS, origin, file_format)
 
 
+@scratch_scope()
 def engineered_feature_export(
     spark: SparkSession,
     data_dir: str,
@@ -86,7 +90,8 @@ def engineered_feature_export(
     rows = materialize(model_rows(read_daily(spark, data_dir)))
     rows = features.handle_missing(features.create_unsplit_features(rows, sites))
     feature_set = FeatureSet(OutputFolder(spark, output_dir), UNSPLIT_FEATURES)
-    return feature_set.save(features.as_feature_table(rows, sites), INPUTS, file_format)
+    origin = feature_origin(spark, data_dir)
+    return feature_set.save(features.as_feature_table(rows, sites), INPUTS, origin, file_format)
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +143,7 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = splits.label_balanced(model_rows(read_daily(spark, data_dir)))
 
     def split_first(rows: DataFrame) -> DataFrame:
-        return features.handle_missing(features.create_features(rows.dropna(subset="split"), sites))
+        return features.complete_features(rows, sites)
 
     def unsplit(rows: DataFrame) -> DataFrame:
         built = features.create_unsplit_features(rows.withColumnRenamed("split", "label"), sites)

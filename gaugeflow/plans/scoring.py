@@ -1,4 +1,9 @@
-"""Jobs that apply saved models. Bundles are read from ``model_dir``, by default the data folder."""
+"""Jobs that apply saved models.
+
+Bundles are read from ``model_dir``, by default the data folder. ``features_dir`` names a saved
+``training_table`` to score in place of building one. ``clip`` limits the standardised inputs and
+``floor`` the estimates; the plain network is trained with neither (``clip=None`` or ``inf``).
+"""
 
 import logging
 
@@ -8,23 +13,30 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.accuracy import PREDICTED
 from gaugeflow.measures import DAY_KEY, TARGET
 from gaugeflow.models.bundle import ModelBundle
+from gaugeflow.models.importance import masking_effects
 from gaugeflow.operators import cleaning, evaluation, features
+from gaugeflow.operators.scaling import CLIP
 from gaugeflow.operators.site_profile import ENCODING_COLUMN
 from gaugeflow.operators.splits import SPLITS, TEST, TEST_YEAR, VALIDATION, in_split, label_balanced
+from gaugeflow.plans.preparation import SPLIT_FEATURES
+from gaugeflow.sources.feature_sets import FeatureSet
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.tables import read_daily, read_sites
-from gaugeflow.sources.workspace import materialize, small_frame
+from gaugeflow.sources.workspace import materialize, scratch_scope, small_frame
 
 log = logging.getLogger(__name__)
 
 FINAL_MODEL = "regularized"
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _training_rows(spark: SparkSession, data_dir: str, features_dir: str | None) -> DataFrame:
+    if features_dir is not None:
+        return FeatureSet(OutputFolder(spark, features_dir), SPLIT_FEATURES).load()[0]
     rows = cleaning.model_rows(read_daily(spark, data_dir))
     return features.training_rows(rows, read_sites(spark, data_dir))
 
 
+@scratch_scope()
 def batch_predict(
     spark: SparkSession,
     data_dir: str,
@@ -32,20 +44,25 @@ def batch_predict(
     output_dir: str | None = None,
     model_dir: str | None = None,
     model_name: str = FINAL_MODEL,
+    clip: float | None = CLIP,
+    floor: bool = True,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Score the validation and test sets with a saved model, and store the predictions."""
     bundle = ModelBundle.load(spark, model_dir or data_dir, model_name)
-    held_out = _training_rows(spark, data_dir).where(in_split(VALIDATION, TEST))
-    results = evaluation.as_results(held_out, bundle.estimate(), "split")
+    held_out = _training_rows(spark, data_dir, features_dir).where(in_split(VALIDATION, TEST))
+    results = evaluation.as_results(held_out, bundle.estimate(clip=clip, floor=floor), "split")
     return OutputFolder(spark, output_dir).save("predictions", results)
 
 
+@scratch_scope()
 def model_card(
     spark: SparkSession,
     data_dir: str,
     *,
     output_dir: str | None = None,
     model_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Document every saved model: its layers, the sizes of the sets, and its held-out accuracy.
 
@@ -62,7 +79,7 @@ def model_card(
     ]
     shapes = small_frame(spark, shapes, "model_name string, hidden_layers string, input_count int")
     estimates = {bundle.name: bundle.estimate() for bundle in bundles}
-    scores = evaluation.compare_models(_training_rows(spark, data_dir), estimates)
+    scores = evaluation.compare_models(_training_rows(spark, data_dir, features_dir), estimates)
     figures = [f"{split}_rows" for split in SPLITS] + [
         f"{split}_{metric}" for split in (VALIDATION, TEST) for metric in ("r2", "mae", "rmse")
     ]
@@ -75,12 +92,34 @@ def model_card(
     return cards
 
 
+def input_importance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    model_name: str = FINAL_MODEL,
+    clip: float | None = CLIP,
+    floor: bool = True,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Show how a saved model's test estimates change when each input is held at its mean.
+
+    Nothing is retrained, so an input whose information others share can seem unimportant.
+    """
+    bundle = ModelBundle.load(spark, model_dir or data_dir, model_name)
+    test = _training_rows(spark, data_dir, features_dir).where(in_split(TEST))
+    return masking_effects(test, bundle, clip, floor)
+
+
 def saved_model_spot_check(
     spark: SparkSession,
     data_dir: str,
     *,
     model_dir: str | None = None,
     model_name: str = FINAL_MODEL,
+    clip: float | None = CLIP,
+    floor: bool = True,
+    features_dir: str | None = None,
     year: int = TEST_YEAR,
     month: int = 7,
     dates: int = 3,
@@ -90,14 +129,16 @@ def saved_model_spot_check(
     Every row carries the accuracy of the whole slice, and the best-fitting site is marked.
     """
     bundle = ModelBundle.load(spark, model_dir or data_dir, model_name)
-    test = _training_rows(spark, data_dir).where(in_split(TEST))
+    test = _training_rows(spark, data_dir, features_dir).where(in_split(TEST))
     of_month = materialize(evaluation.in_month(test, year, month))
     if of_month.isEmpty():
         log.warning("there are no test rows in %d-%02d, so there is nothing to score", year, month)
-    results = evaluation.as_results(evaluation.on_first_dates(of_month, dates), bundle.estimate())
+    estimate = bundle.estimate(clip=clip, floor=floor)
+    results = evaluation.as_results(evaluation.on_first_dates(of_month, dates), estimate)
     return evaluation.spot_check(materialize(results), dates)
 
 
+@scratch_scope()
 def estimate_missing_discharge(
     spark: SparkSession,
     data_dir: str,
@@ -105,6 +146,8 @@ def estimate_missing_discharge(
     output_dir: str | None = None,
     model_dir: str | None = None,
     model_name: str = FINAL_MODEL,
+    clip: float | None = CLIP,
+    floor: bool = True,
 ) -> DataFrame:
     """Estimate the discharge of days that have a gage height but no usable discharge.
 
@@ -117,7 +160,8 @@ def estimate_missing_discharge(
         label_balanced(staged), read_sites(spark, data_dir), per_split=False
     )
     rows = rows.withColumn("site_in_training", F.isnotnull(ENCODING_COLUMN))
+    estimate = bundle.estimate(clip=clip, floor=floor).alias(PREDICTED)
     estimates = features.handle_missing(rows.where(F.isnull(TARGET))).select(
-        *DAY_KEY, "gage_height", bundle.estimate().alias(PREDICTED), "site_in_training"
+        *DAY_KEY, "gage_height", estimate, "site_in_training"
     )
     return OutputFolder(spark, output_dir).save("estimated_discharge", estimates)

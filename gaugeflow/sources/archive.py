@@ -1,29 +1,75 @@
 """The archives of the service's answers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gaugeflow.operators.frames import with_running_offset
+from gaugeflow.operators.keys import highest_id
+from gaugeflow.operators.payloads import with_problem
 from gaugeflow.sources.files import SharedPath
 from gaugeflow.sources.outputs import OutputFolder
+from gaugeflow.sources.replay import RecordedService
 from gaugeflow.sources.schemas import TABLES
+from gaugeflow.sources.service import WaterService
+from gaugeflow.sources.workspace import materialize, scratch_scope
+
+LISTINGS, RESPONSES = "state_listings", "feed_responses"
+
+# Per archive: the id of an answer, and the columns that make up its request.
+_LAYOUTS = {
+    LISTINGS: ("listing_id", ("state_code", "start_date", "end_date")),
+    RESPONSES: ("response_id", ("feed", "site_code", "start_date", "end_date", "parameter_codes")),
+}
 
 
 class Archive:
-    """The answers in the data folder, together with those that fetches add to the output folder.
+    """The answers that fetches add to the output folder, and any in a folder of earlier ones.
 
-    New answers are plain Parquet files in ``<name>.parquet``. If both folders are the same, the
-    archive grows in place, where batch jobs and streams pick the files up. Every answer stands for
-    itself, so it does no harm if a stopped write has left only some of them.
+    New answers are plain Parquet files in ``<name>.parquet``, where batch jobs and streams pick
+    them up. Every answer stands for itself, so it does no harm if a stopped write has left only
+    some of them.
     """
 
-    def __init__(self, output: OutputFolder, data_dir: str, name: str):
-        self._schema = f"{TABLES[name]}, error string"
-        self._earlier = SharedPath(output.spark, f"{data_dir}/{name}.parquet")
+    def __init__(self, output: OutputFolder, name: str, earlier_dir: str | None = None):
+        self._name = name
+        self._id, self._request = _LAYOUTS[name]
+        self._earlier = SharedPath(output.spark, f"{earlier_dir or output.path}/{name}.parquet")
         self._added = output.path / f"{name}.parquet"
 
     def read(self) -> DataFrame:
         """All answers so far. ``error`` says why nothing came back, where that was recorded."""
         locations = {path.uri() for path in (self._earlier, self._added) if path.exists()}
-        return self._added.spark.read.schema(self._schema).parquet(*sorted(locations))
+        reader = self._added.spark.read.schema(f"{TABLES[self._name]}, error string")
+        return reader.parquet(*sorted(locations))
+
+    @scratch_scope()
+    def fetch(self, requests: DataFrame, service: WaterService | RecordedService) -> DataFrame:
+        """Send distinct requests, archive each answer or failure, and return those.
+
+        Ids follow the requests' ``priority``, lowest first.
+        """
+        send = service.fetch_listings if self._name == LISTINGS else service.fetch_readings
+        first_id = highest_id(self.read(), self._id) + 1
+        placed = with_running_offset(requests, "place", ["priority", *self._request], F.lit(1))
+        new_id = (F.col("place") + first_id).alias(self._id)
+        numbered = materialize(placed.select(new_id, *self._request))
+        # Even no requests make one portion, which leaves an archive that can be read.
+        for start in range(first_id, first_id + max(numbered.count(), 1), service.requests_per_save):
+            in_portion = F.col(self._id).between(start, start + service.requests_per_save - 1)
+            send(numbered.where(in_portion)).write.parquet(str(self._added), mode="append")
+        return self.read().where(F.col(self._id) >= first_id)
+
+    def answer(self, requests: DataFrame, service: WaterService | RecordedService) -> DataFrame:
+        """One answer per distinct request, with its lowest ``priority``, as read back.
 
-    def add(self, answers: DataFrame) -> None:
-        answers.write.parquet(str(self._added), mode="append")
+        Only what has no usable answer yet is fetched, so the latest answer is also the best.
+        """
+        request = F.struct(*self._request).alias("request")
+        wanted = requests.groupBy(request).agg(F.min("priority").alias("priority"))
+        saved = self.read().select("*", request).join(wanted, "request", "left_semi")
+        usable = with_problem(saved).where(F.isnull("problem"))
+        missing = wanted.join(usable, "request", "left_anti")
+        self.fetch(missing.select("request.*", "priority"), service)
+        answers = self.read()
+        latest = answers.groupBy(request).agg(F.max(self._id).alias(self._id))
+        return answers.join(latest.join(wanted, "request").drop("request"), self._id)

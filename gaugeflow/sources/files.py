@@ -30,6 +30,11 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def stamp(self) -> tuple[int, int]:
+        """The time of the last change to this file or listing, and all the bytes under it."""
+        changed = self._files.getFileStatus(self._path).getModificationTime()
+        return changed, self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -3,14 +3,17 @@
 import json
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
+from math import inf
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeflow.measures import DAY_KEY
 from gaugeflow.sources.files import SharedPath
 from gaugeflow.sources.workspace import shared_folder
 
@@ -20,7 +23,10 @@ log = logging.getLogger(__name__)
 # the number of times a row is rewritten then both grow only with the logarithm of the writes.
 FOLD_COUNT = 16
 
-_PART_NAME = re.compile(r"(\d{8,})-(\d{8,})-[0-9a-f]{8}")
+_PART_NAME = re.compile(r"(\d{8,})-(\d{8,})-[0-9a-f]{8}(-whole|-folded)?")
+_WHOLE, _FOLDED = "-whole", "-folded"
+# Matches the parts that bring rows, and not those that only gather earlier ones.
+ORIGINAL_PARTS = "*-*-{????????,????????-whole}"
 _CSV = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -46,6 +52,8 @@ class StoredTable:
 
     ``merge`` reduces rows that share a key to one, which turns ``append`` into an upsert whose
     cost depends on the new rows only. It is applied whenever several parts are read together.
+
+    ``by_year`` lays out a table of site-days with a folder per year, sorted by site and day.
     """
 
     def __init__(
@@ -54,11 +62,13 @@ class StoredTable:
         schema: StructType | str | None = None,
         *,
         file_format: str = "parquet",
+        by_year: bool = False,
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.path = path
         self._schema = schema
         self._format = file_format
+        self._by_year = by_year
         self._merge = merge
 
     def exists(self) -> bool:
@@ -73,16 +83,46 @@ class StoredTable:
         """The subfolders that make up the table now. All others are superseded or unfinished."""
         return [f"{self.path}/{part.name}" for part in self._parts()]
 
-    def read(self) -> DataFrame:
-        """The current rows. Before its first write, a table with a declared schema is empty."""
-        parts = self._parts()
+    def superseded(self) -> list[str]:
+        """The subfolders that a retention policy can remove, once no stream has yet to read them."""
+        live, coming = self._parts(), self.next_number()
+        unused = [part for part in self._listed() if part not in live and part.last < coming]
+        return [f"{self.path}/{part.name}" for part in unused]
+
+    def edition(self) -> tuple[str, list[str]]:
+        """The last write that replaced the table, if any, and the writes that are no part of it."""
+        listed, coming = self._listed(), self.next_number()
+        finished = [part for part in listed if self._is_finished(part)]
+        wholes = (part for part in finished if part.name.endswith(_WHOLE))
+        whole = max(wholes, default=_Part(0, 0, ""))
+        current = {part for part in finished if part.last >= whole.last}
+        return whole.name, [part.name for part in set(listed) - current if part.last < coming]
+
+    def read(self, years: Collection[int] | None = None, before: float = inf) -> DataFrame:
+        """The current rows. Before its first write, a table with a declared schema is empty.
+
+        Of a table with a folder per year, only those of ``years`` are opened. ``before`` is the
+        number of the newest write if that is to be left out, as when a stream replays its batch.
+        """
+        parts = [part for part in self._parts() if part.last < before]
         if not parts and self._schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._read(parts)
+        return self._read(parts, years)
+
+    def id_range(self) -> tuple[int, int]:
+        """Limits that enclose 0 and every ``id``. Each part is looked at once, and then noted."""
+        limits = [0]
+        for part in self._parts():
+            note = self.path / f"_ids/{part.name}.json"
+            if not note.exists():
+                found = self._read([part]).agg(F.min("id"), F.max("id")).first()
+                note.write_bytes(json.dumps([limit or 0 for limit in found]).encode())
+            limits += json.loads(note.read_bytes())
+        return min(limits), max(limits)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
-        return self._read([self._write(rows, 0, self.next_number(), partition_by)])
+        return self._read([self._write(rows, 0, self.next_number(), _WHOLE, partition_by)])
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, at most one per key, and return them as read back.
@@ -104,39 +144,53 @@ class StoredTable:
         while len(tail := parts[-FOLD_COUNT:]) == FOLD_COUNT:
             if len({part.last - part.first for part in tail}) > 1:
                 return
-            parts[-FOLD_COUNT:] = [self._write(self._read(tail), tail[0].first, tail[-1].last)]
+            folded = self._write(self._read(tail), tail[0].first, tail[-1].last, _FOLDED)
+            parts[-FOLD_COUNT:] = [folded]
 
     def _write(
-        self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, first: int, last: int, kind: str = "", by: Sequence[str] = ()
     ) -> _Part:
-        part = _Part(first, last, f"{first:08d}-{last:08d}-{uuid4().hex[:8]}")
+        part = _Part(first, last, f"{first:08d}-{last:08d}-{uuid4().hex[:8]}{kind}")
+        self._schema = self._schema or rows.schema
+        if self._by_year:
+            by = ["year"]
+            rows = rows.withColumn("year", F.year("obs_date")).sortWithinPartitions(*by, *DAY_KEY)
         (
             rows.write.format(self._format)
             .options(**_WRITE_OPTIONS[self._format])
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*partition_by)
+            .partitionBy(*by)
             .save(f"{self.path}/{part.name}")
         )
-        self._schema = self._schema or rows.schema
         return part
 
-    def _read(self, parts: Sequence[_Part]) -> DataFrame:
-        rows = self.path.spark.read.load(
-            [f"{self.path}/{part.name}" for part in parts],
-            self._format,
-            self._schema,
-            **_READ_OPTIONS[self._format],
-        )
+    def _read(self, parts: Sequence[_Part], years: Collection[int] | None = None) -> DataFrame:
+        locations = [f"{self.path}/{part.name}" for part in parts]
+        if years is not None:
+            wanted = {f"year={year}" for year in years}
+            locations = [
+                f"{self.path}/{part.name}/{name}"
+                for part in parts
+                for name in (self.path / part.name).names()
+                if name in wanted or name.startswith("part-")
+            ]
+        options = {**_READ_OPTIONS[self._format], "recursiveFileLookup": self._by_year}
+        rows = self.path.spark.read.load(locations, self._format, self._schema, **options)
         return self._merge(rows) if self._merge and len(parts) > 1 else rows
 
+    def _listed(self) -> list[_Part]:
+        matches = filter(None, map(_PART_NAME.fullmatch, self.path.names()))
+        return [_Part(int(match[1]), int(match[2]), match[0]) for match in matches]
+
+    def _is_finished(self, part: _Part) -> bool:
+        return (self.path / f"{part.name}/_SUCCESS").exists()
+
     def _parts(self) -> list[_Part]:
         """The finished parts that no wider part has replaced, oldest first."""
-        matches = filter(None, map(_PART_NAME.fullmatch, self.path.names()))
-        found = [_Part(int(match[1]), int(match[2]), match[0]) for match in matches]
         live: list[_Part] = []
-        for part in sorted(found, key=lambda part: (-part.last, part.first)):
+        for part in sorted(self._listed(), key=lambda part: (-part.last, part.first)):
             replaced = live and part.last >= live[-1].first
-            if not replaced and (self.path / f"{part.name}/_SUCCESS").exists():
+            if not replaced and self._is_finished(part):
                 live.append(part)
         return live[::-1]
 

@@ -33,6 +33,11 @@ TABLES = {
     ),
     "water_daily": f"id bigint, {DAILY_RECORD}",
     "flow_estimates": day_fields("actual_discharge", "predicted_discharge"),
+    "fetch_orders": f"order_id bigint, kind string, subject string, {_REQUEST_RANGE}",
+    "service_replies": (
+        f"reply_id bigint, feed string, subject string, {_REQUEST_RANGE}, parameter_list string,"
+        " http_status int, body string"
+    ),
     "model_bundles": (
         "model_name string, feature_names array<string>, feature_means array<double>,"
         " feature_stds array<double>, target_mean double, target_std double,"

@@ -40,12 +40,14 @@ class WaterService:
     """The service's address, and how hard it may be used.
 
     At most ``connections`` requests are open at once, however large the cluster, and each
-    connection rests ``pause_seconds`` after every request.
+    connection rests ``pause_seconds`` after every request. Answers are archived in portions of
+    ``requests_per_save``, so a stop costs at most one portion.
     """
 
     url: str
     connections: int = 4
     pause_seconds: float = 1.0
+    requests_per_save: int = 5_000
     transport: Transport = http_get
 
     def fetch_readings(self, requests: DataFrame) -> DataFrame:

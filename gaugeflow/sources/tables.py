@@ -1,25 +1,58 @@
 """Readers of the input tables, always with their declared schemas."""
 
+import hashlib
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.sources.files import SharedPath
-from gaugeflow.sources.outputs import StoredTable
+from gaugeflow.sources.outputs import ORIGINAL_PARTS, StoredTable
 from gaugeflow.sources.schemas import TABLES
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    """The input table of that name as jobs store it, whether or not one has done so."""
+    path = SharedPath(spark, f"{data_dir}/{name}")
+    return StoredTable(path, TABLES[name], by_year=name == "water_daily")
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``read_table`` would find something."""
+    plain = SharedPath(spark, f"{data_dir}/{name}.parquet")
+    return plain.exists() or stored_table(spark, data_dir, name).exists()
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, years: Collection[int] | None = None
+) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is a file or a folder of files.
 
     A table of that name that a job has stored in the folder takes its place, so the output of one
-    job can be the input of the next.
+    job can be the input of the next. ``years`` lets it skip the folders of other years.
     """
-    stored = StoredTable(SharedPath(spark, f"{data_dir}/{name}")).locations()
-    return spark.read.schema(TABLES[name]).parquet(*(stored or [f"{data_dir}/{name}.parquet"]))
+    stored = stored_table(spark, data_dir, name)
+    if stored.exists():
+        return stored.read(years)
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the stored daily records, before cleaning."""
-    return read_table(spark, data_dir, "water_daily")
+def table_signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the tables' file names, sizes and times, which tells when results are stale."""
+    digest = hashlib.sha256()
+    for name in filter(lambda name: has_table(spark, data_dir, name), names):
+        locations = stored_table(spark, data_dir, name).locations()
+        for location in locations or [f"{data_dir}/{name}.parquet"]:
+            digest.update(repr(SharedPath(spark, location).stamp()).encode())
+        digest.update(repr(sorted(read_table(spark, data_dir, name).inputFiles())).encode())
+    return digest.hexdigest()
+
+
+def read_daily(
+    spark: SparkSession, data_dir: str, years: Collection[int] | None = None
+) -> DataFrame:
+    """Read the stored daily records, before cleaning: at least those of ``years``, or all."""
+    return read_table(spark, data_dir, "water_daily", years)
 
 
 def read_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +80,18 @@ def spread(documents: DataFrame) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow ``<data_dir>/<name>.parquet`` as a stream of the files that arrive in it."""
+    """Follow the table that ``read_table`` finds now, as a stream of the files that arrive in it.
+
+    A stored table gives every write once: folded, replaced and abandoned parts are passed over.
+    """
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stored = stored_table(spark, data_dir, name)
+    if stored.exists():
+        rows = reader.option("recursiveFileLookup", True).parquet(f"{stored.path}/{ORIGINAL_PARTS}")
+        _, void = stored.edition()
+        return rows.where(~F.col("_metadata.file_path").rlike("|".join(void))) if void else rows
     location = f"{data_dir}/{name}.parquet"
     if SharedPath(spark, location).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.sources.files import SharedPath
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -61,9 +64,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table in the shared folder, and read them from there.
 
     Later steps read only the columns they need, the planner knows the table's true size, and the
-    loss of an executor costs nothing that was written.
+    loss of an executor costs nothing that was written. The table lasts to the end of the current
+    ``scratch_scope``, or else of the application.
     """
-    return ScratchFolder(rows.sparkSession).keep(rows)
+    scratch, scope = ScratchFolder(rows.sparkSession), _scope.get()
+    return (scratch if scope is None else scope.enter_context(scratch)).keep(rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Removes what a block, or a job that it decorates, has materialised. Results must be stored."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager

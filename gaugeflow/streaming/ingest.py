@@ -1,15 +1,20 @@
-"""Streams that add days to the daily records."""
+"""Streams that add days to the daily store of their output folder.
+
+Cleaning, the features and the other streams read them from there. A store has one writer at a
+time, so two of these streams take turns on one folder.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeflow.measures import DAY_KEY
+from gaugeflow.measures import DAY_KEY, MEASURE_NAMES
 from gaugeflow.operators import offers, payloads
-from gaugeflow.operators.keys import absent_from, keep_first
+from gaugeflow.operators.cleaning import dedupe_keep_first
 from gaugeflow.sources.outputs import OutputFolder
-from gaugeflow.sources.schemas import DAILY_RECORD
-from gaugeflow.sources.tables import read_daily, spread
+from gaugeflow.sources.stores import DailyStore
+from gaugeflow.sources.tables import spread
 from gaugeflow.sources.workspace import staged
 from gaugeflow.streaming.runner import Pacing, Stream
 
@@ -19,7 +24,7 @@ _Step = Callable[[DataFrame], DataFrame]
 def _add_days(
     stream: Stream,
     documents: DataFrame,
-    stored: DataFrame,
+    data_dir: str,
     *,
     id_column: str,
     parse: _Step,
@@ -30,20 +35,17 @@ def _add_days(
 
     The document with the lowest id wins a day, whenever it arrives.
     """
-    added = stream.output.table(
-        f"{stream.name}_days",
-        f"{DAILY_RECORD}, {id_column} bigint",
-        merge=lambda rows: keep_first(rows, DAY_KEY, id_column),
-    )
+    daily = DailyStore(stream.output, data_dir)
     set_aside = stream.output.table(f"{stream.name}_rejects")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with staged(parse(spread(batch))) as parsed, staged(first_days(parsed)) as days:
             set_aside.append(rejects(parsed), batch_id)
-            added.append(absent_from(days, stored, DAY_KEY), batch_id)
+            daily.insert_streamed(days.withColumnRenamed(id_column, "source_id"), stream.name)
 
     stream.run(documents, store)
-    return added.read()
+    added = dedupe_keep_first(daily.read().where(F.col("stream") == stream.name))
+    return added.select(*DAY_KEY, *MEASURE_NAMES, F.col("source_id").alias(id_column))
 
 
 def stream_response_ingest(
@@ -57,7 +59,7 @@ def stream_response_ingest(
     return _add_days(
         stream,
         payloads.of_feed(stream.read(data_dir, "feed_responses"), payloads.INSTANT_FEED),
-        read_daily(spark, data_dir),
+        data_dir,
         id_column="response_id",
         parse=payloads.offered_days,
         first_days=payloads.first_offered_days,
@@ -76,7 +78,7 @@ def stream_insert_new_daily(
     return _add_days(
         stream,
         stream.read(data_dir, "daily_offers"),
-        read_daily(spark, data_dir),
+        data_dir,
         id_column="offer_id",
         parse=offers.triage_offers,
         first_days=offers.first_sound_offers,

@@ -1,8 +1,5 @@
 """Streams that keep features, estimates and accuracy current."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,35 +10,15 @@ from gaugeflow.operators import cleaning, evaluation, features, refresh, series
 from gaugeflow.operators.features import TrainingStatistics
 from gaugeflow.operators.splits import TEST_YEAR, label_balanced
 from gaugeflow.plans.scoring import FINAL_MODEL
+from gaugeflow.sources.history import SeriesHistory
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import TABLES, day_fields
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_sites
-from gaugeflow.sources.workspace import ScratchFolder
+from gaugeflow.sources.workspace import scratch_scope
 from gaugeflow.streaming.runner import Pacing, Stream
 
 
-@contextmanager
-def _absorb(
-    stream: Stream, records: DataFrame, batch_id: int, history: DataFrame | None = None
-) -> Iterator[DataFrame]:
-    """Remember a batch of raw daily records, and provide the series rows that it affects.
-
-    Days without a usable value are remembered too, because they shut out repeats with higher ids.
-    ``history`` holds clean days from before the stream.
-    """
-    schema = f"{TABLES['water_daily']}, batch_id int"
-    seen = stream.output.table(f"{stream.name}_days", schema, merge=cleaning.dedupe_keep_first)
-    arrived = seen.append(cleaning.clean(records).withColumn("batch_id", F.lit(batch_id)), batch_id)
-    with ScratchFolder(stream.output.spark) as scratch:
-        days = arrived if batch_id == 0 else refresh.needed_history(seen.read(), arrived, scratch)
-        if history is not None:
-            earlier = history.join(arrived.select("site_code").distinct(), "site_code", "left_semi")
-            days = days.unionByName(earlier, allowMissingColumns=True)
-        changed = F.col("batch_id").eqNullSafe(batch_id)
-        yield refresh.affected_features(days.withColumn("changed", changed))
-
-
 def stream_rolling_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, pacing: Pacing = Pacing()
 ) -> DataFrame:
@@ -52,15 +29,18 @@ def stream_rolling_features(
     stream = Stream("rolling_features", OutputFolder(spark, output_dir), pacing)
     columns = (*series.LAG_COLUMNS, *series.ROLLING_COLUMNS)
     table = UpsertTable(stream.output, stream.name, day_fields(*columns), DAY_KEY)
+    history = SeriesHistory(stream.output, stream.name)
 
     def store(records: DataFrame, batch_id: int) -> None:
-        with _absorb(stream, records, batch_id) as affected:
+        with history.absorb(cleaning.clean(records), batch_id) as days:
+            affected = refresh.affected_features(days)
             table.upsert(affected.selectExpr(*DAY_KEY, *columns, "NOT modelled AS withdrawn"))
 
     stream.run(stream.read(data_dir, "water_daily"), store)
     return table.read()
 
 
+@scratch_scope()
 def _fit_history(
     output: OutputFolder, history: DataFrame, sites: DataFrame
 ) -> tuple[TrainingStatistics, DataFrame]:
@@ -99,9 +79,13 @@ def stream_discharge_estimates(
     )
     withdrawn = ~(F.col("modelled") & features.has_history())
     estimate = F.when(~F.col("withdrawn"), bundle.estimate())
+    history = SeriesHistory(stream.output, stream.name)
 
     def store(records: DataFrame, batch_id: int) -> None:
-        with _absorb(stream, records, batch_id, recent) as affected:
+        with history.absorb(cleaning.clean(records), batch_id) as days:
+            earlier = recent.join(days.select("site_code").distinct(), "site_code", "left_semi")
+            days = days.unionByName(earlier, allowMissingColumns=True).fillna(False, "changed")
+            affected = refresh.affected_features(days)
             rows = statistics.attach(affected).withColumn("withdrawn", withdrawn)
             table.upsert(evaluation.as_results(features.fill_inputs(rows), estimate, "withdrawn"))
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gaugeflow.sources.outputs import OutputFolder
-from gaugeflow.sources.tables import stream_table
+from gaugeflow.sources.tables import stored_table, stream_table
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,13 @@ class Stream:
     pacing: Pacing
 
     def read(self, data_dir: str, table: str) -> DataFrame:
-        """Follow an input table."""
+        """Follow an input table. It can grow, but a stream cannot go on once it is replaced."""
+        edition, _ = stored_table(self.output.spark, data_dir, table).edition()
+        followed = self.output.last_report(f"{self.name}_source")
+        if followed is None:
+            self.output.report(f"{self.name}_source", {"table": table, "edition": edition})
+        elif followed["edition"] != edition:
+            raise ValueError(f"{table} was replaced; follow it into a new output folder")
         return stream_table(self.output.spark, data_dir, table, self.pacing.files_per_batch)
 
     def run(

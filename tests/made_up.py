@@ -4,6 +4,7 @@ import json
 import math
 import random
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -61,6 +62,16 @@ SCHEMAS = {
         "actual_discharge": _NUMBER,
         "predicted_discharge": _NUMBER,
     },
+    "fetch_orders": {"order_id": _ID, "kind": _TEXT, "subject": _TEXT, **_RANGE},
+    "service_replies": {
+        "reply_id": _ID,
+        "feed": _TEXT,
+        "subject": _TEXT,
+        **_RANGE,
+        "parameter_list": _TEXT,
+        "http_status": pa.int32(),
+        "body": _TEXT,
+    },
     "model_bundles": {
         "model_name": _TEXT,
         "feature_names": pa.list_(_TEXT),
@@ -172,6 +183,30 @@ def odd_tables() -> dict[str, list[tuple]]:
         "daily_offers": [(n, draw.randrange(9), NOON, _odd_record(draw)) for n in _ids(draw, 400)],
         "flow_estimates": _odd_estimates(draw),
         "model_bundles": bundles(),
+        **_odd_service(draw),
+    }
+
+
+def _odd_service(draw: random.Random) -> dict[str, list[tuple]]:
+    """Repeated orders, and no, one or two replies to each of their requests."""
+    history, states = (date(2016, 1, 1), date(2024, 12, 31)), ("WI", "wi", "MN", "OH", "WI ", "IA")
+    years = [(date(year, 1, 1), date(year, 12, 31)) for year in (2015, 2022, 2023, 2024)]
+    lists = ["00060,00065,63160,00010,00300", "00060,00065,63160", "80154,80155", None, ""]
+    spans, kinds = (history, _SAMPLE_DAYS), ("standard", "complete", "parameters", "other")
+    ordered = [("listing", state, *draw.choice(spans)) for state in 3 * states]
+    ordered += [(draw.choice(kinds), _site(draw), *_SAMPLE_DAYS) for _ in range(60)]
+    requests = [("sites", state, *span, None) for state in states for span in spans]
+    requests += [("iv", site, *year, lists[0]) for site in _SITES for year in years]
+    for feed, site, codes in product(("iv", "dv"), _SITES, lists):
+        requests.append((feed, site, *_SAMPLE_DAYS, codes))
+    replies = [
+        (*request, *(_odd_listing if request[0] == "sites" else _odd_response)(draw, copy)[-2:])
+        for request in requests
+        for copy in range(draw.choice([0, 1, 1, 1, 1, 2]))
+    ]
+    return {
+        name: [(number, *row) for number, row in zip(_ids(draw, len(rows)), rows)]
+        for name, rows in (("fetch_orders", ordered), ("service_replies", replies))
     }
 
 

@@ -6,8 +6,10 @@ import pytest
 
 from gaugeflow import cli
 from gaugeflow.catalog import JOBS
+from gaugeflow.operators.splits import Split
 from gaugeflow.sources.database import Database
 from gaugeflow.sources.outputs import OutputFolder
+from gaugeflow.sources.service import WaterService
 from gaugeflow.streaming.runner import Pacing
 from tests.comparing import rows_of
 
@@ -24,6 +26,9 @@ def arguments(line: str) -> dict:
         ("sample_collection in --start 2025-01-02", {"start": date(2025, 1, 2)}),
         ("historical_backfill in --states WI MN", {"states": ["WI", "MN"]}),
         ("train_mlp in --hidden-layers 8 4 --dropout 0", {"hidden_layers": [8, 4], "dropout": 0}),
+        ("live_feed_fetch in --service-url x", {"service": WaterService("x")}),
+        ("audited_model_release in --split-test-year 2023", {"split": Split("chronological", 2023)}),
+        ("batch_predict in --clip inf --no-floor", {"clip": float("inf"), "floor": False}),
         ("stream_site_metrics in --pacing-poll-seconds 9", {"pacing": Pacing(poll_seconds=9)}),
         (
             "database_exchange in --database-url jdbc:x --database-properties user=a=b",
@@ -37,8 +42,8 @@ def test_options_become_keyword_arguments(line, expected):
 
 def test_a_job_that_calls_out_needs_an_address(capsys):
     with pytest.raises(SystemExit):
-        arguments("live_feed_fetch in")
-    assert "--service-url" in capsys.readouterr().err
+        arguments("database_exchange in")
+    assert "--database-url" in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job():

@@ -19,6 +19,7 @@ FIXED_ROWS = {
     "scaled_matrix_stats": (1, "cells"),
     "leakage_audit": (6, "violations"),
     "model_card": (2, "test_rows"),
+    "input_importance": (58, "samples"),
     "prediction_report": (1, "samples"),
     "regression_metrics": (1, "samples"),
     "error_by_magnitude": (5, "samples"),
@@ -40,6 +41,8 @@ def test_reports_keep_their_rows_without_data(results, job):
     "job",
     [
         "instant_values_scan",
+        "site_data_fetch",
+        "collect_from_scratch",
         "historical_backfill",
         "sample_collection",
         "backfill_summary",

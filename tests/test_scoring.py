@@ -7,6 +7,7 @@ import pytest
 
 from gaugeflow.models.bundle import ModelBundle
 from gaugeflow.plans import scoring
+from gaugeflow.plans.preparation import training_table
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.tables import read_table
 from tests import brute_force
@@ -54,6 +55,29 @@ def test_model_cards(spark, data_dir, output_dir):
     assert "written_at" in OutputFolder(spark, output_dir).last_report("model_card")
 
 
+def test_input_importance(spark, data_dir):
+    rows = defined_result("training_table", data_dir).filter(pc.field("split") == "test")
+    bundle, actual = brute_force.saved_bundles(data_dir)["regularized"], rows["discharge"].to_numpy()
+    base, expected = brute_force.estimate(rows, bundle), []
+    for name, mean in zip(bundle["feature_names"], bundle["feature_means"]):
+        held = rows.drop([name]).append_column(name, pa.array([mean] * len(rows)))
+        masked = brute_force.estimate(held, bundle)
+        before, after = (np.sqrt(((found - actual) ** 2).mean()) for found in (base, masked))
+        change = np.abs(masked - base).mean()
+        expected.append((name, len(rows), before, after, after - before, change))
+    found = scoring.input_importance(spark, data_dir)
+    assert_same_rows(found, pa.table(list(map(list, zip(*expected))), found.columns))
+
+
+def test_saved_features_are_scored_without_clip_or_floor(spark, tables, odd_dir, output_dir):
+    layer = {"weights": [[-1.0]], "bias": [0.0]}
+    negated = tables(model_bundles=[("plain", ["gage_height"], [0.0], [0.5], 0.0, 1.0, [layer])])
+    saved = training_table(spark, odd_dir, output_dir=output_dir).where("split != 'train'")
+    options = {"model_name": "plain", "features_dir": output_dir, "clip": None, "floor": False}
+    found = rows_of(scoring.batch_predict(spark, negated, **options), "predicted_discharge")
+    assert found == rows_of(saved, -2 * saved.gage_height) and min(found) < (-5,)
+
+
 def test_spot_check(spark, data_dir):
     july = "split = 'test' AND month = 7 QUALIFY dense_rank() OVER (ORDER BY obs_date) <= 3"
     rows = brute_force.results(data_dir, "training_table", july, "actual_discharge").to_pandas()

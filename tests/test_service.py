@@ -1,16 +1,18 @@
 """Fetching from the water service. Every answer is made up; nothing uses the network."""
 
 import io
+import re
 from datetime import date
 from urllib.error import HTTPError
 
 from pyspark.sql import functions as F
 
-from gaugeflow.plans import collection, feeds
+from gaugeflow.plans import cleaning, collection, feeds
 from gaugeflow.sources import service
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.service import WaterService
 from tests.comparing import rows_of
-from tests.made_up import body, listing, mention, response
+from tests.made_up import body, listing, mention, response, series
 
 URL = "https://water.invalid/"
 
@@ -46,10 +48,9 @@ def test_a_fetch_goes_on_after_failures_and_retries_only_those(spark, tables, ou
         return collection.live_feed_fetch(
             spark,
             data_dir,
-            service=WaterService(URL, pause_seconds=0, transport=transport),
+            service=WaterService(URL, pause_seconds=0, requests_per_save=2, transport=transport),
             output_dir=output_dir,
             first_year=2021,
-            requests_per_save=4,
         )
 
     assert rows_of(fetch(unreliable), F.year("start_date"), "problem", "error") == [
@@ -71,11 +72,52 @@ def test_fetched_listings_feed_site_discovery(spark, output_dir):
     fetched = collection.state_listing_fetch(
         spark, output_dir, service=answering, states=["XX", "WI"], output_dir=output_dir
     )
-    assert rows_of(fetched, "state_code", "problem") == [("WI", None), ("XX", "http_404")]
+    assert rows_of(fetched, "state_code", "outcome") == [("WI", "ok"), ("XX", "failed")]
     found = feeds.site_discovery(spark, output_dir)
     assert rows_of(found, "site_code", "state_code", "listing_id") == [("01", "WI", 2)]
 
 
+def test_state_codes_and_an_empty_folder_become_stored_days(spark, output_dir):
+    answers = {
+        "stateCd=WI": body(mention("01"), mention("02")),
+        "stateCd=MN": body(mention("01", "Renamed"), mention("03")),
+        "sites=01.*startDT=2023": body(series("00060", ("5", "2023-12-31"), ("6", "2024-01-01"))),
+        "sites=01.*startDT=2024": body(series("00060", ("7", "2024-01-01"), ("8", "2024-01-02"))),
+    }
+
+    def collect(known):
+        def transport(url):
+            return next(((200, known[key]) for key in known if re.search(key, url)), (503, ""))
+
+        service = WaterService(URL, pause_seconds=0, transport=transport)
+        options = {"states": ["WI", "MN"], "first_year": 2023, "output_dir": output_dir}
+        rows = collection.collect_from_scratch(spark, output_dir, service=service, **options)
+        return rows_of(rows, "site_code", "state_code", "discharge")
+
+    first = [("01", "WI", 5), ("01", "WI", 6), ("01", "WI", 8), ("02", "WI", None)]
+    assert collect(answers) == [*first, ("03", "MN", None)]
+    later = {"sites=0[13].*startDT=2024": body(series("00060", ("9", "2024-05-05")))}
+    assert collect(later) == [*first, ("03", "MN", 9)]
+
+    output = OutputFolder(spark, output_dir)
+    assert rows_of(output.table("collected_by_state").read()) == [("MN", 1, 1), ("WI", 1, 3)]
+    failed = rows_of(output.table("backfill_failures").read(), "site_code", "year")
+    assert failed == [("02", 2023), ("02", 2024), ("03", 2023)]
+    assert len(set(rows_of(cleaning.clean_dataset(spark, output_dir), "id"))) == 4
+
+
+def test_fetched_sediment_and_parameter_lists_feed_the_scans(spark, output_dir):
+    sediment = body(series("80154", ("12", "2025-07-14"), name="Sediment"))
+    answering = WaterService(URL, pause_seconds=0, transport=lambda _: (200, sediment))
+    options = {"service": answering, "output_dir": output_dir, "site_codes": ["01"]}
+    for kind, requests in (("complete", 2), ("parameters", 1), ("complete", 2)):
+        report = collection.site_data_fetch(spark, output_dir, kind=kind, **options)
+        assert rows_of(report, "outcome", "max_reading") == [("ok", 12)] * requests
+    assert feeds.response_outcomes(spark, output_dir).count() == 3
+    assert rows_of(feeds.combined_readings(spark, output_dir), "reading") == [(12,)]
+    assert rows_of(feeds.parameter_catalog(spark, output_dir)) == [("01", "80154", "Sediment")]
+
+
 def test_a_failed_http_status_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "Too Many Requests", None, io.BytesIO(b"slow down"))
