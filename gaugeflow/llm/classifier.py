@@ -48,7 +48,7 @@ def _train(
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits, from 1/8 to 8, under which the labels are likeliest.
 
-    Labels are softened as by Platt (1999), so that a sample without errors does not yield certainty.
+    Labels are softened as by Platt (1999), so that a sample without errors gives no certainty.
     """
     positives, negatives = labels.sum(), (1 - labels).sum()
     targets = labels * (positives + 1) / (positives + 2) + (1 - labels) / (negatives + 2)

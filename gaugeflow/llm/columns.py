@@ -36,4 +36,5 @@ def is_held_out(folds: int) -> Column:
 def row_digest(rows: DataFrame) -> Column:
     """A hash of all columns, which tells apart rows that share an id or have none."""
     values = [rows[position] for position in range(len(rows.columns))]
-    return F.xxhash64(*(part for value in values for part in (value.isNull(), value.cast("string"))))
+    parts = [part for value in values for part in (value.isNull(), value.cast("string"))]
+    return F.xxhash64(*parts)

@@ -97,7 +97,7 @@ class Codebooks:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """The codebooks, the ``entries`` (``vec_id``, ``embedding``, ``cell``) and their count by cell."""
+    """The codebooks, the entries (``vec_id``, ``embedding``, ``cell``) and each cell's count."""
 
     codebooks: Codebooks
     entries: DataFrame
@@ -173,7 +173,7 @@ class _Shard:
         last = min(self.k, len(self.ids))
         rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(self.vectors).max()
         needed = np.partition(products, -last, axis=1)[:, -last] - rounding
-        found = [np.flatnonzero((row >= low) & (row > -np.inf)) for row, low in zip(products, needed)]
+        found = list(map(np.flatnonzero, (products >= needed[:, None]) & (products > -np.inf)))
         scores = [(self.vectors[some] * query).sum(axis=1) for some, query in zip(found, queries)]
         tops = [np.lexsort([self.ids[some], -own])[: self.k] for some, own in zip(found, scores)]
         entry = np.concatenate([some[top] for some, top in zip(found, tops)])
@@ -323,7 +323,7 @@ def search(
 def measure_recall(
     index: MultiIndex, queries: DataFrame, found: DataFrame, k: int, sample_queries: int = 1000
 ) -> float:
-    """The share of the true k nearest that a search found, on a sample of its queries; 1 if none."""
+    """The share of the true k nearest that a search found for sampled queries; 1 without any."""
     truth = _exact_hits(index, _sample(usable_vectors(queries), sample_queries), k)
     pair = ["query_id", "vec_id"]
     marked = truth.join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")

@@ -44,7 +44,7 @@ def differencing(lengths: Sequence[int], windows: int) -> list[tuple[int, list[i
     of the other, until one is left. A partition is a heap of only its non-empty windows. Returns
     the total and the item positions of each of those.
     """
-    partitions = [(-length, item, length, [(length, [item])]) for item, length in enumerate(lengths)]
+    partitions = [(-size, item, size, [(size, [item])]) for item, size in enumerate(lengths)]
     heapq.heapify(partitions)
     while len(partitions) > 1:
         _, first, fullest, merged = heapq.heappop(partitions)

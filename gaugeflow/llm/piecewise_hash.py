@@ -89,7 +89,7 @@ def likeness_of(one: str, other: str) -> float:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text, of bounded length. Null counts as empty, which is ``1::``."""
+    """The fingerprint of a whole text, of bounded length. Null and empty both give ``1::``."""
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -203,7 +203,7 @@ def redact_secrets(
     def redact(content: Column) -> Column:
         """Cuts bytes, whose positions take no scan of the text to find."""
         kept = F.transform(
-            "stretches", lambda part: F.substr(content, part["start"] + 1, part["end"] - part["start"])
+            "stretches", lambda at: F.substr(content, at["start"] + 1, at["end"] - at["start"])
         )
         pieces = F.array_append(kept, F.substr(content, F.col("tail") + 1))
         return F.array_join(pieces.cast("array<string>"), marker)

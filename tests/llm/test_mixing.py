@@ -44,7 +44,8 @@ def test_sizes_and_targets_equal_resharing_step_by_step(plan):
     rows = plan.collect()
     assert Counter(tuple(row[:3]) for row in rows) == Counter(sized)
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
 
 
 def test_every_source_misses_its_target_by_less_than_one_document(plan):
@@ -72,7 +73,8 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, plan):
         planned[row.doc_id, row.source, row.size] += row.copies
     mixed = plain_rows(mix_documents(documents(spark, ROWS), plan))
     assert set(mixed) <= set(ROWS)
-    assert Counter((doc_id, source, len(words_of(text))) for doc_id, text, source in mixed) == +planned
+    taken = Counter((doc_id, source, len(words_of(text))) for doc_id, text, source in mixed)
+    assert taken == +planned
 
 
 def test_named_weights_leave_out_other_sources_and_stop_at_the_cap(spark):

@@ -21,7 +21,8 @@ def table(spark, rows):
 
 
 def brute_force(vectors: dict, query_ids, k):
-    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids = np.array(list(vectors))
+    matrix = np.array(list(vectors.values()), np.float32).astype(float)
     found = []
     for query_id in query_ids:
         scores = (matrix * matrix[ids == query_id]).sum(axis=1)
@@ -32,7 +33,8 @@ def brute_force(vectors: dict, query_ids, k):
 
 def test_the_walk_meets_every_cell_once_by_rising_distance():
     lots = np.random.default_rng(0)
-    codebooks, query = Codebooks(lots.normal(size=(7, 3)), lots.normal(size=(5, 3))), lots.normal(size=6)
+    codebooks = Codebooks(lots.normal(size=(7, 3)), lots.normal(size=(5, 3)))
+    query = lots.normal(size=6)
     distances = -np.add.outer(codebooks.first @ query[:3], codebooks.second @ query[3:]).ravel()
     assert list(codebooks.walk(query)) == np.argsort(distances).tolist()
 
@@ -40,7 +42,8 @@ def test_the_walk_meets_every_cell_once_by_rising_distance():
 @pytest.mark.parametrize("spread, most_met", [(0, 0.8), (3, 0.3)])
 def test_recall_is_high_with_and_without_clusters(spark, spread, most_met):
     lots = np.random.default_rng(1)
-    points = lots.normal(size=(3000, 24)) + spread * lots.normal(size=(23, 24))[np.arange(3000) % 23]
+    noise, centres = lots.normal(size=(3000, 24)), spread * lots.normal(size=(23, 24))
+    points = noise + centres[np.arange(3000) % 23]
     vectors = dict(enumerate((points * lots.uniform(0.7, 1.4, (3000, 1))).tolist()))
     rows = table(spark, vectors.items())
     queries, index = rows.where("vec_id % 20 = 0"), build_index(rows, sample_rows=1000)

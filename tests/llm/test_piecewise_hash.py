@@ -1,5 +1,7 @@
 """Piecewise hashes change little under edits, and their comparison is a true edit distance."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -60,8 +62,8 @@ def test_any_fingerprint_is_short_and_comparable(phrase, times, rest):
 
 def test_the_columns_give_every_odd_row_a_result(spark):
     docs = documents(spark, odd_rows()).select("text", fingerprint("text").alias("print"))
-    rows = docs.select("*", likeness("print", "print"), likeness("print", F.lit(None).cast("string")))
-    assert sorted(map(tuple, rows.collect()), key=str) == sorted(
-        ((text, fingerprint_of((text or "").encode()), 1.0, None) for _, text, _ in odd_rows()), key=str
-    )
+    missing = F.lit(None).cast("string")
+    rows = docs.select("*", likeness("print", "print"), likeness("print", missing)).collect()
+    expected = [(text, fingerprint_of((text or "").encode()), 1, None) for _, text, _ in odd_rows()]
+    assert Counter(map(tuple, rows)) == Counter(expected)
     assert documents(spark, []).select(fingerprint("text")).collect() == []

@@ -23,14 +23,16 @@ def stages(spark, sample_dir):
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()
     good = {label["doc_id"] for label in labels if label["quality"]}
-    first, second = sorted((row for row in rows if row["doc_id"] in good), key=lambda row: -row["n_chars"])[:2]
+    longest_first = sorted(rows, key=lambda row: -row["n_chars"])
+    first, second, *_ = (row for row in longest_first if row["doc_id"] in good)
     planted = {
         9001: first["text"],
         9002: f"{first['text']} the",
         9003: " ".join(["buy"] * 40 + ["now"] * 40),
         9004: f"{second['text'][500:2000]} password={SECRET} and so on.",
     }
-    rows += [first | {"doc_id": key, "text": text, "n_chars": len(text)} for key, text in planted.items()]
+    for doc_id, text in planted.items():
+        rows.append(first | {"doc_id": doc_id, "text": text, "n_chars": len(text)})
     results = [small_frame(spark, rows, jobs.TABLES["documents"])]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], sample_dir)))

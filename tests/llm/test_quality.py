@@ -56,7 +56,8 @@ def test_a_score_depends_on_the_whole_text_and_nothing_else(spark, model):
 
 def test_words_in_the_same_company_get_similar_vectors(spark):
     lots = random.Random(0)
-    texts = [f"the {lots.choice(['river', 'stream'])} flows while a gauge stands" for _ in range(40)]
+    waters = [lots.choice(["river", "stream"]) for _ in range(40)]
+    texts = [f"the {water} flows while a gauge stands" for water in waters]
     docs = documents(spark, [(number, text, "a") for number, text in enumerate(texts)])
     vectors = fit_word_vectors(docs, dimensions=256, word_rows=1024)
     river, stream, gauge = vectors.of(pa.array(["river", "stream", "gauge"]))

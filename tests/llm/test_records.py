@@ -34,7 +34,8 @@ def test_all_ids_read_back_in_ascending_id_order(spark, folder):
         for doc_id, text, _ in ROWS
     )
     rows = sorted(read_records(spark, str(folder)).collect(), key=lambda row: row.start)
-    assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in rows) == expected
+    found = Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in rows)
+    assert found == expected
     ids = [row.doc_id for row in rows]
     assert ids == [None, None, *sorted(ids[2:])]
     assert [row.start for row in rows] == [0, *np.cumsum([row.n_tokens for row in rows])[:-1]]

@@ -20,7 +20,7 @@ ROWS = [*ordinary_rows(30), *COPIES, (99, LONG.upper().replace(" ", "\n "), "b")
 def fingerprint_of(text):
     words = words_of(text)
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, bool(words)))]
-    hashes = np.array([xxh64_intdigest(" ".join(some).encode(), 42) for some in shingles], np.uint64)
+    hashes = np.array([xxh64_intdigest(" ".join(some).encode(), 42) for some in shingles], "u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -35,7 +35,8 @@ def groups_of(nodes, links):
 
 def near_groups(fingerprints, distance):
     pairs = [(a, b) for a in fingerprints for b in fingerprints]
-    return groups_of(fingerprints, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance])
+    near = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
+    return groups_of(fingerprints, near)
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,8 @@ def expected():
     prints = [fingerprint_of(text) for _, text, _ in ROWS]
     groups = near_groups(set(prints), 4)
     named = [(row[0], own) for row, own in zip(ROWS, prints) if row[0] is not None]
-    firsts = [min((name for name, other in named if other in groups[own]), default=None) for own in prints]
+    reached = [[name for name, other in named if other in groups[own]] for own in prints]
+    firsts = [min(names, default=None) for names in reached]
     return [(row[0], f"{own:016x}", first) for row, own, first in zip(ROWS, prints, firsts)]
 
 
@@ -58,7 +60,9 @@ def test_exactly_the_first_row_of_each_group_stays(spark, expected):
     assert Counter(plain_rows(drop_near_duplicates(documents(spark, ROWS)))) == Counter(firsts)
 
 
-@pytest.mark.parametrize("distance, route_variants", [(4, 1 << 22), (4, 60_000), (3, 1 << 22), (1, 40)])
+@pytest.mark.parametrize(
+    "distance, route_variants", [(4, 1 << 22), (4, 60_000), (3, 1 << 22), (1, 40)]
+)
 def test_ball_hashing_loses_and_invents_no_connection(spark, distance, route_variants):
     lots = random.Random(distance)
 
@@ -76,7 +80,8 @@ def test_ball_hashing_loses_and_invents_no_connection(spark, distance, route_var
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(-100, 100), 40)
-    links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 600)), (7000, 7000), (1, None)]
+    hub = [(900, leaf) for leaf in range(500, 600)]
+    links = [*zip(chain, chain[1:]), *hub, (7000, 7000), (1, None)]
     rows = small_frame(spark, [{"one": a, "other": b} for a, b in links], "one long, other long")
     groups = groups_of([*chain, 900, *range(500, 600)], links[:-2])
     roots = {node: min(group) for node, group in groups.items() if node != min(group)}
