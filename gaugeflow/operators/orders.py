@@ -10,7 +10,7 @@ from gaugeflow.operators.readings import MEASURE_CODES
 
 LISTING = "listing"
 
-# The requests, as feed and parameter codes, behind each kind of order for a site. None asks for all.
+# The feed and parameter codes of the requests behind each kind of site order. None asks for all.
 SITE_ORDERS = {
     "standard": [(INSTANT_FEED, list(MEASURE_CODES))],
     "complete": [(INSTANT_FEED, list(FLOW_CODES)), (DAILY_FEED, list(SEDIMENT_CODES))],
@@ -44,6 +44,6 @@ def site_requests(orders: DataFrame) -> DataFrame:
 def yearly_requests(sites: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """A request for the five measures of each site in each year, earlier years first."""
     year = F.explode(F.sequence(F.lit(first_year), F.lit(last_year), F.lit(1))).alias("order_id")
-    orders = sites.select(F.col("site_code").alias("subject"), F.lit("standard").alias("kind"), year)
+    orders = sites.selectExpr("site_code AS subject", "'standard' AS kind").select("*", year)
     dates = {"start_date": year_start(F.col("order_id")), "end_date": year_end(F.col("order_id"))}
     return site_requests(orders.withColumns(dates))

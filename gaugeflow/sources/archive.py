@@ -54,7 +54,8 @@ class Archive:
         new_id = (F.col("place") + first_id).alias(self._id)
         numbered = materialize(placed.select(new_id, *self._request))
         # Even no requests make one portion, which leaves an archive that can be read.
-        for start in range(first_id, first_id + max(numbered.count(), 1), service.requests_per_save):
+        end_id = first_id + max(numbered.count(), 1)
+        for start in range(first_id, end_id, service.requests_per_save):
             in_portion = F.col(self._id).between(start, start + service.requests_per_save - 1)
             send(numbered.where(in_portion)).write.parquet(str(self._added), mode="append")
         return self.read().where(F.col(self._id) >= first_id)

@@ -67,7 +67,7 @@ class SeriesHistory:
     def absorb(self, load: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """Remember clean days, and provide enough of their series to recompute what they affect.
 
-        ``changed`` marks the model rows that the load adds, replaces or spoils. It counts as absorbed
+        ``changed`` marks the model rows that the load adds, replaces or spoils. It is absorbed
         when the block ends; until the next load it can be replayed under its number.
         """
         arrived = self._days.append(load.withColumn("batch_id", F.lit(batch_id)), batch_id)

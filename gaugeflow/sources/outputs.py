@@ -84,7 +84,7 @@ class StoredTable:
         return [f"{self.path}/{part.name}" for part in self._parts()]
 
     def superseded(self) -> list[str]:
-        """The subfolders that a retention policy can remove, once no stream has yet to read them."""
+        """The subfolders that a retention policy can remove once all streams have read them."""
         live, coming = self._parts(), self.next_number()
         unused = [part for part in self._listed() if part not in live and part.last < coming]
         return [f"{self.path}/{part.name}" for part in unused]

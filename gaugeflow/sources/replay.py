@@ -30,7 +30,9 @@ class RecordedService:
         no_codes = F.lit(None).cast("string")
         return self._fetch(requests, F.lit("sites"), F.col("state_code"), no_codes)
 
-    def _fetch(self, requests: DataFrame, feed: Column, subject: Column, codes: Column) -> DataFrame:
+    def _fetch(
+        self, requests: DataFrame, feed: Column, subject: Column, codes: Column
+    ) -> DataFrame:
         parts = (feed, subject, F.col("start_date"), F.col("end_date"), codes)
         asked = requests.withColumn("request", F.struct(*named(dict(zip(_REQUEST, parts)))))
         keyed = self.replies.withColumn("request", F.struct(*_REQUEST)).drop(*_REQUEST)

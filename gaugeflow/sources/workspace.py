@@ -73,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Removes what a block, or a job that it decorates, has materialised. Results must be stored."""
+    """Removes what a block, or a decorated job, has materialised. Its result must be stored."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

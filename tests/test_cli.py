@@ -27,7 +27,10 @@ def arguments(line: str) -> dict:
         ("historical_backfill in --states WI MN", {"states": ["WI", "MN"]}),
         ("train_mlp in --hidden-layers 8 4 --dropout 0", {"hidden_layers": [8, 4], "dropout": 0}),
         ("live_feed_fetch in --service-url x", {"service": WaterService("x")}),
-        ("audited_model_release in --split-test-year 2023", {"split": Split("chronological", 2023)}),
+        (
+            "audited_model_release in --split-test-year 2023",
+            {"split": Split("chronological", 2023)},
+        ),
         ("batch_predict in --clip inf --no-floor", {"clip": float("inf"), "floor": False}),
         ("stream_site_metrics in --pacing-poll-seconds 9", {"pacing": Pacing(poll_seconds=9)}),
         (

@@ -57,7 +57,8 @@ def test_model_cards(spark, data_dir, output_dir):
 
 def test_input_importance(spark, data_dir):
     rows = defined_result("training_table", data_dir).filter(pc.field("split") == "test")
-    bundle, actual = brute_force.saved_bundles(data_dir)["regularized"], rows["discharge"].to_numpy()
+    bundle = brute_force.saved_bundles(data_dir)["regularized"]
+    actual = rows["discharge"].to_numpy()
     base, expected = brute_force.estimate(rows, bundle), []
     for name, mean in zip(bundle["feature_names"], bundle["feature_means"]):
         held = rows.drop([name]).append_column(name, pa.array([mean] * len(rows)))

@@ -59,7 +59,8 @@ def test_a_stream_reads_each_write_of_a_folded_store_once(spark, tables, output_
     for day in (2, 3, 4):
         store.insert(load(spark, date(2025, 6, day)))
         rows = stream_table(spark, output_dir, "water_daily")
-        Stream("ids", output, Pacing()).run(rows, lambda batch, _: seen.extend(rows_of(batch, "id")))
+        stream = Stream("ids", output, Pacing())
+        stream.run(rows, lambda batch, _: seen.extend(rows_of(batch, "id")))
     assert sorted(seen) == rows_of(store.read(), "id") and len(seen) == 13
     assert len(output.table("water_daily").superseded()) == 2
 
@@ -89,7 +90,8 @@ def test_streamed_days_and_their_corrections_reach_cleaning_and_features(spark,
         added = JOBS["stream_insert_new_daily"](spark, output_dir, output_dir=output_dir)
         lags = JOBS["stream_rolling_features"](spark, output_dir, output_dir=output_dir)
     assert rows_of(added, "offer_id") == [(3,), (10,)]
-    assert rows_of(lags, "obs_date", "gage_height_lag_1") == list(zip(days, [None, *range(40), 200]))
+    earlier_heights = [None, *range(40), 200]
+    assert rows_of(lags, "obs_date", "gage_height_lag_1") == list(zip(days, earlier_heights))
     cleaned = JOBS["clean_dataset"](spark, output_dir)
     assert rows_of(cleaned, "obs_date", "gage_height") == list(zip(days, [*range(40), 200, 7]))
 

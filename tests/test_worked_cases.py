@@ -58,7 +58,7 @@ def test_backfill_summary(spark, tables):
 
 
 def test_series_gaps(spark, tables):
-    days = [(day, "01", july(day), 1, 1) for day in (1, 2, 6, 8, 12)] + [(4, "01", july(4), 1, -999)]
+    days = [(day, "01", july(day), 1, -999 if day == 4 else 1) for day in (1, 2, 4, 6, 8, 12)]
     found = JOBS["series_gaps"](spark, tables(water_daily=days))
     assert rows_of(found) == [("01", 5, july(1), july(12), 3, 7, 3, july(3))]
 
