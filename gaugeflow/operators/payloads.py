@@ -59,17 +59,36 @@ def with_problem(answers: DataFrame) -> DataFrame:
     return _parse(answers, schemas.SERIES_VARIABLE).drop("all_series")
 
 
-def discover_sites(listings: DataFrame) -> DataFrame:
-    """Each listed site as its first mention describes it, with that mention's position."""
-    mentions = _series(listings, schemas.SERIES_SITE).selectExpr(
+def _mentions(listings: DataFrame, *carried: str) -> DataFrame:
+    """One row per series of the listings, with the site that it describes."""
+    return _series(listings, schemas.SERIES_SITE).selectExpr(
         "get(series.sourceInfo.siteCode, 0).value AS site_code",
         "series.sourceInfo.siteName AS site_name",
         "series.sourceInfo.geoLocation.geogLocation.*",
         "state_code",
         "listing_id",
         "series_pos",
+        *carried,
     )
-    return keep_first(mentions.dropna(subset="site_code"), SITE_KEY, "listing_id", "series_pos")
+
+
+def discover_sites(listings: DataFrame) -> DataFrame:
+    """Each listed site as its first mention describes it, with that mention's position."""
+    mentions = _mentions(listings).dropna(subset="site_code")
+    return keep_first(mentions, SITE_KEY, "listing_id", "series_pos")
+
+
+def sites_and_problems(listings: DataFrame, order: str = "listing_id") -> DataFrame:
+    """The sites of ``discover_sites``, with the listings in that order, and the unusable listings.
+
+    Each of those is one row with its ``problem`` and a null ``site_code``, so a single parse tells
+    both what was found and what failed.
+    """
+    unusable = "if(problem IS NULL, NULL, listing_id) AS unusable"
+    mentions = _mentions(listings, "problem", f"{order} AS turn", unusable)
+    telling = mentions.dropna(how="all", subset=["site_code", "problem"])
+    first = keep_first(telling, (*SITE_KEY, "unusable"), "turn", "series_pos")
+    return first.drop("turn", "unusable")
 
 
 def _outcome(found: Column) -> Column:

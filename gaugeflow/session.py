@@ -1,7 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and steps that share one."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,3 +31,14 @@ def build_session(
     """Start or reuse a session. The settings only affect speed; any session gives equal results."""
     builder = SparkSession.builder.appName("gaugeflow").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that each uses the cores that the others leave idle.
+
+    Returns their results in order. If one fails, its error is raised when all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        in_session = (inheritable_thread_target(spark)(step) for step in steps)
+        runs = [pool.submit(copy_context().run, step) for step in in_session]
+    return [run.result() for run in runs]

@@ -154,7 +154,9 @@ class StoredTable:
         self._schema = self._schema or rows.schema
         if self._by_year:
             by = ["year"]
-            rows = rows.withColumn("year", F.year("obs_date")).sortWithinPartitions(*by, *DAY_KEY)
+            # Without the rebalancing, every task would leave a small file in every year.
+            dated = rows.withColumn("year", F.year("obs_date")).hint("rebalance", *by)
+            rows = dated.sortWithinPartitions(*by, *DAY_KEY)
         (
             rows.write.format(self._format)
             .options(**_WRITE_OPTIONS[self._format])

@@ -8,6 +8,7 @@ from shutil import copyfile
 import pytest
 
 from gaugeflow.catalog import JOBS
+from gaugeflow.session import side_by_side
 from gaugeflow.sources import outputs
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import DAILY_RECORD, TABLES
@@ -102,6 +103,21 @@ def test_a_scope_removes_the_scratch_tables_made_in_it(spark):
     assert not Path(file.removeprefix("file:")).exists()
 
 
+def test_steps_side_by_side_keep_their_order_their_scope_and_their_errors(spark):
+    with scratch_scope():
+        rows, number = side_by_side(spark, lambda: materialize(spark.range(1).coalesce(1)), int)
+        (file,) = rows.inputFiles()
+    assert number == 0 and not Path(file.removeprefix("file:")).exists()
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, int, lambda: 1 / 0)
+
+
+def test_a_small_load_adds_one_file_per_year(spark, output_dir):
+    store = DailyStore(OutputFolder(spark, output_dir))
+    store.insert(load(spark, *(date(2024, 12, 1) + timedelta(day) for day in range(60))))
+    assert len(store.read().inputFiles()) == 2
+
+
 def test_text_after_a_sound_document_makes_it_malformed(spark, tables):
     # The endings are made up for the test, to imitate what surrounds a text while it is parsed.
     endings = ["", '],"x":[1', '],"closed":true}<html>', '],"x":[', ',{"_seal":1}]}', ",{}"]
