@@ -6,6 +6,7 @@ Bundles are read from ``model_dir``, by default the data folder. ``features_dir`
 """
 
 import logging
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ log = logging.getLogger(__name__)
 
 FINAL_MODEL = "regularized"
 
+_CARD = {
+    "model_name": "string",
+    "hidden_layers": "string",
+    "input_count": "int",
+    **{f"{split}_rows": "bigint" for split in SPLITS},
+    **{f"{split}_{of}": "double" for split in (VALIDATION, TEST) for of in ("r2", "mae", "rmse")},
+}
+
 
 def _training_rows(spark: SparkSession, data_dir: str, features_dir: str | None) -> DataFrame:
     if features_dir is not None:
@@ -63,33 +72,37 @@ def model_card(
     output_dir: str | None = None,
     model_dir: str | None = None,
     features_dir: str | None = None,
+    models_per_pass: int = 8,
 ) -> DataFrame:
     """Document every saved model: its layers, the sizes of the sets, and its held-out accuracy.
 
-    Each card is also written as a JSON file with its time of writing.
+    Only ``models_per_pass`` bundles are loaded and scored at a time. Each card is also written as
+    a JSON file with its time of writing.
     """
-    bundles = list(ModelBundle.load_all(spark, model_dir or data_dir))
-    shapes = [
-        {
-            "model_name": bundle.name,
+    output, model_dir = OutputFolder(spark, output_dir), model_dir or data_dir
+    names = ModelBundle.saved_names(spark, model_dir)
+    rows, cards = _training_rows(spark, data_dir, features_dir), []
+    if len(names) > models_per_pass and features_dir is None:
+        rows = materialize(rows)
+    for first in range(0, len(names), models_per_pass):
+        some = names[first : first + models_per_pass]
+        cards += _cards(rows, [ModelBundle.load(spark, model_dir, name) for name in some])
+    for card in cards:
+        output.report("model_card", card)
+    schema = ", ".join(f"{name} {kind}" for name, kind in _CARD.items())
+    return output.save("model_cards", small_frame(spark, cards, schema))
+
+
+def _cards(rows: DataFrame, bundles: Sequence[ModelBundle]) -> Iterator[dict]:
+    """The cards of some models, from one pass over the rows."""
+    scores = evaluation.compare_models(rows, {bundle.name: bundle.estimate() for bundle in bundles})
+    by_name = {row.model_name: row.asDict() for row in scores.collect()}
+    for bundle in bundles:
+        facts = by_name[bundle.name] | {
             "hidden_layers": ",".join(map(str, bundle.hidden_layers)),
             "input_count": len(bundle.scaler.inputs),
         }
-        for bundle in bundles
-    ]
-    shapes = small_frame(spark, shapes, "model_name string, hidden_layers string, input_count int")
-    estimates = {bundle.name: bundle.estimate() for bundle in bundles}
-    scores = evaluation.compare_models(_training_rows(spark, data_dir, features_dir), estimates)
-    figures = [f"{split}_rows" for split in SPLITS] + [
-        f"{split}_{metric}" for split in (VALIDATION, TEST) for metric in ("r2", "mae", "rmse")
-    ]
-
-    output = OutputFolder(spark, output_dir)
-    cards = scores.join(F.broadcast(shapes), "model_name").select(*shapes.columns, *figures)
-    cards = output.save("model_cards", cards)
-    for card in cards.collect():
-        output.report("model_card", card.asDict())
-    return cards
+        yield {name: facts[name] for name in _CARD}
 
 
 def input_importance(

@@ -32,9 +32,12 @@ def test_estimates_of_missing_discharge(spark, data_dir):
     assert_same_rows(found, expected.select(found.columns))
 
 
-def test_model_cards(spark, data_dir, output_dir):
+@pytest.mark.parametrize("folder, per_pass", [("sample_dir", 8), ("odd_dir", 1)])
+def test_model_cards(spark, request, output_dir, folder, per_pass):
+    data_dir = request.getfixturevalue(folder)
     table, bundles = defined_result("training_table", data_dir), brute_force.saved_bundles(data_dir)
-    cards = scoring.model_card(spark, data_dir, output_dir=output_dir).collect()
+    options = {"output_dir": output_dir, "models_per_pass": per_pass}
+    cards = scoring.model_card(spark, data_dir, **options).collect()
     assert {card.model_name for card in cards} == set(bundles)
     for card in cards:
         bundle = bundles[card.model_name]
