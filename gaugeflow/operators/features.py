@@ -50,14 +50,13 @@ def create_features(labelled: DataFrame, sites: DataFrame, *, per_split: bool =
     Without it, series run over all rows and the centroid is that of training, as when scoring.
 
     The rows are shuffled once, by site, while they are still narrow; every window and join works
-    on that partitioning. They are also read for two aggregates, so they should be cheap to read.
+    on that partitioning. They are also read for one aggregate, so they should be cheap to read.
     """
     is_training = in_split(TRAIN)
     key, centroid_of = SITE_KEY, F.lit(TRAIN)
     if per_split:
         key, centroid_of = (*SITE_KEY, "split"), F.col("split")
-    profile = site_profile.fit_site_profile(labelled.where(is_training), sites)
-    centroids = site_profile.fit_centroids(labelled, sites)
+    profile, centroids = site_profile.fit_sites(labelled, sites)
 
     rows = climatology.with_climatology(labelled.repartition(*SITE_KEY), is_training)
     rows = series.with_series_features(rows, key)
@@ -80,11 +79,7 @@ class TrainingStatistics(NamedTuple):
     @classmethod
     def fit(cls, labelled: DataFrame, sites: DataFrame) -> "TrainingStatistics":
         train = labelled.where(in_split(TRAIN))
-        return cls(
-            climatology.fit_climatology(train),
-            site_profile.fit_site_profile(train, sites),
-            site_profile.fit_centroids(train, sites),
-        )
+        return cls(climatology.fit_climatology(train), *site_profile.fit_sites(train, sites))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add every derived column but the series features."""

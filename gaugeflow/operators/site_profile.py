@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import on_circle
 from gaugeflow.operators.frames import named
-from gaugeflow.operators.splits import SPLITS, TRAIN
+from gaugeflow.operators.splits import SPLITS, TRAIN, in_split
 
 PROFILE_COLUMNS = (
     "site_gage_height_mean",
@@ -29,56 +29,59 @@ ENCODING_COLUMN = "encoded_site_code"
 _AXES = ("latitude", "longitude")
 
 
-def fit_site_profile(train: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per site: gage height statistics, first known elevation, place, and the spread of its months.
+def _summarize_sites(labelled: DataFrame) -> DataFrame:
+    """Per site with training rows: their statistics, and its number of rows in each split.
 
     The rows are aggregated once, by calendar month; the site's figures are merged from its months.
     """
-    elevation_day = F.when(F.isnotnull("stream_elevation"), F.col("obs_date"))
-    months = train.groupBy("site_code", F.month("obs_date")).agg(
-        F.count("*").alias("days"),
-        F.avg("gage_height").alias("mean"),
-        F.var_pop("gage_height").alias("variance"),
-        F.min("gage_height").alias("lowest"),
-        F.max("gage_height").alias("highest"),
+    is_training = in_split(TRAIN)
+    height = F.when(is_training, F.col("gage_height"))
+    elevation_day = F.when(is_training & F.isnotnull("stream_elevation"), F.col("obs_date"))
+    by_month = labelled.where(F.isnotnull("site_code")).groupBy("site_code", F.month("obs_date"))
+    months = by_month.agg(
+        *(F.count_if(in_split(split)).alias(split) for split in SPLITS),
+        F.avg(height).alias("mean"),
+        F.var_pop(height).alias("variance"),
+        F.min(height).alias("lowest"),
+        F.max(height).alias("highest"),
         F.min(elevation_day).alias("elevation_day"),
         F.min_by("stream_elevation", elevation_day).alias("elevation"),
     )
-    site = Window.partitionBy("site_code")
-    site_mean = F.sum(F.expr("days * mean")).over(site) / F.sum("days").over(site)
-    squares = F.sum(F.expr("days * (variance + pow(mean - site_mean, 2))"))
+    site, days = Window.partitionBy("site_code"), F.col(TRAIN)
+    site_mean = F.try_divide(F.sum(days * F.col("mean")).over(site), F.sum(days).over(site))
+    squares = F.sum(days * F.expr("variance + pow(mean - site_mean, 2)"))
     figures = {
         "site_gage_height_mean": F.max("site_mean"),
-        "site_gage_height_std": F.sqrt(F.try_divide(squares, F.sum("days") - 1)),
+        "site_gage_height_std": F.sqrt(F.try_divide(squares, F.sum(days) - 1)),
         "site_gage_height_min": F.min("lowest"),
         "site_gage_height_max": F.max("highest"),
         "site_elevation": F.min_by("elevation", "elevation_day"),
         "site_gage_height_seasonality": F.stddev_samp("mean"),
+        **{split: F.sum(split) for split in SPLITS},
     }
-    places = sites.selectExpr("site_code", *[f"{axis} AS site_{axis}" for axis in _AXES])
-    return (
-        months.withColumn("site_mean", site_mean)
-        .groupBy("site_code")
-        .agg(*named(figures))
-        .join(places, "site_code", "left")
-        .select("site_code", *PROFILE_COLUMNS)
-    )
+    # Catalyst prunes nothing below a generator, so all readers of the figures share one shuffle.
+    together = F.inline(F.array(F.struct(*named(figures))))
+    by_site = months.withColumn("site_mean", site_mean).groupBy("site_code")
+    return by_site.agg(together).where(days > 0)
 
 
-def fit_centroids(labelled: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row that maps each split to the mean place of its rows.
+def fit_sites(labelled: DataFrame, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The profile and the centroids of rows with a ``split``, from one scan of those rows.
 
-    Only sites with training rows count, since the others have no place in the profile.
+    The profile has per site the gage height statistics of its training rows, their first known
+    elevation, the spread of their months, and the place. The centroids are one row that maps each
+    split to the mean place of its rows. Only sites with training rows count in either.
     """
-    sizes = [F.expr(f"count_if(split = '{split}') AS {split}") for split in SPLITS]
-    trained = labelled.groupBy("site_code").agg(*sizes).where(f"{TRAIN} > 0")
+    places = sites.selectExpr("site_code", *[f"{axis} AS site_{axis}" for axis in _AXES])
+    summary = _summarize_sites(labelled).join(places, "site_code", "left")
 
-    def centroid(split: str) -> Column:
-        mean = "try_divide(sum({rows} * {axis}), sum({rows}) FILTER (WHERE {axis} IS NOT NULL))"
-        return F.struct(*[F.expr(mean.format(rows=split, axis=axis)).alias(axis) for axis in _AXES])
+    def mean(split: str, axis: str) -> Column:
+        rows, place = F.col(split), F.col(f"site_{axis}")
+        return F.try_divide(F.sum(rows * place), F.sum(F.when(place.isNotNull(), rows))).alias(axis)
 
-    centroids = F.map_from_arrays(F.lit(list(SPLITS)), F.array(*map(centroid, SPLITS)))
-    return trained.join(sites, "site_code").agg(centroids.alias("centroids"))
+    means = (F.struct(*(mean(split, axis) for axis in _AXES)) for split in SPLITS)
+    centroids = F.map_from_arrays(F.lit(list(SPLITS)), F.array(*means))
+    return summary.select("site_code", *PROFILE_COLUMNS), summary.agg(centroids.alias("centroids"))
 
 
 def attach_site_profile(

@@ -78,15 +78,14 @@ def climate_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_profile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each site's gage height statistics, elevation, place and seasonality."""
     train = _model_rows(spark, data_dir).where(in_split(TRAIN))
-    return site_profile.fit_site_profile(train, read_sites(spark, data_dir))
+    profile, _ = site_profile.fit_sites(train, read_sites(spark, data_dir))
+    return profile
 
 
 def site_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every split row its site's profile and its distance from the centroid of its split."""
     rows = materialize(_model_rows(spark, data_dir).dropna(subset="split"))
-    sites = read_sites(spark, data_dir)
-    profile = site_profile.fit_site_profile(rows.where(in_split(TRAIN)), sites)
-    centroids = site_profile.fit_centroids(rows, sites)
+    profile, centroids = site_profile.fit_sites(rows, read_sites(spark, data_dir))
     return site_profile.attach_site_profile(rows, profile, centroids, F.col("split")).select(
         *DAY_KEY, "split", *site_profile.PROFILE_COLUMNS, *site_profile.PLACE_COLUMNS
     )

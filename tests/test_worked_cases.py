@@ -75,6 +75,29 @@ def test_site_profile_fit(spark, tables):
     assert profile == pytest.approx([4, sqrt(13), 1, 8, 500, 44, -89, sqrt(18)])
 
 
+def test_site_features(spark, tables):
+    years = {"01": (2020, 2021, 2022, 2023), "02": (2020, 2023, 2024), "03": (2024,), "04": (2020,)}
+    days = [(site, july(1, year)) for site in years for year in years[site]]
+    places = {"01": (30.0, -90.0), "02": (42.0, -74.0), "03": (60.0, -60.0)}
+    data_dir = tables(
+        water_daily=[(number, *day, 1, 2) for number, day in enumerate(days)],
+        site_locations=[(site, "A creek", *place, "WI") for site, place in places.items()],
+    )
+    found = JOBS["site_features"](spark, data_dir).collect()
+    # The first two sites are 20 degrees apart, and weigh 3 to 1 in training.
+    assert {(row.site_code, row.split): row.distance_from_centroid for row in found} == {
+        ("01", "train"): 5,
+        ("02", "train"): 15,
+        ("04", "train"): None,
+        ("01", "validation"): 10,
+        ("02", "validation"): 10,
+        ("02", "test"): 0,
+        ("03", "test"): None,
+    }
+    sines = {row.site_code: (row.latitude_sine, row.longitude_sine) for row in found}
+    assert sines["01"] == pytest.approx((0.5, -1)) and sines["03"] == (None, None)
+
+
 def test_cleaning_report(spark, tables):
     days = [
         (1, "00420017", july(1), 2e6, -999, None, 51),
