@@ -42,11 +42,13 @@ class Split:
         if self.scheme not in ("balanced", "chronological"):
             raise ValueError(f"a split is balanced or chronological, not {self.scheme!r}")
 
-    def label(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``split``, from a scratch table that is cheap to read again."""
+    def label(self, rows: DataFrame, stored: bool = False) -> DataFrame:
+        """The rows with their ``split``, from a scratch copy unless they are ``stored``."""
         if self.scheme == "balanced":
-            return label_balanced(rows, self.test_year, self.validation_pct, self.seed)
-        return label_chronologically(materialize(rows), self.test_year, self.validation_years)
+            share = self.validation_pct
+            return label_balanced(rows, self.test_year, share, self.seed, stored=stored)
+        rows = rows if stored else materialize(rows)
+        return label_chronologically(rows, self.test_year, self.validation_years)
 
 
 def label_chronologically(
@@ -68,20 +70,26 @@ def label_balanced(
     validation_pct: int = VALIDATION_PCT,
     seed: int = SEED,
     max_sorted_rows: int = MAX_SORTED_ROWS,
+    stored: bool = False,
 ) -> DataFrame:
     """Test on one year, and validate on an exact random share of each earlier year.
 
     The validation rows are those with the lowest digest of seed, site and day, so membership does
     not depend on row order or partitioning. Rows without a discharge take no part. The rows are
     written to a scratch table on the way, which makes the result cheap to read several times.
+    Of rows that are ``stored`` already, only the keys are.
     """
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), *DAY_KEY))
     draw = F.conv(F.substring(digest, 1, _DRAW_BITS // 4), 16, 10).cast("long")
     year = F.when(F.isnotnull(TARGET), F.year("obs_date"))
-    drawn = materialize(rows.withColumns({"draw": draw, "stratum": year}))
+    drawn = rows.withColumns({"draw": draw, "stratum": year})
+    if stored:
+        pool = materialize(drawn.select(*DAY_KEY, "draw", "stratum"))
+    else:
+        pool = drawn = materialize(drawn)
 
     stratum, ticket = F.col("stratum"), F.struct(digest.alias("digest"), *DAY_KEY)
-    cutoffs = _cutoffs(drawn.where(stratum < test_year), ticket, validation_pct, max_sorted_rows)
+    cutoffs = _cutoffs(pool.where(stratum < test_year), ticket, validation_pct, max_sorted_rows)
     # The draw decides nearly every row; the full digest is computed again only where it ties.
     tie = F.expr("draw = last_draw")
     chosen = F.when(tie, ticket <= F.col("last_ticket")).otherwise(F.expr("draw < last_draw"))

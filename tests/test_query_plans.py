@@ -43,6 +43,8 @@ def test_documents_are_parsed_once_on_their_way_into_a_load(spark, sample_dir):
     offered = payloads.offered_days(read_table(spark, sample_dir, "feed_responses"))
     for days in (offers.first_sound_offers(checked), payloads.first_offered_days(offered)):
         assert plan_of(days).count("from_json(") == 1
+    listed = payloads.sites_and_problems(read_table(spark, sample_dir, "state_listings"))
+    assert plan_of(listed).count("from_json(") == 1
     assert "from_json(" not in plan_of(JOBS["daily_load_counts"](spark, sample_dir))
 
 
@@ -80,6 +82,20 @@ def test_feature_rows_are_shuffled_once_and_stay_in_the_jvm(spark, sample_dir, a
     assert steps.count("Exchange") == 1 and "SortMergeJoin" in steps
 
 
+def test_site_profile_and_centroids_share_one_aggregate(spark, sample_dir, as_if_large):
+    rows = JOBS["site_features"](spark, sample_dir)
+    rows.collect()
+    assert re.search(r"ReusedExchange \[site_code#\d+, train#", plan_of(rows))
+
+
+@pytest.mark.parametrize("scheme", ["balanced", "chronological"])
+def test_stored_rows_are_labelled_where_they_lie(spark, sample_dir, scheme):
+    rows = materialize(cleaning.model_rows(read_daily(spark, sample_dir)))
+    in_place, copied = (splits.Split(scheme).label(rows, stored) for stored in (True, False))
+    assert set(in_place.inputFiles()) == set(rows.inputFiles())
+    assert set(in_place.collect()) == set(copied.collect())
+
+
 @pytest.mark.parametrize("name", ["daily_standardize", "duplicate_keys", "chronological_split"])
 def test_repeats_are_reduced_before_the_only_shuffle(spark, sample_dir, name):
     steps = re.findall(r"\w+Aggregate|Exchange|Window", plan_of(JOBS[name](spark, sample_dir)))
@@ -99,6 +115,15 @@ def test_outliers_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
+def test_a_long_list_of_outliers_is_ranked_in_lanes_first(spark, sample_dir):
+    short, long = (
+        JOBS["zscore_outliers"](spark, sample_dir, threshold=0, limit=limit) for limit in (50, 1200)
+    )
+    assert plan_of(long).count("Window [") == 2
+    assert set(long.where("rank_no <= 50").collect()) == set(short.collect())
+    assert long.where("measure = 'discharge'").count() == 1200
+
+
 def test_a_small_load_narrows_the_store_before_any_shuffle(spark, sample_dir):
     stored = read_daily(spark, sample_dir)
     load = materialize(stored.where(F.year("obs_date") == 2025).select(*DAY_KEY))
