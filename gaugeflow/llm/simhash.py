@@ -159,15 +159,15 @@ def link_fingerprints(
     return links.union(_collide(runs, depth, max_distance))
 
 
-def _with_first_of_component(members: DataFrame, rank: Column, max_distance: int) -> DataFrame:
-    """Add ``first``, the smallest rank among all rows that a row's ``fingerprint`` reaches."""
+def _components(members: DataFrame, rank: str, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of every distinct ``fingerprint``, and each root's ``first``, smallest rank."""
     copies = materialize(members.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     roots = connected_components(link_fingerprints(copies, max_distance))
     rooted = copies.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     # Written down, so that Spark can split the rows of one huge component in the joins.
     firsts = materialize(rooted.groupBy("root").agg(F.min("first").alias("first")))
-    return members.join(rooted.drop("first").join(firsts, "root").drop("root"), "fingerprint")
+    return rooted.drop("first"), firsts
 
 
 def near_duplicate_groups(
@@ -181,7 +181,8 @@ def near_duplicate_groups(
     """
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     members = materialize(docs.select(doc_id(), fingerprint))
-    return _with_first_of_component(members, F.col("doc_id"), max_distance).select(
+    roots, firsts = _components(members, "doc_id", max_distance)
+    return members.join(roots.join(firsts, "root"), "fingerprint").select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),
         F.col("first").alias("component_id"),
@@ -194,16 +195,17 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     That is the row with the smallest id. Rows without an id come last, and a hash of the whole
-    row decides between equal ids.
+    row decides between equal ids. The texts are shuffled once, to meet the keys that stay.
     """
-    key = F.struct(
+    key = [
         F.col("doc_id").isNull().alias("nameless"),
-        F.zeroifnull("doc_id").alias("doc_id"),
+        F.zeroifnull("doc_id").alias("id"),
         row_digest(docs).alias("digest"),
-    ).alias("key")
+    ]
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
-    members = materialize(docs.select(key, fingerprint))
-    ranked = _with_first_of_component(members, F.col("key"), max_distance)
-    kept = ranked.where(F.col("key") == F.col("first")).select("key").distinct()
-    once = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return once.join(kept, "key", "semi").select("row.*")
+    members = docs.select(F.struct(*key).alias("key"), fingerprint)
+    _, firsts = _components(members, "key", max_distance)
+    kept = firsts.select("first.*")
+    once = docs.select(*key, F.struct("*").alias("row")).dropDuplicates(kept.columns)
+    # An inner join reuses the partitioning of the step before; a semi join would move below it.
+    return once.join(kept, kept.columns).select("row.*")

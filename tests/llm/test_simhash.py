@@ -1,6 +1,7 @@
 """Fingerprints, ball hashing and components, against all-pairs comparison."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,17 @@ def test_exactly_the_first_row_of_each_group_stays(spark, expected):
     assert Counter(plain_rows(drop_near_duplicates(documents(spark, ROWS)))) == Counter(firsts)
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, capsys):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, -1)
+    try:
+        drop_near_duplicates(documents(spark, ordinary_rows(5))).explain("formatted")
+    finally:
+        spark.conf.unset(setting)
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert len(shuffled) == 2 and sum("Input [3]" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize(
     "distance, route_variants", [(4, 1 << 22), (4, 60_000), (3, 1 << 22), (1, 40)]
 )
