@@ -5,10 +5,12 @@ but the last return the columns that they were given. Null texts count as empty,
 copies, and no documents give no rows.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.llm import jobs, mixing, quality, secret_scan, simhash
-from gaugeflow.sources.workspace import materialize
+from gaugeflow.sources.workspace import ScratchFolder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Once a result is written, the stage's scratch tables and the result before it are removed, so
+    the shared folder never holds more than two copies of the corpus.
+    """
+    docs, earlier_result = jobs.read_corpus_table(spark, sf_dir), nullcontext()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = ScratchFolder(spark)
+        with earlier_result, scratch_scope():
+            docs = result.keep(stage(spark, docs, sf_dir))
+        earlier_result = result
     return docs
