@@ -13,6 +13,22 @@ CHUNK_BYTES = 2 << 20
 STRIPE_CELLS = 4096
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, which would else stay with a worker while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for work that needs much memory, which is released when a task ends."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
 def boundaries(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -104,6 +120,6 @@ def count_cells(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield striped(summed(batches))
 
-    partial = docs.select("text").mapInArrow(count, schema)
-    totals = partial.repartition("stripe").mapInArrow(merge, schema)
+    partial = map_batches(docs.select("text"), count, schema)
+    totals = map_batches(partial.repartition("stripe"), merge, schema)
     return summed(totals.toArrow().to_batches()).ravel()[:cells]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import chunks
+from gaugeflow.llm.batches import chunks, map_batches
 from gaugeflow.llm.columns import ids_and_texts
 from gaugeflow.llm.tokenizing import Encoder, measure_work
 
@@ -179,4 +179,4 @@ def pack_documents(
         .repartitionById(tasks, (F.col("group") % tasks).cast("int"))
         .sortWithinPartitions("group", "lot")
     )
-    return dealt.mapInArrow(pack, "".join(f"{name} long, " for name in _NUMBERS) + "ids binary")
+    return map_batches(dealt, pack, "".join(f"{name} long, " for name in _NUMBERS) + "ids binary")

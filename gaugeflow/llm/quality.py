@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.batches import release_memory
 from gaugeflow.llm.classifier import Classifier, fit_classifier
 from gaugeflow.llm.columns import doc_id, ids_and_texts, whole_text
 from gaugeflow.llm.random_indexing import WordVectors, fit_word_vectors
@@ -28,7 +29,9 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
-            return pa.array(classifier.probabilities(vectors.pool(texts)))
+            scores = classifier.probabilities(vectors.pool(texts))
+            release_memory()
+            return pa.array(scores)
 
         return probability(whole_text())
 
