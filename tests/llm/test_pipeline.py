@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gaugeflow.llm import jobs
+from gaugeflow.sources import workspace
+from gaugeflow.sources.files import SharedPath
 from gaugeflow.sources.workspace import materialize, small_frame
 
 # Made up for the test.
@@ -59,11 +61,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(stages):
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", "", " "]])
-def test_the_pipeline_runs_on_no_documents_and_on_empty_ones(spark, tmp_path, texts):
+def test_the_pipeline_runs_on_no_documents_and_on_empty_ones(spark, tmp_path, monkeypatch, texts):
     docs = small_frame(spark, [{"text": text} for text in texts], jobs.TABLES["documents"])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     pq.write_table(pa.table({"doc_id": pa.array([], pa.int64())}), tmp_path / "labels.parquet")
+    shared = SharedPath(spark, f"{tmp_path}/shared")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: shared)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert len(shared.names()) == 1
 
 
 def test_held_out_quality_labels_are_predicted(spark, larger_dir):
