@@ -3,10 +3,13 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per
-text. The vocabulary is an uncapped table: every word is emitted with its own exact count. What
-exchange clustering moves between classes are *items*: a frequent word by itself, or all rarer
-words with the same ending, whose own neighbours are too few to place them. So an unseen word has
-a class too.
+text. The vocabulary is an uncapped table, in which every word has its own count and class.
+
+Exchange clustering finds the classes in two steps. The first moves *items*: a frequent word by
+itself, or all rarer words with the same ending. The second starts from there and moves every word
+of the vocabulary on its own, by the classes that it follows. A word is predicted through its own
+class, and predicts the next one through its item's, so scoring never has to look up two words
+together. An unseen word has its item's class in both roles.
 """
 
 from collections.abc import Iterator
@@ -25,11 +28,12 @@ from gaugeflow.llm.batches import (
     chunks,
     coded_words,
     count_cells,
+    map_batches,
     positions_in,
 )
 from gaugeflow.llm.columns import ids_and_texts
-from gaugeflow.llm.exchange import class_bigrams, exchange_classes
-from gaugeflow.sources.workspace import materialize
+from gaugeflow.llm.exchange import class_bigrams, count_steps, exchange_classes, exchange_words
+from gaugeflow.sources.workspace import materialize, staged
 
 # No word is empty, so the end token cannot be mistaken for one.
 END = ""
@@ -55,7 +59,7 @@ class Items:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` has one row of ``word`` and ``count`` per distinct token.
+    """A fitted model. ``vocabulary`` gives each distinct ``word`` its ``count`` and ``word_class``.
 
     P(class | previous) is ``transitions[previous, class]``, and P(word | class) is
     ``(count + smoothing) / emission_totals[class]``.
@@ -70,6 +74,11 @@ class ClassModel:
     transitions: np.ndarray
     emission_totals: np.ndarray
 
+    @property
+    def log_steps(self) -> np.ndarray:
+        """By previous class and own class: a token's log10 probability, but for its count."""
+        return np.log10(self.transitions / self.emission_totals)
+
 
 def _tokens(texts: pa.Array) -> CodedWords:
     distinct, codes, lengths = coded_words(pc.ascii_lower(texts))
@@ -92,18 +101,17 @@ def _most_frequent(counted: DataFrame, limit: int) -> pa.Table:
     return counted.orderBy(F.desc("count"), "word").limit(limit).toArrow()
 
 
-def _choose_items(vocabulary: DataFrame, words: int, endings: int) -> tuple[Items, np.ndarray]:
-    """The items, and the number of distinct words that each but the last stands for."""
-    frequent = _most_frequent(vocabulary.where(F.col("word") != END), words)
-    alone = [END, *frequent["word"].to_pylist()]
-    by_ending = (
-        vocabulary.where(~F.col("word").isin(alone))
-        .groupBy(F.right("word", F.lit(ENDING_LETTERS)).alias("word"))
-        .agg(F.sum("count").alias("count"), F.count("*").alias("members"))
-    )
-    pooled = _most_frequent(by_ending, endings)
-    items = Items(pa.array(alone), pa.array(pooled["word"].to_pylist(), pa.string()))
-    return items, np.concatenate([np.ones(len(alone)), pooled["members"].to_numpy()])
+def _choose_items(texts: DataFrame, words: int, endings: int) -> Items:
+    """The most frequent words of all texts, and the most frequent endings of their other words."""
+    total = F.sum("count").alias("count")
+    counted = map_batches(texts, _count_tokens, "word string, count long")
+    with staged(counted.groupBy("word").agg(total)) as vocabulary:
+        frequent = _most_frequent(vocabulary.where(F.col("word") != END), words)
+        alone = [END, *frequent["word"].to_pylist()]
+        others = vocabulary.where(~F.col("word").isin(alone))
+        by_ending = others.groupBy(F.right("word", F.lit(ENDING_LETTERS)).alias("word")).agg(total)
+        pooled = _most_frequent(by_ending, endings)
+    return Items(pa.array(alone), pa.array(pooled["word"].to_pylist(), pa.string()))
 
 
 def _count_bigrams(texts: DataFrame, items: Items) -> np.ndarray:
@@ -118,50 +126,79 @@ def _count_bigrams(texts: DataFrame, items: Items) -> np.ndarray:
     return count_cells(texts, size * size, add).reshape(size, size).astype(float)
 
 
+def _count_histories(texts: DataFrame, items: Items, item_classes: np.ndarray) -> DataFrame:
+    """Per ``word``: its ``item_class``, ``count`` and ``histories``, at most one per class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            distinct, codes, _ = _tokens(chunk["text"])
+            classes = item_classes[items.of(distinct)]
+            steps = np.roll(classes[codes], 1) * len(distinct) + codes
+            steps, times = np.unique(steps, return_counts=True)
+            previous, code = np.divmod(steps, len(distinct))
+            yield pa.record_batch(
+                {
+                    "word": distinct.take(code),
+                    "item_class": classes[code].astype(np.int32),
+                    "previous": previous.astype(np.int32),
+                    "count": times,
+                }
+            )
+
+    counted = map_batches(texts, count, "word string, item_class int, previous int, count long")
+    total, histories = F.sum("count").alias("count"), F.collect_list(F.struct("previous", "count"))
+    by_previous = counted.groupBy("word", "item_class", "previous").agg(total)
+    return by_previous.groupBy("word", "item_class").agg(total, histories.alias("histories"))
+
+
 def fit_class_model(
     docs: DataFrame,
     classes: int = 32,
     frequent_words: int = 1200,
     endings: int = 800,
     sweeps: int = 8,
+    word_sweeps: int = 3,
     smoothing: float = 0.1,
 ) -> ClassModel:
     """Count all tokens and bigrams of the documents, and cluster their words into classes.
 
-    ``frequent_words`` and ``endings`` bound the item bigram matrix, the only statistic that the
-    application holds. Transitions are Witten-Bell smoothed. Emissions add ``smoothing`` to every
-    count, and to one unseen word in each class that can receive one.
+    ``frequent_words`` and ``endings`` bound the item bigram matrix, the largest statistic that the
+    application holds. Items are exchanged for up to ``sweeps`` and single words for up to
+    ``word_sweeps``. Transitions are Witten-Bell smoothed. Emissions add ``smoothing`` to every
+    count, and to one unseen word in each class that can receive one or is empty.
 
     Repeated rows count as often as they occur. Without documents every word is unseen.
     """
     texts = ids_and_texts(docs).select("text")
-    counted = texts.mapInArrow(_count_tokens, "word string, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    items, members = _choose_items(vocabulary, frequent_words, endings)
-    members = np.append(members, max(distinct - members.sum(), 0))
-
+    items = _choose_items(texts, frequent_words, endings)
     bigrams = _count_bigrams(texts, items)
     used, assigned = np.unique(exchange_classes(bigrams, classes, sweeps), return_inverse=True)
-    between = class_bigrams(bigrams, assigned, len(used))
-    sizes = between.sum(axis=0)
+    with staged(_count_histories(texts, items, assigned)) as words:
+        start = class_bigrams(bigrams, assigned, len(used))
+        vocabulary = materialize(exchange_words(words, start, word_sweeps, smoothing))
+
+    between = count_steps(vocabulary, len(used))
+    sizes, members = between.sum(axis=0), np.zeros(len(used), np.int64)
+    by_class = vocabulary.groupBy("word_class").count().toArrow()
+    members[by_class["word_class"].to_numpy()] = by_class["count"].to_numpy()
 
     overall = (sizes + smoothing) / (sizes + smoothing).sum()
     successors = np.maximum(np.count_nonzero(between, axis=1), 1)[:, None]
     transitions = (between + successors * overall) / (between.sum(axis=1)[:, None] + successors)
     takes_unseen = np.isin(np.arange(len(used)), assigned[len(items.words) :])
-    totals = sizes + smoothing * (np.bincount(assigned, members) + takes_unseen)
+    totals = sizes + smoothing * np.maximum(members + takes_unseen, 1)
+    tokens, distinct = int(sizes.sum()), int(members.sum())
     return ClassModel(vocabulary, tokens, distinct, smoothing, items, assigned, transitions, totals)
 
 
 def _partial_scores(docs: DataFrame, model: ClassModel, broadcast_words: int) -> DataFrame:
-    """Per document, all that is known without the counts of rare words, and those words."""
+    """Per document, the sums in which rare words have their item's class, and those words."""
     common = _most_frequent(model.vocabulary, broadcast_words)
     common_words = common["word"].combine_chunks()
     # The appended 0 is what position -1, a rare word, adds for now.
     log_counts = np.append(np.log10(common["count"].to_numpy() + model.smoothing), 0)
-    log_steps = np.log10(model.transitions / model.emission_totals)
-    items, item_classes = model.items, model.item_classes
+    word_classes = np.append(common["word_class"].to_numpy(), 0)
+    items, item_classes, log_steps = model.items, model.item_classes, model.log_steps
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -169,9 +206,16 @@ def _partial_scores(docs: DataFrame, model: ClassModel, broadcast_words: int) ->
             row = np.repeat(np.arange(len(chunk)), lengths)
             classes = item_classes[items.of(distinct)][codes]
             rank = positions_in(distinct, common_words)[codes]
-            pairs, times = np.unique((row * len(distinct) + codes)[rank < 0], return_counts=True)
-            rare_row, rare_code = np.divmod(pairs, len(distinct))
-            rare = pa.StructArray.from_arrays([distinct.take(rare_code), times], ["word", "times"])
+            previous = np.roll(classes, 1)
+            classes = np.where(rank < 0, classes, word_classes[rank])
+            shape = len(chunk), len(distinct), len(log_steps)
+            steps = np.ravel_multi_index((row, codes, previous), shape)[rank < 0]
+            steps, times = np.unique(steps, return_counts=True)
+            rare_row, rare_code, rare_previous = np.unravel_index(steps, shape)
+            rare = pa.StructArray.from_arrays(
+                [distinct.take(rare_code), rare_previous.astype(np.int32), times.astype(np.int32)],
+                ["word", "previous", "times"],
+            )
             rare_ends = boundaries(np.bincount(rare_row, minlength=len(chunk)))
             yield pa.record_batch(
                 {
@@ -179,14 +223,14 @@ def _partial_scores(docs: DataFrame, model: ClassModel, broadcast_words: int) ->
                     "n_tokens": lengths.astype(np.int64),
                     "known": np.bincount(row[rank >= 0], minlength=len(chunk)),
                     "log_counts": np.bincount(row, log_counts[rank]),
-                    "log_steps": np.bincount(row, log_steps[np.roll(classes, 1), classes]),
+                    "log_steps": np.bincount(row, log_steps[previous, classes]),
                     "rare": pa.ListArray.from_arrays(rare_ends, rare),
                 }
             )
 
     schema = (
         "doc_id long, n_tokens long, known long, log_counts double, log_steps double, "
-        "rare array<struct<word: string, times: long>>"
+        "rare array<struct<word: string, previous: int, times: int>>"
     )
     return ids_and_texts(docs).mapInArrow(score, schema)
 
@@ -199,7 +243,7 @@ def score_documents(
     Also returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and
     ``base_score``, the log10 probability under a smoothed unigram model of the same counts.
 
-    The counts of the ``broadcast_words`` most frequent words travel to the tasks. All others are
+    The entries of the ``broadcast_words`` most frequent words travel to the tasks. All others are
     joined, which gives the same result and leaves no hot word in the shuffle. A null or empty
     text is its end token alone. Repeated rows and rows without an id are scored one by one.
     """
@@ -207,6 +251,8 @@ def score_documents(
         "row", F.monotonically_increasing_id()
     )
     partial = materialize(numbered)
+    steps, after = F.lit(model.log_steps.ravel()), F.col("previous") * len(model.transitions)
+    gain = steps[after + F.col("word_class")] - steps[after + F.col("item_class")]
     rare = (
         partial.select("row", F.inline("rare"))
         .join(model.vocabulary, "word")
@@ -214,13 +260,14 @@ def score_documents(
         .agg(
             F.sum("times").alias("rare_known"),
             F.sum(F.col("times") * F.log10(F.col("count") + model.smoothing)).alias("rare_logs"),
+            F.sum(F.col("times") * gain).alias("rare_gains"),
         )
     )
     known = F.col("known") + F.zeroifnull("rare_known")
     unseen_logs = (F.col("n_tokens") - known) * log10(model.smoothing)
     log_counts = F.col("log_counts") + F.zeroifnull("rare_logs") + unseen_logs
     log_total = log10(model.tokens + model.smoothing * (model.distinct_tokens + 1))
-    score = log_counts + F.col("log_steps")
+    score = log_counts + F.col("log_steps") + F.zeroifnull("rare_gains")
     return partial.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",

@@ -1,6 +1,15 @@
-"""Exchange clustering (Kneser and Ney, 1993) of the items of a bigram count matrix."""
+"""Exchange clustering (Kneser and Ney, 1993), of a count matrix and of a whole vocabulary.
+
+The items of a matrix move one at a time. The words of a table all move at once, in the tasks,
+against the class counts of the sweep before (Uszkoreit and Brants, 2008).
+"""
+
+from math import log
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -66,3 +75,52 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarr
         if not sum(move(item) for item in by_frequency if counts[item]):
             break
     return assigned
+
+
+def _likeliest_class(between: np.ndarray, smoothing: float) -> Column:
+    """The class under whose counts a word's ``histories`` are likeliest."""
+    classes = len(between)
+    log_shares = np.log((between + smoothing) / (between + smoothing).sum(axis=0))
+
+    @F.arrow_udf("int")
+    def likeliest(item_classes: pa.Array, histories: pa.Array) -> pa.Array:
+        start, seen = item_classes.to_numpy(), histories.flatten()
+        word = np.repeat(np.arange(len(start)), histories.value_lengths().to_numpy())
+        counts = np.zeros((len(start), classes))
+        counts[word, seen.field("previous").to_numpy()] = seen.field("count").to_numpy()
+        # Unlike a matrix product, this rounds a word's sums alike in batches of any size.
+        gains = np.einsum("wp,pc->wc", counts, log_shares)
+        gains[np.arange(len(start)), start] += log(classes)
+        return pa.array(np.where(start > 0, 1 + gains[:, 1:].argmax(axis=1), 0), pa.int32())
+
+    return likeliest("item_class", "histories")
+
+
+def count_steps(words: DataFrame, classes: int) -> np.ndarray:
+    """How often the words of each ``word_class`` (column) follow each class (row)."""
+    steps = words.select("word_class", F.inline("histories")).groupBy("previous", "word_class")
+    counted = steps.agg(F.sum("count").alias("count")).toArrow()
+    between = np.zeros((classes, classes))
+    previous, following, counts = (column.to_numpy() for column in counted.columns)
+    between[previous, following] = counts
+    return between
+
+
+def exchange_words(
+    words: DataFrame, between: np.ndarray, sweeps: int, smoothing: float
+) -> DataFrame:
+    """Add every word's ``word_class``, starting from its ``item_class`` and their ``count_steps``.
+
+    ``histories`` lists the ``count`` of the word after each ``previous`` class. A word leaves its
+    item's class only for a gain above log(classes), the cost of naming another, so chance
+    neighbours do not move a rare word. None joins or leaves class 0. A sweep is one scan of the
+    table, and only the matrix of class counts comes back from it.
+    """
+    placed = words.withColumn("word_class", F.col("item_class"))
+    for sweep in range(sweeps):
+        if sweep:
+            earlier, between = between, count_steps(placed, len(between))
+            if np.array_equal(earlier, between):
+                break
+        placed = words.withColumn("word_class", _likeliest_class(between, smoothing))
+    return placed

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
 from math import log10
 
 import numpy as np
@@ -13,7 +12,7 @@ from gaugeflow.llm.class_ngrams import END, fit_class_model, score_documents
 from gaugeflow.llm.exchange import class_bigrams, exchange_classes
 from tests.llm.corpus import documents, odd_rows, ordinary_rows, words_of
 
-TRAINING = ordinary_rows(60) + odd_rows()
+TRAINING = ordinary_rows(60) + odd_rows() + [(1000, "Opening", "a")] * 9
 UNSEEN = [(2000, "Never seen ÜBER words ba ke", "a")]
 
 
@@ -21,10 +20,20 @@ def tokens_of(text):
     return [*words_of(text), END]
 
 
-def classes_of(model, tokens):
+def item_classes_of(model, tokens):
     return model.item_classes[model.items.of(pa.array(tokens))].tolist()
 
 
+def word_classes(model):
+    return dict(model.vocabulary.select("word", "word_class").collect())
+
+
+def steps_of(model, own, tokens):
+    """The class before each token, and the token's own."""
+    by_item = item_classes_of(model, tokens)
+    return list(zip([0, *by_item], map(own.get, tokens, by_item)))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_class_model(documents(spark, TRAINING), classes=6, frequent_words=40, endings=30)
@@ -33,11 +42,12 @@ def model(spark):
 def test_scores_equal_a_direct_computation_with_few_words_broadcast(spark, model):
     counts = Counter(token for _, text, _ in TRAINING for token in tokens_of(text))
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
-    expected = []
+    assert not model.vocabulary.where("word_class != item_class").isEmpty()
+    own, expected = word_classes(model), []
     for doc_id, text, _ in TRAINING + UNSEEN:
         tokens = tokens_of(text)
         logs = sum(log10(counts[token] + 0.1) for token in tokens)
-        steps = pairwise([0, *classes_of(model, tokens)])
+        steps = steps_of(model, own, tokens)
         chances = [model.transitions[a, b] / model.emission_totals[b] for a, b in steps]
         score = logs + sum(map(log10, chances))
         base = logs - len(tokens) * log10(counts.total() + 0.1 * (len(counts) + 1))
@@ -53,9 +63,9 @@ def test_scores_equal_a_direct_computation_with_few_words_broadcast(spark, model
 
 
 def test_transitions_follow_the_class_bigrams_of_all_texts(model):
-    between = np.zeros_like(model.transitions)
+    own, between = word_classes(model), np.zeros_like(model.transitions)
     for _, text, _ in TRAINING:
-        for step in pairwise([0, *classes_of(model, tokens_of(text))]):
+        for step in steps_of(model, own, tokens_of(text)):
             between[step] += 1
     successors = (between > 0).sum(axis=1, keepdims=True)
     overall = (between.sum(axis=0) + 0.1) / (between.sum() + 0.1 * len(between))
@@ -65,8 +75,8 @@ def test_transitions_follow_the_class_bigrams_of_all_texts(model):
 
 
 def test_each_class_emits_its_words_and_at_most_one_unseen_word(model):
-    words, counts = zip(*model.vocabulary.collect())
-    emitted = np.bincount(classes_of(model, words), np.array(counts) + 0.1)
+    classes, counts = zip(*model.vocabulary.select("word_class", "count").collect())
+    emitted = np.bincount(classes, np.array(counts) + 0.1, len(model.emission_totals))
     assert set(np.round(model.emission_totals - emitted, 6)) == {0, 0.1}
 
 
@@ -76,8 +86,8 @@ def test_classes_find_a_grammar_and_beat_unigrams_on_held_out_text(spark):
     texts = [" ".join(lots.choice(part) for part in parts * 6) for _ in range(120)]
     rows = [(number, text, "a") for number, text in enumerate(texts)]
     fitted = fit_class_model(documents(spark, rows[:100]), classes=3)
-    assert sorted(set(classes_of(fitted, part)).pop() for part in parts) == [1, 2, 3]
-    assert all(len(set(classes_of(fitted, part))) == 1 for part in parts)
+    own = word_classes(fitted)
+    assert sorted(sorted({own[word] for word in part}) for part in parts) == [[1], [2], [3]]
 
     backwards = (-1, " ".join(reversed(texts[100].split())), "a")
     scored = score_documents(documents(spark, [backwards, *rows[100:]]), fitted)
@@ -86,6 +96,25 @@ def test_classes_find_a_grammar_and_beat_unigrams_on_held_out_text(spark):
     assert scrambled.perplexity > 10 * max(row.perplexity for row in held_out)
 
 
+def test_words_that_share_an_item_find_their_own_classes(spark):
+    nouns, verbs = ([f"{kind}{number}ing" for number in range(30)] for kind in "nv")
+    parts = [["the"], ["dam"] * 30 + nouns, ["is"], ["dry"] * 30 + verbs]
+    lots = random.Random(2)
+    rows = [(n, " ".join(lots.choice(part) for part in parts * 10), "a") for n in range(220)]
+    training, held_out = documents(spark, rows[:200]), documents(spark, rows[200:])
+    settings = {"classes": 5, "frequent_words": 4, "endings": 1}
+    pooled = fit_class_model(training, word_sweeps=0, **settings)
+    fitted = fit_class_model(training, **settings)
+
+    own = word_classes(fitted)
+    assert len(set(map(word_classes(pooled).get, nouns + verbs))) == 1
+    assert {own[word] for word in nouns} == {own["dam"]} != {own["dry"]}
+    assert {own[word] for word in verbs} == {own["dry"]}
+    assert word_classes(fit_class_model(training.repartition(3), **settings)) == own
+    scored = (sorted(score_documents(held_out, each, 10).collect()) for each in (pooled, fitted))
+    assert all(after.perplexity < before.perplexity for before, after in zip(*scored))
+
+
 def test_exchange_ends_where_no_single_move_raises_the_likelihood():
     items = np.random.default_rng(3).zipf(1.3, 3000) % 14
     bigrams = np.zeros((14, 14))
