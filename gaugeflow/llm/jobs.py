@@ -145,6 +145,7 @@ def token_records(
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every document's secrets as ``kind:start:end``; a source is its documents' owner.
 
+    A span is a whole match, so that of an assignment starts at the name, not at the value.
     ``base_sha256`` covers the spans of the sure patterns, which do not depend on other documents.
     """
     scan = secret_scan.scan_secrets(read_corpus_table(spark, data_dir))
@@ -157,7 +158,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
         return F.array_join(texts, ",")
 
-    return secret_scan.spans_by_document(scan).select(
+    return secret_scan.spans_by_document(scan, whole_matches=True).select(
         "doc_id",
         *(count("kind", kind.name) for kind in secret_scan.SURE_KINDS),
         F.sha2(listed(F.filter("spans", lambda span: span["sure"])), 256).alias("base_sha256"),
