@@ -14,6 +14,7 @@ from gaugeflow.measures import DAY_KEY, MEASURE_NAMES, SITE_KEY
 from gaugeflow.operators import climatology, series, site_profile
 from gaugeflow.operators.cleaning import with_location
 from gaugeflow.operators.splits import TRAIN, Split, in_split
+from gaugeflow.sources.sizing import by_site
 
 CALENDAR_PARTS = ("year", "month", "day_of_year", "day_of_week", "week_of_year", "season")
 CALENDAR_COLUMNS = (
@@ -58,7 +59,7 @@ def create_features(labelled: DataFrame, sites: DataFrame, *, per_split: bool =
         key, centroid_of = (*SITE_KEY, "split"), F.col("split")
     profile, centroids = site_profile.fit_sites(labelled, sites)
 
-    rows = climatology.with_climatology(labelled.repartition(*SITE_KEY), is_training)
+    rows = climatology.with_climatology(by_site(labelled), is_training)
     rows = series.with_series_features(rows, key)
     return with_calendar(site_profile.attach_site_profile(rows, profile, centroids, centroid_of))
 

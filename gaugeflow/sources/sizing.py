@@ -6,18 +6,21 @@ give one task gigabytes to hold.
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # The stored bytes that one task scans.
 SCAN_BYTES = 8 << 20
+# The stored bytes of the days whose features one task builds: one to three hundred thousand rows.
+SERIES_BYTES = 2 << 20
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def parquet_options() -> dict[str, object]:
-    """How tables are written: in row groups that are small enough for a bounded scan."""
-    return {"parquet.block.size": SCAN_BYTES}
+    """How tables are written: compactly, in row groups small enough for a bounded scan."""
+    return {"compression": "zstd", "parquet.block.size": SCAN_BYTES}
 
 
 def _split_bytes(spark: SparkSession) -> str:
@@ -39,3 +42,21 @@ def bounded_scan(spark: SparkSession, read: Callable[[DataFrameReader], DataFram
     plan = read(reader)._jdf.logicalPlan()
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind the rows, as far as Spark knows it without reading them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(n).computeStats().sizeInBytes()) for n in range(leaves.size()))
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return sum(size for size in sizes if size != unknown)
+
+
+def by_site(days: DataFrame) -> DataFrame:
+    """Stored clean days in so many partitions by site that no task's features have to spill."""
+    spark, tasks = days.sparkSession, ceil(_stored_bytes(days) / SERIES_BYTES)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return days.repartition("site_code")
+    # With fewer partitions than the other side of a join, the wide rows would be shuffled again.
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return days.repartition(max(tasks, usual), "site_code")

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.operators import features
 from gaugeflow.sources import sizing
+from gaugeflow.sources.schemas import TABLES
 from gaugeflow.sources.tables import read_daily
-from gaugeflow.sources.workspace import materialize
+from gaugeflow.sources.workspace import materialize, small_frame
 
 ROWS = 60_000
 
@@ -45,3 +47,11 @@ def test_a_scan_task_holds_a_bounded_share_of_the_days(one_core, days_dir, monke
     for rows in (daily, materialize(daily.coalesce(1))):
         assert rows.count() == ROWS and largest_task(rows) < ROWS / 5
     assert daily.sparkSession is one_core and one_core.conf.getAll == settings
+
+
+def test_a_task_builds_the_features_of_a_bounded_share_of_the_days(one_core, days_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "SERIES_BYTES", 64 << 10)
+    monkeypatch.setattr(type(one_core.sparkContext), "defaultParallelism", 1)
+    sites = small_frame(one_core, [], TABLES["site_locations"])
+    built = features.create_unsplit_features(read_daily(one_core, days_dir), sites)
+    assert largest_task(built) < ROWS / 5
