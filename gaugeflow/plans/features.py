@@ -23,7 +23,7 @@ from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import day_fields
 from gaugeflow.sources.stores import UpsertTable
 from gaugeflow.sources.tables import read_daily, read_documents, read_sites
-from gaugeflow.sources.workspace import materialize, scratch_scope, staged
+from gaugeflow.sources.workspace import materialize, staged
 
 # Days that are only offered rank after all stored ones, and among themselves by their load.
 _OFFERED_ID = 1 << 62
@@ -97,6 +97,13 @@ def site_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*DAY_KEY, site_profile.ENCODING_COLUMN)
 
 
+def _catch_up(history: SeriesHistory, table: UpsertTable, days: DataFrame) -> None:
+    """Store the features that these clean days change, without keeping a copy to return."""
+    with history.absorb(days, history.next_batch()) as needed:
+        affected = refresh.affected_features(needed).withColumn("withdrawn", ~F.col("modelled"))
+        table.upsert(affected.select(*DAY_KEY, *series.GAGE_COLUMNS, "withdrawn"))
+
+
 def _absorb(history: SeriesHistory, table: UpsertTable, days: DataFrame) -> DataFrame:
     """Store the features that these clean days change, and return them."""
     change = F.when(F.col("changed"), "inserted").otherwise("updated").alias("change")
@@ -128,12 +135,11 @@ def incremental_feature_refresh(
         F.greatest(F.max("id"), F.lit(seen["highest"])).alias("highest"),
     )
     stored = cleaning.clean(unseen)
-    with scratch_scope():
-        if history.was_stopped():
-            _absorb(history, table, stored.limit(0))
-        if history.next_batch() == 0:
-            _absorb(history, table, stored)
-            stored = stored.limit(0)
+    if history.was_stopped():
+        _catch_up(history, table, stored.limit(0))
+    if history.next_batch() == 0:
+        _catch_up(history, table, stored)
+        stored = stored.limit(0)
 
     checked = offers.check_offers(read_documents(spark, data_dir, "daily_offers"))
     with staged(offers.first_sound_offers(checked).drop("offer_id")) as offered:

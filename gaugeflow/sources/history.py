@@ -12,6 +12,7 @@ from gaugeflow.operators.keys import in_range_of, keep_last, years_of
 from gaugeflow.operators.series import LOOKBACK
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import TABLES
+from gaugeflow.sources.sizing import by_site
 from gaugeflow.sources.workspace import staged
 
 # A change among this many of a site's newest rows is still served by its tail.
@@ -79,7 +80,7 @@ class SeriesHistory:
                 older = self._days.read(before=batch_id).where(in_range_of(late, "site_code"))
                 days = days.unionByName(older.join(late, "site_code", "left_semi"))
             in_series = F.bool_or(is_model_row()).over(Window.partitionBy(*DAY_KEY))
-            days = dedupe_keep_first(days.repartition(*SITE_KEY).withColumn("changed", in_series))
+            days = dedupe_keep_first(by_site(days).withColumn("changed", in_series))
             yield days.withColumn("changed", F.col("changed") & (F.col("batch_id") == batch_id))
             tails = _tails(days, sites).withColumn("batch_id", F.lit(batch_id))
             self._tails.append(tails, batch_id)

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import features
+from gaugeflow.plans import features as feature_jobs
 from gaugeflow.sources import sizing
 from gaugeflow.sources.schemas import TABLES
 from gaugeflow.sources.tables import read_daily
-from gaugeflow.sources.workspace import materialize, small_frame
+from gaugeflow.sources.workspace import ScratchFolder, materialize, small_frame
 
 ROWS = 60_000
 
@@ -35,6 +36,19 @@ def one_core(spark):
     return session
 
 
+@pytest.fixture
+def scratch_columns(monkeypatch):
+    """The columns of each scratch table that is written during a test."""
+    write, written = ScratchFolder.write, []
+
+    def note(folder, rows, *partition_by, **options):
+        written.append(rows.columns)
+        return write(folder, rows, *partition_by, **options)
+
+    monkeypatch.setattr(ScratchFolder, "write", note)
+    return written
+
+
 def largest_task(rows) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -55,3 +69,8 @@ def test_a_task_builds_the_features_of_a_bounded_share_of_the_days(one_core, day
     sites = small_frame(one_core, [], TABLES["site_locations"])
     built = features.create_unsplit_features(read_daily(one_core, days_dir), sites)
     assert largest_task(built) < ROWS / 5
+
+
+def test_a_refresh_copies_only_the_features_that_it_returns(spark, odd_dir, scratch_columns):
+    feature_jobs.incremental_feature_refresh(spark, odd_dir)
+    assert sum("gage_height_lag_1" in columns for columns in scratch_columns) == 1
