@@ -9,6 +9,7 @@ from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The stored bytes that one task scans.
 SCAN_BYTES = 8 << 20
@@ -29,7 +30,11 @@ def _split_bytes(spark: SparkSession) -> str:
     return str(min(current, SCAN_BYTES))
 
 
-def bounded_scan(spark: SparkSession, read: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+def bounded_scan(
+    spark: SparkSession,
+    read: Callable[[DataFrameReader | DataStreamReader], DataFrame],
+    streaming: bool = False,
+) -> DataFrame:
     """What ``read`` opens, scanned in tasks of at most ``SCAN_BYTES``, or of one row group.
 
     A scan takes its split size from the session that opened the files. A copy of the session opens
@@ -37,8 +42,8 @@ def bounded_scan(spark: SparkSession, read: Callable[[DataFrameReader], DataFram
     """
     opener = spark._jsparkSession.cloneSession()
     opener.conf().set(_SPLIT_SETTING, _split_bytes(spark))
-    reader = spark.read
-    reader._jreader = opener.read()
+    reader = spark.readStream if streaming else spark.read
+    reader._jreader = opener.readStream() if streaming else opener.read()
     plan = read(reader)._jdf.logicalPlan()
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)

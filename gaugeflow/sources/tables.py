@@ -86,16 +86,22 @@ def stream_table(
 
     A stored table gives every write once: folded, replaced and abandoned parts are passed over.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    pace = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+    def follow(location: str, **options) -> DataFrame:
+        return bounded_scan(
+            spark,
+            lambda reader: reader.schema(TABLES[name]).options(**pace, **options).parquet(location),
+            streaming=True,
+        )
+
     stored = stored_table(spark, data_dir, name)
     if stored.exists():
-        rows = reader.option("recursiveFileLookup", True).parquet(f"{stored.path}/{ORIGINAL_PARTS}")
+        rows = follow(f"{stored.path}/{ORIGINAL_PARTS}", recursiveFileLookup=True)
         _, void = stored.edition()
         return rows.where(~F.col("_metadata.file_path").rlike("|".join(void))) if void else rows
     location = f"{data_dir}/{name}.parquet"
     if SharedPath(spark, location).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         location = f"{data_dir}/{{{name}.parquet}}"
-    return reader.parquet(location)
+    return follow(location)

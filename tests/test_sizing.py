@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from gaugeflow.operators import features
 from gaugeflow.plans import features as feature_jobs
 from gaugeflow.sources import sizing
+from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import TABLES
 from gaugeflow.sources.tables import read_daily
 from gaugeflow.sources.workspace import ScratchFolder, materialize, small_frame
+from gaugeflow.streaming.runner import Pacing, Stream
 
 ROWS = 60_000
 
@@ -74,3 +76,13 @@ def test_a_task_builds_the_features_of_a_bounded_share_of_the_days(one_core, day
 def test_a_refresh_copies_only_the_features_that_it_returns(spark, odd_dir, scratch_columns):
     feature_jobs.incremental_feature_refresh(spark, odd_dir)
     assert sum("gage_height_lag_1" in columns for columns in scratch_columns) == 1
+
+
+def test_a_large_batch_of_a_stream_is_scanned_in_bounded_tasks(one_core, days_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "SCAN_BYTES", 128 << 10)
+    one_core.conf.set("spark.sql.files.openCostInBytes", 0)
+    stream, sizes = Stream("days", OutputFolder(one_core), Pacing()), []
+    records = stream.read(days_dir, "water_daily")
+    stream.run(records, lambda rows, _: sizes.append(largest_task(rows)))
+    assert len(sizes) == 1 and sizes[0] < ROWS / 5
+    assert one_core.conf.get("spark.sql.files.maxPartitionBytes", None) is None
