@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import features
 from gaugeflow.plans import features as feature_jobs
+from gaugeflow.plans import preparation
 from gaugeflow.sources import sizing
 from gaugeflow.sources.outputs import OutputFolder
 from gaugeflow.sources.schemas import TABLES
@@ -86,3 +87,8 @@ def test_a_large_batch_of_a_stream_is_scanned_in_bounded_tasks(one_core, days_di
     stream.run(records, lambda rows, _: sizes.append(largest_task(rows)))
     assert len(sizes) == 1 and sizes[0] < ROWS / 5
     assert one_core.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_scaling_writes_no_copy_of_the_features(spark, odd_dir, scratch_columns):
+    preparation.scaled_feature_matrix(spark, odd_dir)
+    assert not any("gage_height_lag_1" in columns for columns in scratch_columns)
