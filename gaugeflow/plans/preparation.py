@@ -133,7 +133,6 @@ def scaled_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the scaled train matrix: its range before and after limiting, its mean and spread."""
     train = _training_rows(spark, data_dir).where(in_split(TRAIN))
-    train = materialize(train.select(TARGET, *INPUTS))
     return scaling.matrix_stats(train, scaling.Scaler.fit(train))
 
 

@@ -92,3 +92,8 @@ def test_a_large_batch_of_a_stream_is_scanned_in_bounded_tasks(one_core, days_di
 def test_scaling_writes_no_copy_of_the_features(spark, odd_dir, scratch_columns):
     preparation.scaled_feature_matrix(spark, odd_dir)
     assert not any("gage_height_lag_1" in columns for columns in scratch_columns)
+
+
+def test_checking_the_matrix_writes_no_copy_of_the_features(spark, odd_dir, scratch_columns):
+    preparation.scaled_matrix_stats(spark, odd_dir)
+    assert not any("gage_height_lag_1" in columns for columns in scratch_columns)
