@@ -27,15 +27,15 @@ def masking_effects(
     target_mean, target_scale = bundle.scaler.target_mean, bundle.scaler.target_scale
 
     def estimate(scaled: np.ndarray) -> np.ndarray:
-        discharge = network.predict(layers, scaled) * target_scale + target_mean
+        discharge = network.predict_masked(layers, scaled).T * target_scale + target_mean
         return np.maximum(discharge, 0) if floor else discharge
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.column_stack([batch[name] for name in names])
             scaled = network.standardize(values, means, scales, clip)
-            actual, base = batch[TARGET].to_numpy(), estimate(scaled)
-            masked = np.array([estimate(scaled * kept) for kept in 1 - np.eye(len(names))])
+            actual, estimates = batch[TARGET].to_numpy(), estimate(scaled)
+            masked, base = estimates[:-1], estimates[-1]
             yield pa.record_batch(
                 {
                     "feature_name": names,
