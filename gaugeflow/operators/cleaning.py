@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.measures import DAY_KEY, MEASURE_NAMES, MEASURES, MISSING
 from gaugeflow.operators.keys import keep_first
+from gaugeflow.sources.sizing import bounded_shuffles
 
 _BY_NAME = {measure.name: measure for measure in MEASURES}
 
@@ -37,7 +38,7 @@ def null_out_of_range(daily: DataFrame) -> DataFrame:
 
 def dedupe_keep_first(daily: DataFrame) -> DataFrame:
     """Keep the first stored row of each site and day, without merging in any later one."""
-    return keep_first(daily, DAY_KEY, "id")
+    return keep_first(bounded_shuffles(daily), DAY_KEY, "id")
 
 
 def clean(daily: DataFrame) -> DataFrame:

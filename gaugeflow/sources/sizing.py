@@ -5,7 +5,7 @@ their features a hundred times more. Spark's usual sizes, which go by stored byt
 give one task gigabytes to hold.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -15,8 +15,14 @@ from pyspark.sql.streaming import DataStreamReader
 SCAN_BYTES = 8 << 20
 # The stored bytes of the days whose features one task builds: one to three hundred thousand rows.
 SERIES_BYTES = 2 << 20
+# The stored bytes whose rows one partition of a shuffle receives.
+PARTITION_BYTES = 4 << 20
+# The shuffled bytes up to which Spark may merge small partitions into one task.
+MERGED_BYTES = 8 << 20
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_MERGE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def parquet_options() -> dict[str, object]:
@@ -44,9 +50,20 @@ def bounded_scan(
     opener.conf().set(_SPLIT_SETTING, _split_bytes(spark))
     reader = spark.readStream if streaming else spark.read
     reader._jreader = opener.readStream() if streaming else opener.read()
-    plan = read(reader)._jdf.logicalPlan()
+    return _in_session(read(reader), spark)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, int]) -> SparkSession:
+    """A copy of the session with these settings. The session itself keeps its own."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
     datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 def _stored_bytes(rows: DataFrame) -> int:
@@ -57,11 +74,29 @@ def _stored_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size != unknown)
 
 
+def bounded_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, whose shuffles get a partition for every ``PARTITION_BYTES`` behind them.
+
+    ``repartition`` would move the rows before an aggregate has reduced them, and so send all rows
+    of a hot key to one task. Instead, large inputs go on in a copy of their session, which also
+    sizes every step that is built on them. The caller's settings stay as they are.
+    """
+    spark, partitions = rows.sparkSession, ceil(_stored_bytes(rows) / PARTITION_BYTES)
+    if partitions <= 1 or rows.isStreaming:
+        return rows
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    settings = {
+        _PARTITIONS_SETTING: max(partitions, int(spark.conf.get(_PARTITIONS_SETTING))),
+        _MERGE_SETTING: min(MERGED_BYTES, as_bytes(spark.conf.get(_MERGE_SETTING))),
+    }
+    return _in_session(rows, session_with(spark, settings))
+
+
 def by_site(days: DataFrame) -> DataFrame:
     """Stored clean days in so many partitions by site that no task's features have to spill."""
     spark, tasks = days.sparkSession, ceil(_stored_bytes(days) / SERIES_BYTES)
     if tasks <= spark.sparkContext.defaultParallelism:
         return days.repartition("site_code")
     # With fewer partitions than the other side of a join, the wide rows would be shuffled again.
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    usual = int(spark.conf.get(_PARTITIONS_SETTING))
     return days.repartition(max(tasks, usual), "site_code")
