@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.catalog import JOBS
-from gaugeflow.operators import cleaning, features
+from gaugeflow.operators import cleaning, features, splits
 from gaugeflow.plans import features as feature_jobs
 from gaugeflow.plans import preparation
 from gaugeflow.sources import sizing
@@ -134,3 +134,11 @@ def test_sized_shuffles_reduce_repeats_first_and_leave_the_session_alone(as_if_l
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert re.findall("Aggregate|Exchange", plan) == ["Aggregate", "Exchange", "Aggregate"]
     assert largest_task(kept) < ROWS / 5 and as_if_large.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", ["split_summary"])
+def test_the_days_to_split_are_drawn_in_bounded_tasks(as_if_large, days_dir, monkeypatch, name):
+    drawn = []
+    monkeypatch.setattr(splits, "materialize", lambda rows: drawn.append(rows) or materialize(rows))
+    JOBS[name](as_if_large, days_dir)
+    assert drawn[0].count() == ROWS and largest_task(drawn[0]) < ROWS / 5
