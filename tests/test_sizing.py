@@ -138,7 +138,7 @@ def test_sized_shuffles_reduce_repeats_first_and_leave_the_session_alone(as_if_l
     assert largest_task(kept) < ROWS / 5 and as_if_large.conf.getAll == settings
 
 
-@pytest.mark.parametrize("name", ["split_summary"])
+@pytest.mark.parametrize("name", ["split_summary", "balanced_split"])
 def test_the_days_to_split_are_drawn_in_bounded_tasks(as_if_large, days_dir, monkeypatch, name):
     drawn = []
     monkeypatch.setattr(splits, "materialize", lambda rows: drawn.append(rows) or materialize(rows))
