@@ -120,6 +120,7 @@ def test_checking_the_matrix_writes_no_copy_of_the_features(spark, odd_dir, scra
         "site_mean_encoding",
         "lag_features",
         "trend_features",
+        "calendar_features",
     ],
 )
 def test_a_task_after_a_shuffle_holds_a_bounded_share(spark, days_dir, request, name):
