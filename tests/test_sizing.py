@@ -121,6 +121,7 @@ def test_checking_the_matrix_writes_no_copy_of_the_features(spark, odd_dir, scra
         "lag_features",
         "trend_features",
         "calendar_features",
+        "series_gaps",
     ],
 )
 def test_a_task_after_a_shuffle_holds_a_bounded_share(spark, days_dir, request, name):
