@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.catalog import JOBS
-from gaugeflow.operators import cleaning, features, splits
+from gaugeflow.operators import cleaning, features, keys, offers, splits
 from gaugeflow.plans import features as feature_jobs
 from gaugeflow.plans import preparation
 from gaugeflow.sources import sizing
@@ -146,3 +146,16 @@ def test_the_days_to_split_are_drawn_in_bounded_tasks(as_if_large, days_dir, mon
     monkeypatch.setattr(splits, "materialize", lambda rows: drawn.append(rows) or materialize(rows))
     JOBS[name](as_if_large, days_dir)
     assert drawn[0].count() == ROWS and largest_task(drawn[0]) < ROWS / 5
+
+
+@pytest.mark.parametrize("words, most", [(1 << 20, 700), (1, ROWS)])
+def test_revisions_shuffle_few_days_and_lose_none(as_if_large, days_dir, monkeypatch, words, most):
+    keep, moved = offers.dedupe_keep_first, []
+    monkeypatch.setattr(keys, "SIEVE_WORDS", words)
+    monkeypatch.setattr(offers, "dedupe_keep_first", lambda rows: moved.append(rows) or keep(rows))
+    stored = read_daily(as_if_large, days_dir)
+    changes = {"offer_id": F.col("id"), "discharge": F.lit(7.0), "reason": F.lit(None)}
+    found = offers.revisions(stored.where("id % 100 = 0").withColumns(changes), stored).collect()
+    expected = [(n, n, "discharge") for n in range(0, ROWS, 100)]
+    assert sorted((row.offer_id, row.id, row.measure) for row in found) == expected
+    assert moved[0].count() <= most
