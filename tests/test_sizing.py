@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.catalog import JOBS
-from gaugeflow.operators import cleaning, features, keys, offers, splits
+from gaugeflow.operators import backfill, cleaning, features, keys, offers, splits
 from gaugeflow.plans import features as feature_jobs
 from gaugeflow.plans import preparation
 from gaugeflow.sources import sizing
@@ -148,6 +148,17 @@ def test_the_days_to_split_are_drawn_in_bounded_tasks(as_if_large, days_dir, mon
     assert drawn[0].count() == ROWS and largest_task(drawn[0]) < ROWS / 5
 
 
+def test_a_backfill_meets_the_stored_days_in_many_partitions(as_if_large, days_dir):
+    stored = read_daily(as_if_large, days_dir)
+    sites = stored.selectExpr("site_code", "'WI' AS state_code").distinct()
+    offered = stored.selectExpr("site_code", "obs_date + 1 obs_date", "2020 year", "1 response_id")
+    summary = backfill.summarize(sites, offered, stored)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert min(map(int, re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan))) > 5
+    state = summary.where("grain = 'state'").first()
+    assert (state.offered, state.inserted, state.sites_with_data) == (ROWS, 300, 300)
+
+
 @pytest.mark.parametrize("words, most", [(1 << 20, 700), (1, ROWS)])
 def test_revisions_shuffle_few_days_and_lose_none(as_if_large, days_dir, monkeypatch, words, most):
     keep, moved = offers.dedupe_keep_first, []
