@@ -1,7 +1,9 @@
 """More data make more tasks, not larger ones, and wide rows are moved as little as possible."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +172,18 @@ def test_revisions_shuffle_few_days_and_lose_none(as_if_large, days_dir, monkeyp
     expected = [(n, n, "discharge") for n in range(0, ROWS, 100)]
     assert sorted((row.offer_id, row.id, row.measure) for row in found) == expected
     assert moved[0].count() <= most
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("engineered_feature_export", preparation.UNSPLIT_FEATURES),
+    ],
+)
+def test_features_are_compressed_as_plain_values(spark, odd_dir, output_dir, name, table):
+    JOBS[name](spark, odd_dir, output_dir=output_dir)
+    files = [pq.read_metadata(file) for file in Path(output_dir, table).rglob("*.parquet")]
+    groups = [group for file in files for group in file.to_dict()["row_groups"]]
+    chunks = [chunk for group in groups for chunk in group["columns"]]
+    forms = {(chunk["compression"], chunk["has_dictionary_page"]) for chunk in chunks}
+    assert forms == {("ZSTD", False)}
