@@ -177,6 +177,7 @@ def test_revisions_shuffle_few_days_and_lose_none(as_if_large, days_dir, monkeyp
 @pytest.mark.parametrize(
     "name, table",
     [
+        ("linear_baseline", preparation.SPLIT_FEATURES),
         ("engineered_feature_export", preparation.UNSPLIT_FEATURES),
     ],
 )
