@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import chunks, map_batches
+from gaugeflow.llm.batches import chunks, release_memory
 from gaugeflow.llm.columns import ids_and_texts
 from gaugeflow.llm.tokenizing import Encoder, measure_work
 
@@ -108,22 +108,18 @@ def _pack_block(documents: list[Piece], capacity: int, max_padding: float) -> li
     return _top_up(windows, capacity, max(ceil(needed), int(allowed)))
 
 
-def _blocks(
-    batches: Iterator[pa.RecordBatch], encoder: Encoder
-) -> Iterator[tuple[int, list[Piece]]]:
-    """The encoded documents of rows that are sorted by group, in bounded blocks of one group."""
-    current, block, tokens = None, [], 0
+def _blocks(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[list[Piece]]:
+    """The encoded documents of one group, in bounded blocks."""
+    block, tokens = [], 0
     for chunk in chunks(batches):
-        groups, doc_ids = chunk["group"].to_pylist(), chunk["doc_id"].to_pylist()
-        for group, doc_id, ids in zip(groups, doc_ids, encoder.encode(chunk["text"])):
-            is_full = tokens >= BLOCK_TOKENS or len(block) >= BLOCK_DOCUMENTS
-            if block and (group != current or is_full):
-                yield current, block
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
+            if tokens >= BLOCK_TOKENS or len(block) >= BLOCK_DOCUMENTS:
+                yield block
                 block, tokens = [], 0
             block.append(Piece(doc_id, len(ids), 0, ids))
-            current, tokens = group, tokens + len(ids)
+            tokens += len(ids)
     if block:
-        yield current, block
+        yield block
 
 
 def _piece_rows(windows: list[list[Piece]], first_sequence: int) -> pa.RecordBatch:
@@ -164,19 +160,27 @@ def pack_documents(
     size, tasks = measure_work(texts)
     groups = ceil(size / group_bytes)
     tasks = min(tasks, groups)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence = 0
-        for group, block in _blocks(batches, Encoder(vocabulary, end_id)):
-            sequence = max(sequence, group << 32)
+    encoder = None
+
+    def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every task has its own copy of this function, so its groups share one encoder.
+        nonlocal encoder
+        encoder = encoder or Encoder(vocabulary, end_id)
+        sequence = key[1].as_py() << 32
+        for block in _blocks(batches, encoder):
             windows = _pack_block(block, capacity, max_padding)
             yield _piece_rows(windows, sequence)
             sequence += len(windows)
+        release_memory()
 
     dealt = (
         texts.withColumn("lot", F.xxhash64("doc_id", "text"))
         .withColumn("group", F.pmod("lot", F.lit(groups)))
-        .repartitionById(tasks, (F.col("group") % tasks).cast("int"))
-        .sortWithinPartitions("group", "lot")
+        .withColumn("task", (F.col("group") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("task", "group", "lot")
     )
-    return map_batches(dealt, pack, "".join(f"{name} long, " for name in _NUMBERS) + "ids binary")
+    # A batch ends with its group. Full batches of texts are ten times as large, and are held
+    # several times over outside the heap on their way to Python.
+    schema = "".join(f"{name} long, " for name in _NUMBERS) + "ids binary"
+    return dealt.groupBy("task", "group").applyInArrow(pack, schema)

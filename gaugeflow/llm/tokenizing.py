@@ -71,7 +71,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._added = [each.content for each in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words = self._ids = pa.chunked_array([], pa.large_binary())
         self.largest_id = max(self._tokenizer.get_vocab_size() - 1, end_id)
         by_word, whole = (self._encode(pa.array([_PROBE]), cut)[0] for cut in (True, False))
         self._by_word = np.array_equal(by_word, whole)
@@ -100,18 +100,23 @@ class Encoder:
         """The ids of distinct words, from memory or else from the library."""
         # Probing with the remembered words builds the hash table of the much shorter list.
         matches = pc.index_in(self._words, value_set=words)
+        known = self._ids.filter(matches.is_valid())
         places = np.full(len(words), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
+        places[matches.drop_null().to_numpy()] = np.arange(len(known))
         new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places[places < 0] = len(known) + np.arange(len(new))
         encoded = [self._ask_library(new[first : first + 512]) for first in range(0, len(new), 512)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
-        found = self._ids.take(places)
+        if encoded:
+            self._remember(new, pa.concat_arrays(encoded))
+        return pa.chunked_array(known.chunks + encoded, known.type).combine_chunks().take(places)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Add one more chunk to the memory, so that what it holds is never copied."""
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._ids = pa.chunked_array([*self._ids.chunks, ids])
         # Frequent words tend to be met early, so it is the later half that is forgotten.
         while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._words, self._ids = (part[: len(part) // 2] for part in (self._words, self._ids))
-        return found
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]

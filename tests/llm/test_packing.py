@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from gaugeflow.llm import packing
 from gaugeflow.llm.packing import differencing, fit_windows, pack_documents
 from gaugeflow.llm.tokenizing import read_vocabulary
 from tests.llm.corpus import documents, odd_rows, ordinary_rows
@@ -71,6 +72,20 @@ def test_the_partitioning_does_not_matter(spark, pieces):
     assert Counter(pack(documents(spark, ROWS[::-1]).repartition(3))) == Counter(pieces)
 
 
+def test_a_task_is_handed_one_group_of_texts_at_a_time(spark, pieces, monkeypatch):
+    cut = packing.chunks
+
+    def refuse_large(batches):
+        for batch in batches:
+            if len(batch["group"].unique()) > 1:
+                raise MemoryError("a batch holds more than one group")
+            yield from cut([batch])
+
+    monkeypatch.setattr(packing, "chunks", refuse_large)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert Counter(pack(documents(spark, ROWS))) == Counter(pieces)
+
+
 def test_without_topping_up_short_documents_stay_whole(spark):
     whole = pack(documents(spark, ordinary_rows(300)), max_padding=math.inf)
     assert len(whole) == 300 and all(piece.length == piece.doc_tokens for piece in whole)

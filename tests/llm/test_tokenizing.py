@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from gaugeflow.llm import tokenizing
 from gaugeflow.llm.tokenizing import Encoder, read_vocabulary
 
 FRAGMENTS = [
@@ -39,3 +40,20 @@ def test_a_tokenizer_that_looks_beyond_words_is_given_whole_texts():
     tokenizer = Tokenizer.from_str(read_vocabulary("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     assert_same_ids(Encoder(tokenizer.to_str(), end_id=7), tokenizer, ["flood, river.\ndam"])
+
+
+def test_a_new_word_does_not_copy_the_remembered_ones():
+    encoder, pool = Encoder(read_vocabulary("word_bpe_49k.json"), 7), pa.default_memory_pool()
+    text = " ".join(f"streamgauge{number:020}" for number in range(20_000))
+    encoder.encode(pa.array([text]))
+    before = pool.total_bytes_allocated()
+    encoder.encode(pa.array(["weir"]))
+    assert pool.total_bytes_allocated() - before < len(text) / 2
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 2000)
+    vocabulary = read_vocabulary("word_bpe_49k.json")
+    encoder, tokenizer = Encoder(vocabulary, end_id=7), Tokenizer.from_str(vocabulary)
+    for step in (1, 2, 3, 1):
+        assert_same_ids(encoder, tokenizer, [" ".join(f"w{n}" for n in range(0, 300, step))])
