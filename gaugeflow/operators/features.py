@@ -3,6 +3,7 @@
 No input is derived from discharge, which is what the models estimate.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from gaugeflow.functions.numbers import rounded_percent
 from gaugeflow.measures import DAY_KEY, MEASURE_NAMES, SITE_KEY
 from gaugeflow.operators import climatology, series, site_profile
 from gaugeflow.operators.cleaning import with_location
+from gaugeflow.operators.frames import read_whole
 from gaugeflow.operators.splits import TRAIN, Split, in_split
 from gaugeflow.sources.sizing import by_site
 
@@ -44,30 +46,37 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns(calendar_parts(day) | yearly_cycles(day))
 
 
-def create_features(labelled: DataFrame, sites: DataFrame, *, per_split: bool = True) -> DataFrame:
+def create_features(
+    labelled: DataFrame, sites: DataFrame, *, per_split: bool = True, unread: Sequence[str] = ()
+) -> DataFrame:
     """Add all derived columns to clean rows with a ``split``. Statistics come from train rows only.
 
     With ``per_split``, each split is a data set of its own, with its own series and centroid.
     Without it, series run over all rows and the centroid is that of training, as when scoring.
 
     The rows are shuffled once, by site, while they are still narrow; every window and join works
-    on that partitioning. They are also read for one aggregate, so they should be cheap to read.
+    on that partitioning. The site profile reads the same shuffle: with a site's days in one task,
+    it moves at most twelve rows per site, where scattered days would each cost a wide row.
+    That shuffle carries all columns, but Spark may leave out those named as ``unread``.
     """
     is_training = in_split(TRAIN)
     key, centroid_of = SITE_KEY, F.lit(TRAIN)
     if per_split:
         key, centroid_of = (*SITE_KEY, "split"), F.col("split")
-    profile, centroids = site_profile.fit_sites(labelled, sites)
+    days = by_site(labelled)
+    profile, centroids = site_profile.fit_sites(read_whole(days, *unread), sites)
 
-    rows = climatology.with_climatology(by_site(labelled), is_training)
+    rows = climatology.with_climatology(read_whole(days, *SITE_KEY, *unread), is_training)
     rows = series.with_series_features(rows, key)
     return with_calendar(site_profile.attach_site_profile(rows, profile, centroids, centroid_of))
 
 
-def create_unsplit_features(rows: DataFrame, sites: DataFrame) -> DataFrame:
+def create_unsplit_features(
+    rows: DataFrame, sites: DataFrame, unread: Sequence[str] = ()
+) -> DataFrame:
     """Add all derived columns with statistics from all rows, later years included."""
     all_training = rows.withColumn("split", F.lit(TRAIN))
-    return create_features(all_training, sites, per_split=False).drop("split")
+    return create_features(all_training, sites, per_split=False, unread=unread).drop("split")
 
 
 class TrainingStatistics(NamedTuple):
@@ -109,9 +118,11 @@ def split_features(model_rows: DataFrame, sites: DataFrame, split: Split = Split
     return create_features(split.label(model_rows).dropna(subset="split"), sites)
 
 
-def complete_features(labelled: DataFrame, sites: DataFrame) -> DataFrame:
+def complete_features(
+    labelled: DataFrame, sites: DataFrame, unread: Sequence[str] = ()
+) -> DataFrame:
     """From rows with a ``split`` to the complete rows that models are trained and tested on."""
-    return handle_missing(create_features(labelled.dropna(subset="split"), sites))
+    return handle_missing(create_features(labelled.dropna(subset="split"), sites, unread=unread))
 
 
 def training_rows(model_rows: DataFrame, sites: DataFrame, split: Split = Split()) -> DataFrame:

@@ -22,6 +22,18 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(F.struct(*named(columns)))))
 
 
+def read_whole(rows: DataFrame, *but: str) -> DataFrame:
+    """The same rows, for one of several steps that are to share the shuffle behind them.
+
+    Spark shares a shuffle only among readers of equal columns and rows, and it moves no projection
+    or filter below a generator. The named columns bypass the generator: they can still be pruned,
+    and a partitioning by them stays known.
+    """
+    bypassing = [name for name in rows.columns if name in but]
+    others = F.struct(*(name for name in rows.columns if name not in but))
+    return rows.select(*bypassing, F.inline(F.array(others))).select(rows.columns)
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Repeat the columns of a one-row aggregate on every row, by a scalar subquery."""
     packed = totals.select(F.struct(*totals.columns)).scalar()

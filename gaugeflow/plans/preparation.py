@@ -143,12 +143,15 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sites = read_sites(spark, data_dir)
     labelled = splits.label_balanced(model_rows(read_daily(spark, data_dir)))
+    # The builds are given these columns, but the audit compares only the inputs.
+    unread = (TARGET, "dissolved_oxygen")
 
     def split_first(rows: DataFrame) -> DataFrame:
-        return features.complete_features(rows, sites)
+        return features.complete_features(rows, sites, unread)
 
     def unsplit(rows: DataFrame) -> DataFrame:
-        built = features.create_unsplit_features(rows.withColumnRenamed("split", "label"), sites)
+        unlabelled = rows.withColumnRenamed("split", "label")
+        built = features.create_unsplit_features(unlabelled, sites, unread)
         relabelled = built.withColumnRenamed("label", "split").dropna(subset="split")
         return features.handle_missing(relabelled)
 

@@ -188,3 +188,36 @@ def test_features_are_compressed_as_plain_values(spark, odd_dir, output_dir, nam
     chunks = [chunk for group in groups for chunk in group["columns"]]
     forms = {(chunk["compression"], chunk["has_dictionary_page"]) for chunk in chunks}
     assert forms == {("ZSTD", False)}
+
+
+def shuffled_rows(spark, group: str) -> int:
+    """The rows that the jobs of a group have written to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
+@pytest.mark.parametrize("columns", [features.TABLE_COLUMNS, features.INPUTS])
+def test_scattered_days_are_shuffled_once_for_features_and_profile(spark, days_dir, columns):
+    scattered = materialize(read_daily(spark, days_dir).repartition(30, "obs_date"))
+    sites, group = small_frame(spark, [], TABLES["site_locations"]), f"scattered-{len(columns)}"
+    built = features.create_features(splits.label_chronologically(scattered), sites)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert len(features.as_feature_table(built, sites).select(*columns).toArrow()) == ROWS
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert ROWS <= shuffled_rows(spark, group) < 1.1 * ROWS
+
+
+def test_builds_that_differ_only_in_an_unread_column_are_one_plan(spark, days_dir):
+    labelled = splits.label_chronologically(read_daily(spark, days_dir))
+    sites = small_frame(spark, [], TABLES["site_locations"])
+    one, other = (
+        features.complete_features(rows, sites, ["discharge"]).select(*features.INPUTS)
+        for rows in (labelled, labelled.withColumn("discharge", F.expr("discharge + 1")))
+    )
+    plans = [rows._jdf.queryExecution().optimizedPlan() for rows in (one, other)]
+    assert plans[0].sameResult(plans[1])
